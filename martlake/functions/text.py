@@ -22,14 +22,16 @@ def full_name(first: Column | str = "first_name", last: Column | str = "last_nam
     return F.concat(a, F.lit(sep), b)
 
 
-def _nfc_series(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+def _make_nfc():
+    # Built inside a factory so the function is shipped to executors by value
+    # and workers need not import this package.
+    def nfc_series(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+    return nfc_series
 
 
-@F.pandas_udf(T.StringType())
-def nfc(values: pd.Series) -> pd.Series:
-    """Unicode NFC normalization of a string column (NULL stays NULL)."""
-    return _nfc_series(values)
+nfc = F.pandas_udf(_make_nfc(), T.StringType())
+nfc.__doc__ = "Unicode NFC normalization of a string column (NULL stays NULL)."
 
 
 def fold_name(col: Column | str) -> Column:

@@ -32,7 +32,7 @@ def validity_intervals(df: DataFrame, keys: Sequence[str], start: str,
     plus ``valid_from <= t < valid_to`` finds exactly one version per fact,
     so an as-of lookup never fans out.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(start))
+    w = Window.partitionBy(*keys).orderBy(F.col("valid_from"))
     out = df.select(*keys, F.col(start).alias("valid_from"), *value_columns) \
         .withColumn("valid_to", F.lead("valid_from").over(w))
     if open_start:

@@ -201,8 +201,8 @@ def yearly_sales_growth(headers: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy(F.year("order_date").cast("int").alias("year")) \
         .agg(F.count(F.lit(1)).alias("orders"), cents(F.sum("net")).alias("net"))
     prev = per.select((F.col("year") + 1).alias("year"), F.col("net").alias("prev"))
-    growth = F.when(F.col("prev").isNull() | (F.col("prev") == 0), F.lit(None)) \
-        .otherwise(((F.col("net") - F.col("prev")) / F.col("prev")).cast("double"))
+    growth = F.when(F.col("prev").isNull() | (F.col("prev") == 0), F.lit(None).cast("double")) \
+        .otherwise(F.col("net").cast("double") / F.col("prev").cast("double") - F.lit(1.0))
     return per.join(prev, "year", "left").select("year", "orders", "net", growth.alias("growth"))
 
 
