@@ -16,9 +16,16 @@ def year_bounds(year: int) -> tuple[dt.datetime, dt.datetime]:
     return dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
 
 
+def ts_lit(value: dt.datetime | dt.date) -> Column:
+    """An exact ``timestamp_ntz`` literal (via text, so no time zone can shift it)."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def in_year(col: str, year: int) -> Column:
     lo, hi = year_bounds(year)
-    return (F.col(col) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(col) < F.lit(hi).cast("timestamp_ntz"))
+    return (F.col(col) >= ts_lit(lo)) & (F.col(col) < ts_lit(hi))
 
 
 def calendar_year_diff(later: Column, earlier: Column) -> Column:

@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlake.functions.dates import ts_lit
 from martlake.functions.money import cents
 from martlake.functions.text import full_name, normalized_email, normalized_phone
 from martlake.operators.graph import connected_components
 from martlake.operators.joins import broadcast_if_small, in_interval, validity_intervals
 from martlake.operators.scan import carry_forward
 from martlake.operators.versions import current_accounts, current_headers, current_lines, order_totals
+from martlake.session import new_run_dir
+from martlake.sources.store import write_table
 from martlake.sources.tables import Tables
 
 
@@ -34,9 +37,9 @@ def customer_activity_split(accounts: DataFrame, headers: DataFrame,
     """Customers with at least one current order in [date_from, date_to], and without."""
     h = headers
     if date_from is not None:
-        h = h.where(F.col("order_date") >= F.lit(date_from).cast("timestamp_ntz"))
+        h = h.where(F.col("order_date") >= ts_lit(date_from))
     if date_to is not None:
-        h = h.where(F.col("order_date") <= F.lit(date_to).cast("timestamp_ntz"))
+        h = h.where(F.col("order_date") <= ts_lit(date_to))
     active = h.select("customer_id").distinct().withColumn("active", F.lit(True))
     customers = accounts.select("customer_id").distinct()
     return customers.join(active, "customer_id", "left").agg(
@@ -294,4 +297,7 @@ def person_identity_clusters_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_account_history_job(spark: SparkSession, root: str) -> DataFrame:
-    return customer_account_history(Tables(spark, root).customer_accounts)
+    """Write the history table into a fresh run folder and return it read back."""
+    out = new_run_dir(spark, "account_history")
+    write_table(customer_account_history(Tables(spark, root).customer_accounts), out)
+    return spark.read.parquet(out)

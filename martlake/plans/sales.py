@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlake.functions.dates import in_year
+from martlake.functions.dates import in_year, ts_lit
 from martlake.functions.money import cents
 from martlake.functions.text import full_name
 from martlake.operators.joins import broadcast_if_small
@@ -249,7 +249,7 @@ def late_arrival_report(order_headers: DataFrame, days: int = 7) -> DataFrame:
 def unshipped_overdue_orders(headers: DataFrame, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
     """Open, unshipped orders whose due date is before ``as_of``."""
     open_ = ~F.col("status").isin(5, 6) & F.col("ship_date").isNull()
-    due = F.col("due_date") < F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
+    due = F.col("due_date") < ts_lit(as_of)
     return headers.where(open_ & due).select(
         "order_id", "customer_id", "status", "due_date",
         F.datediff(F.lit(as_of), F.col("due_date").cast("date")).cast("int").alias("days_overdue"))
