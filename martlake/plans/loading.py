@@ -370,3 +370,29 @@ def append_catalog_entries_job(spark: SparkSession, root: str) -> DataFrame:
     cats, subs = t.product_categories, t.product_subcategories
     return append_catalog_entries(cats, subs, catalog_outlet_pairs(cats, subs), dt.datetime(2025, 1, 1),
                                   new_run_dir(spark, "catalog"))
+
+
+def daily_sales_batch(spark: SparkSession, tables: Tables, out: str) -> DataFrame:
+    """The daily load: ingest headers and lines, rebuild the sales fact, refresh reports.
+
+    Returns one row per written table with its row count.
+    """
+    from martlake.plans.sales import monthly_category_sales_from_fact, yearly_sales_from_fact
+    t = tables
+    headers = ingest_order_headers(t.order_headers, t.customer_accounts, t.companies, out)
+    lines = ingest_order_details(t.order_details, t.order_headers, t.products, out)
+    fact = write_sales_fact(sales_fact(lines, headers, t.customer_accounts, t.products, t.product_subcategories), out)
+    write_table(monthly_category_sales_from_fact(fact), f"{out}/reports/monthly_category_sales")
+    write_table(yearly_sales_from_fact(fact), f"{out}/reports/yearly_sales")
+    written = ["order_headers", "order_headers_rejected", "order_details", "order_details_quarantine", "sales_fact",
+               "reports/monthly_category_sales", "reports/yearly_sales"]
+    counts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("table_name"), "rows") for name in written]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
+def daily_sales_batch_job(spark: SparkSession, root: str) -> DataFrame:
+    return daily_sales_batch(spark, Tables(spark, root), new_run_dir(spark, "daily"))

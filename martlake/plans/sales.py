@@ -271,6 +271,19 @@ def header_line_reconciliation(headers: DataFrame, lines: DataFrame, tolerance:
         .select("order_id", "subtotal", "line_net", "diff")
 
 
+def monthly_category_sales_from_fact(fact: DataFrame) -> DataFrame:
+    """Net sales and units per category and month, from the sales fact table."""
+    return fact.groupBy(F.year("order_date").cast("int").alias("year"),
+                        F.month("order_date").cast("int").alias("month"), "category_id") \
+        .agg(cents(F.sum("net")).alias("net"), F.sum("quantity").cast("bigint").alias("units"))
+
+
+def yearly_sales_from_fact(fact: DataFrame) -> DataFrame:
+    """Orders and net sales per year, from the sales fact table."""
+    return fact.groupBy(F.year("order_date").cast("int").alias("year")) \
+        .agg(F.countDistinct("order_id").alias("orders"), cents(F.sum("net")).alias("net"))
+
+
 # Jobs over the raw tables in ``root``.
 
 def _hl(spark: SparkSession, root: str):
