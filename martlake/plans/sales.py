@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake.functions.dates import in_year, ts_lit
-from martlake.functions.money import cents
+from martlake.functions.money import cents, rounded_mean
 from martlake.functions.text import full_name
 from martlake.operators.joins import broadcast_if_small
 from martlake.operators.ranking import rank_desc
@@ -121,7 +121,7 @@ def extreme_subtotal_sum(headers: DataFrame) -> DataFrame:
 def avg_gross_order_value(lines: DataFrame) -> DataFrame:
     """Mean gross (pre-discount) order value, rounded to 4 places."""
     t = order_totals(lines)
-    return t.agg(F.round(F.avg("gross"), 4).cast(T.DecimalType(38, 4)).alias("avg_value"))
+    return t.agg(rounded_mean(F.sum("gross"), F.count("gross"), 4).alias("avg_value"))
 
 
 def _unrounded_totals(lines: DataFrame) -> DataFrame:
@@ -171,6 +171,28 @@ def freight_by_customer(headers: DataFrame, year: int = 2023) -> DataFrame:
         .agg(F.sum("freight").cast(T.DecimalType(29, 4)).alias("total_freight"))
 
 
+def register_freight_by_customer_function(spark: SparkSession, headers: DataFrame,
+                                          name: str = "freight_by_customer") -> str:
+    """Register ``name(year)`` as a SQL table function over these current headers.
+
+    ``SELECT * FROM freight_by_customer(2023)`` returns the same rows as
+    ``freight_by_customer(headers, 2023)``; the year becomes a half-open
+    order_date range so the filter still reaches the scan.
+    """
+    view = f"{name}_headers"
+    headers.select("customer_id", "order_date", "freight").createOrReplaceTempView(view)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(year INT)
+        RETURNS TABLE (customer_id BIGINT, total_freight DECIMAL(29,4))
+        RETURN SELECT customer_id, CAST(sum(freight) AS DECIMAL(29,4))
+               FROM {view}
+               WHERE order_date >= make_timestamp_ntz(year, 1, 1, 0, 0, 0)
+                 AND order_date < make_timestamp_ntz(year + 1, 1, 1, 0, 0, 0)
+               GROUP BY customer_id
+    """)
+    return name
+
+
 def monthly_category_sales(headers: DataFrame, lines: DataFrame, products: DataFrame,
                            subcategories: DataFrame) -> DataFrame:
     """Net sales and units per product category and month (NULL category for uncategorized)."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake.functions.dates import calendar_year_diff
-from martlake.functions.money import cents
+from martlake.functions.money import cents, rounded_mean
 from martlake.functions.text import fold_name, full_name
 from martlake.operators.hierarchy import climb, subtree_totals
 from martlake.operators.joins import broadcast_if_small
@@ -114,7 +114,7 @@ def department_payroll_summary(staff: DataFrame, departments: DataFrame) -> Data
     agg = s.groupBy("department_id").agg(
         F.count(F.lit(1)).alias("headcount"),
         F.sum("salary").cast(T.DecimalType(17, 2)).alias("salary_total"),
-        cents(F.avg("salary"), 11).alias("salary_avg"),
+        rounded_mean(F.sum("salary"), F.count("salary"), 2, 11).alias("salary_avg"),
         F.max("salary").alias("salary_max"),
     )
     d = broadcast_if_small(departments.select("department_id", "name"))

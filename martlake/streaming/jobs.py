@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlake.functions.money import line_net
 from martlake.operators.versions import current_headers, latest_by
 from martlake.plans.loading import (
     ACCOUNT_COLUMNS, RAW_LINE_COLUMNS, _flag_known, _first_reason, accepted_line_values,
@@ -118,11 +119,11 @@ def stream_hourly_net_sales(lines: DataFrame, headers: DataFrame, out: str) -> D
         days = cur.select("order_id").distinct().join(h, "order_id") \
             .select(F.to_date("order_date").alias("day")).distinct()
         merged = merged_view(spark, log, ["order_id", "line_no"], "modified_at", ["unit_price", "quantity", "discount"])
-        net = F.col("unit_price") * F.col("quantity") * (F.lit(1) - F.coalesce(F.col("discount"), F.lit(0)))
+        net = line_net()
         touched = merged.join(h, "order_id").withColumn("day", F.to_date("order_date")) \
             .join(F.broadcast(days), "day", "left_semi")
         hourly = touched.groupBy("day", F.date_trunc("hour", "order_date").alias("hour")).agg(
-            F.count(F.lit(1)).alias("lines"), F.sum(net.cast(T.DecimalType(38, 8))).cast(T.DecimalType(38, 8)).alias("net"))
+            F.count(F.lit(1)).alias("lines"), F.sum(net).cast(T.DecimalType(38, 8)).alias("net"))
         write_table(hourly, result, ["day"])
 
     run_until_caught_up(lines.writeStream.foreachBatch(refresh), f"{out}/_checkpoint")
@@ -176,8 +177,7 @@ def stream_windowed_sales_watermark(lines: DataFrame, headers: DataFrame, out: s
     """
     spark = lines.sparkSession
     h = current_headers(headers, ["order_date"]).select("order_id", "order_date")
-    net = (F.col("unit_price") * F.col("quantity")
-           * (F.lit(1) - F.coalesce(F.col("discount"), F.lit(0)))).cast(T.DecimalType(38, 8))
+    net = line_net()
     daily = lines.join(h, "order_id").withColumn("event_time", F.col("order_date").cast("timestamp")) \
         .withWatermark("event_time", lateness) \
         .groupBy(F.window("event_time", "1 day")).agg(F.count(F.lit(1)).alias("lines"), F.sum(net).alias("net"))
