@@ -4,6 +4,5 @@ WITH per_day AS (
 firsts AS (SELECT product_id, min(d) AS d0 FROM per_day GROUP BY 1),
 days AS (SELECT f.product_id, CAST(g.day AS DATE) AS day FROM firsts f,
          LATERAL generate_series(CAST(f.d0 AS TIMESTAMP), TIMESTAMP '2024-12-31', INTERVAL 1 DAY) AS g(day))
-SELECT days.product_id, days.day,
-  (SELECT p.list_price FROM per_day p WHERE p.product_id = days.product_id AND p.d <= days.day ORDER BY p.d DESC LIMIT 1) AS list_price
-FROM days
+SELECT days.product_id, days.day, p.list_price
+FROM days ASOF LEFT JOIN per_day p ON days.product_id = p.product_id AND days.day >= p.d
