@@ -19,7 +19,6 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="martlake-tests-")
     session = build_session("local[4]", shuffle_partitions=8, app_name="martlake-tests",
                             checkpoint_dir=os.path.join(scratch, "checkpoints"))
-    session.conf.set("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
     yield session
 
 
@@ -33,10 +32,20 @@ def sf001(data_dir) -> str:
     return os.path.join(data_dir, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf0001(data_dir) -> str:
+    return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sf01(data_dir) -> str:
+    return os.path.join(data_dir, "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(data_dir) -> str:
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_dir, "odd")
 
 
 @pytest.fixture()
