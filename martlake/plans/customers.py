@@ -124,7 +124,8 @@ def customer_cohort_retention(headers: DataFrame) -> DataFrame:
     since = (F.year("m") - F.year("cohort_month")) * 12 + F.month("m") - F.month("cohort_month")
     active = months.join(cohorts, "customer_id").groupBy("cohort_month", since.cast("int").alias("months_since")) \
         .agg(F.count(F.lit(1)).alias("active_customers"))
-    return active.join(broadcast_if_small(sizes), "cohort_month") \
+    # One row per cohort month: bounded by the calendar span, so broadcast.
+    return active.join(F.broadcast(sizes), "cohort_month") \
         .select("cohort_month", "months_since", "active_customers", "cohort_size")
 
 
@@ -173,8 +174,9 @@ def store_sales_by_city(headers: DataFrame, lines: DataFrame, accounts: DataFram
 def sales_by_territory_as_of_order(headers: DataFrame, lines: DataFrame, customer_accounts: DataFrame) -> DataFrame:
     """Yearly orders and net per territory, using the account version in effect at order time."""
     versions = customer_accounts.select("customer_id", "modified_at", "territory_id").distinct()
+    # The account log grows with the data: joined by customer_id plus a time
+    # range (a shuffle join that adaptive execution may broadcast at run time).
     iv = validity_intervals(versions, ["customer_id"], "modified_at", ["territory_id"], open_start=True)
-    iv = broadcast_if_small(iv)
     h = headers.select("order_id", "customer_id", "order_date")
     j = h.join(iv, (h.customer_id == iv.customer_id)
                & in_interval(h.order_date, iv.valid_from, iv.valid_to)).select("order_id", "order_date", "territory_id")

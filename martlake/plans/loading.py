@@ -41,10 +41,18 @@ def _first_reason(*rules: tuple[F.Column, str]) -> F.Column:
     return expr
 
 
-def _flag_known(df: DataFrame, col: str, keys: DataFrame, flag: str) -> DataFrame:
-    """Add boolean ``flag``: ``col`` is found among ``keys`` (one column, any name)."""
+def _flag_known(df: DataFrame, col: str, keys: DataFrame, flag: str, catalog: bool = False) -> DataFrame:
+    """Add boolean ``flag``: ``col`` is found among ``keys`` (one column, any name).
+
+    ``catalog`` marks a fixed-size key set (products, companies, departments),
+    broadcast behind a row-count check.  Key sets that grow with the data
+    (order or customer ids) are left to the planner: a shuffle join, turned
+    into a broadcast at run time by adaptive execution when they are small.
+    """
     k = keys.select(F.col(keys.columns[0]).alias(col)).distinct().withColumn(flag, F.lit(True))
-    return df.join(broadcast_if_small(k), col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    if catalog:
+        k = broadcast_if_small(k)
+    return df.join(k, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 # Workforce
@@ -59,8 +67,8 @@ def load_workforce_tables(departments: DataFrame, positions: DataFrame, staff: D
     s = staff.distinct()
     versions = s.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_versions"))
     s = s.join(versions, "employee_id")
-    s = _flag_known(s, "department_id", dep, "_dep")
-    s = _flag_known(s, "position_id", pos, "_pos")
+    s = _flag_known(s, "department_id", dep, "_dep", catalog=True)
+    s = _flag_known(s, "position_id", pos, "_pos", catalog=True)
     s = _flag_known(s, "manager_id", staff.select("employee_id"), "_mgr")
     pay_limit = F.lit(100000)
     reason = _first_reason(
@@ -86,7 +94,7 @@ def validate_headers(order_headers: DataFrame, customer_accounts: DataFrame, com
     cur = current_headers(order_headers, [c for c in HEADER_COLUMNS if c not in ("order_id", "revision")])
     cur = _flag_known(cur, "customer_id", customer_accounts.select("customer_id"), "_cust")
     shippers = companies.where(F.col("kind") == "shipper").select("company_id")
-    cur = _flag_known(cur, "shipper_id", shippers, "_ship")
+    cur = _flag_known(cur, "shipper_id", shippers, "_ship", catalog=True)
     reason = _first_reason((~F.col("_cust"), "unknown_customer"),
                            (F.col("shipper_id").isNotNull() & ~F.col("_ship"), "unknown_shipper"))
     return cur.withColumn("reason", reason).select(*HEADER_COLUMNS, "reason")
@@ -110,7 +118,7 @@ def ingest_order_headers(order_headers: DataFrame, customer_accounts: DataFrame,
 def validate_lines(lines: DataFrame, order_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
     """Lines with ``reason``: the first of unknown_order, unknown_product, bad_quantity, missing_price."""
     v = _flag_known(lines, "order_id", order_ids, "_order")
-    v = _flag_known(v, "product_id", product_ids, "_product")
+    v = _flag_known(v, "product_id", product_ids, "_product", catalog=True)
     reason = _first_reason((~F.col("_order"), "unknown_order"), (~F.col("_product"), "unknown_product"),
                            (F.col("quantity") <= 0, "bad_quantity"), (F.col("unit_price").isNull(), "missing_price"))
     return v.withColumn("reason", reason).drop("_order", "_product")

@@ -148,7 +148,7 @@ def frequently_bought_together(lines: DataFrame, min_orders: int = 20) -> DataFr
     basket = lines.select("order_id", "product_id").distinct()
     frequent = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")) \
         .where(F.col("n") >= min_orders).select("product_id")
-    kept = basket.join(broadcast_if_small(frequent), "product_id", "left_semi")
+    kept = basket.join(frequent, "product_id", "left_semi")
     a = kept.select("order_id", F.col("product_id").alias("product_a"))
     b = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))

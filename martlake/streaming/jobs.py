@@ -84,7 +84,7 @@ def stream_order_details_ingest(lines: DataFrame, order_headers_path: str, produ
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         cur = latest_by(batch, ["order_id", "line_no"], "modified_at", RAW_LINE_COLUMNS)
-        checked = _flag_known(cur, "product_id", product_ids, "_product") \
+        checked = _flag_known(cur, "product_id", product_ids, "_product", catalog=True) \
             .withColumn("reason", static_line_reason()).drop("_product")
         commit_batch(checked, log, epoch)
         commit_batch(checked.where(F.col("reason").isNotNull())
