@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from martlake.functions.dates import ts_lit
 from martlake.functions.money import line_gross, line_net
 from martlake.operators.joins import broadcast_if_small
+from martlake.operators.keys import dense_keys
 from martlake.operators.versions import current_accounts, current_headers, latest_by
 from martlake.session import new_run_dir
 from martlake.sources.store import commit_batch, high_water_mark, merged_view, read_table, write_table
@@ -285,11 +286,9 @@ def append_catalog_entries(categories: DataFrame, subcategories: DataFrame, pair
     max_cat, = categories.agg(F.coalesce(F.max("category_id"), F.lit(0))).first()
     max_sub, = subcategories.agg(F.coalesce(F.max("subcategory_id"), F.lit(0))).first()
     ts = ts_lit(now)
-    new_cats = batch.select("category").distinct().withColumn(
-        "category_id", F.lit(max_cat) + F.row_number().over(_ordered("category")))
-    new_subs = batch.join(new_cats, "category").withColumn(
-        "subcategory_id", F.lit(max_sub) + F.row_number().over(_ordered("category", "subcategory"))) \
-        .withColumn("modified_at", ts)
+    new_cats = dense_keys(batch.select("category").distinct(), ["category"], max_cat, "category_id")
+    new_subs = dense_keys(batch.join(new_cats, "category"), ["category", "subcategory"], max_sub,
+                          "subcategory_id").withColumn("modified_at", ts)
     version = f"{out}/v-{uuid.uuid4().hex}"
     cats_out = categories.unionByName(new_cats.select(
         F.col("category_id").cast("bigint"), F.col("category").alias("name"), ts.alias("modified_at")))
@@ -306,12 +305,6 @@ def append_catalog_entries(categories: DataFrame, subcategories: DataFrame, pair
                         "modified_at")
 
 
-def _ordered(*cols: str):
-    # The new-entry batch is a parameter list, so one ordered window over it is small.
-    from pyspark.sql import Window
-    return Window.orderBy(*cols)
-
-
 def current_catalog(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame] | None:
     """The committed (categories, subcategories) pair, or None before the first commit."""
     ptr = read_table(spark, f"{out}/CURRENT")

@@ -107,3 +107,13 @@ def test_carry_forward_keeps_one_row_per_input(spark):
     df = spark.range(1000).select(F.col("id").alias("k"), F.col("id").cast("string").alias("v"),
                                   (F.col("id") % 7 == 0).alias("known"))
     assert carry_forward(df, "k", "v", "known", block_size=64).count() == 1000
+
+
+def test_dense_keys_follow_global_order(spark):
+    from martlake.operators.keys import dense_keys
+    rng = random.Random(9)
+    names = [f"n{rng.randrange(10_000):05d}" for _ in range(2000)]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "id bigint, name string")
+    got = dense_keys(df, ["name", "id"], 100, partitions=7).collect()
+    expected = {i: 100 + k + 1 for k, (n, i) in enumerate(sorted((n, i) for i, n in enumerate(names)))}
+    assert {r.id: r.key for r in got} == expected
