@@ -35,3 +35,15 @@ def calendar_year_diff(later: Column, earlier: Column) -> Column:
 
 def month_start(col: str) -> Column:
     return F.trunc(F.col(col).cast("date"), "month")
+
+
+def as_utc_instant(col: Column | str) -> Column:
+    """The instant at which UTC clocks show this zone-less timestamp.
+
+    Streaming watermarks need a zoned ``timestamp``; a plain cast would read
+    the wall time in the session time zone, shifting day windows and
+    stretching or shrinking differences across daylight-saving changes.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    secs = F.date_format(c, "ss.SSSSSS").cast("decimal(8,6)")
+    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), secs, F.lit("UTC"))

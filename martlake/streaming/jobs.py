@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlake.functions.dates import as_utc_instant
 from martlake.functions.money import line_net
 from martlake.operators.versions import current_headers, latest_by
 from martlake.plans.loading import (
@@ -178,11 +179,14 @@ def stream_windowed_sales_watermark(lines: DataFrame, headers: DataFrame, out: s
     spark = lines.sparkSession
     h = current_headers(headers, ["order_date"]).select("order_id", "order_date")
     net = line_net()
-    daily = lines.join(h, "order_id").withColumn("event_time", F.col("order_date").cast("timestamp")) \
+    # Event time as the UTC instant of the zone-less order date, so one-day
+    # windows are exactly the calendar days of order_date in any session zone.
+    daily = lines.join(h, "order_id").withColumn("event_time", as_utc_instant("order_date")) \
         .withWatermark("event_time", lateness) \
-        .groupBy(F.window("event_time", "1 day")).agg(F.count(F.lit(1)).alias("lines"), F.sum(net).alias("net"))
+        .groupBy(F.window("event_time", "1 day"), F.to_date("order_date").alias("day")) \
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(net).alias("net"))
     result = f"{out}/daily_sales"
-    run_until_caught_up(daily.select(F.to_date(F.col("window.start")).alias("day"), "lines", "net")
+    run_until_caught_up(daily.select("day", "lines", "net")
                         .writeStream.format("parquet").outputMode("append").option("path", result),
                         f"{out}/_checkpoint")
     return spark.read.parquet(result)
@@ -213,8 +217,8 @@ def stream_late_line_alerts(lines: DataFrame, headers: DataFrame, out: str, hour
     """
     spark = lines.sparkSession
     h = current_headers(headers, ["order_date"]).select("order_id", "order_date")
-    micros = F.unix_micros(F.col("modified_at").cast("timestamp")) - F.unix_micros(F.col("order_date").cast("timestamp"))
-    alerts = lines.withColumn("arrival", F.col("modified_at").cast("timestamp")) \
+    micros = F.unix_micros(as_utc_instant("modified_at")) - F.unix_micros(as_utc_instant("order_date"))
+    alerts = lines.withColumn("arrival", as_utc_instant("modified_at")) \
         .withWatermark("arrival", "1 hour").dropDuplicates(["order_id", "line_no", "modified_at", "arrival"]) \
         .join(h, "order_id") \
         .where(micros > F.lit(hours * 3600 * 1_000_000)) \

@@ -84,3 +84,38 @@ def test_late_line_alerts_are_distinct(spark, odd_dir, scratch_dir):
                                           scratch_dir)
     assert alerts.count() == alerts.distinct().count()
     assert alerts.where(F.col("delay_hours") < 48).count() == 0
+
+
+def test_watermark_closes_days_and_drops_late_lines(spark, scratch_dir):
+    import datetime as dt
+    from decimal import Decimal
+    from martlake.sources.tables import SCHEMAS
+    # Made-up orders and lines for the test.
+    days = [dt.datetime(2023, 3, d, 23, 30) for d in (10, 11, 12, 20)]
+    headers = spark.createDataFrame(
+        [(i, 0, ts, ts, None, 5, True, None, 1, None, None, Decimal("1"), Decimal("0"), Decimal("0"), None, ts)
+         for i, ts in enumerate(days)], SCHEMAS["order_headers"])
+
+    def line(order_id, arrival):
+        return (order_id, 1, 7, 2, Decimal("10.0000"), None, None, arrival)
+
+    inbox = scratch_dir + "/inbox"
+    early = [line(0, dt.datetime(2023, 3, 11)), line(1, dt.datetime(2023, 3, 12)), line(3, dt.datetime(2023, 3, 21))]
+    spark.createDataFrame(early, SCHEMAS["order_details"]).coalesce(1).write.parquet(inbox + "/a")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+
+    def run():
+        stream = spark.readStream.schema(SCHEMAS["order_details"]).option("recursiveFileLookup", "true") \
+            .parquet(inbox)
+        return jobs.stream_windowed_sales_watermark(stream, headers, scratch_dir + "/out", lateness="2 days")
+
+    try:
+        run()
+        # Order day 12 arrives after day 20 has moved the watermark past it.
+        late = [line(2, dt.datetime(2023, 3, 22))]
+        spark.createDataFrame(late, SCHEMAS["order_details"]).coalesce(1).write.parquet(inbox + "/b")
+        got = {r.day: r.lines for r in run().collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == {dt.date(2023, 3, 10): 1, dt.date(2023, 3, 11): 1}
