@@ -220,6 +220,22 @@ def price_period_overlaps(price_history: DataFrame) -> DataFrame:
         .select("product_id", "start_date", "end_date", "next_start_date")
 
 
+def list_price_consistency(products: DataFrame, price_history: DataFrame) -> DataFrame:
+    """Products whose catalog list price differs from the price of their latest price period.
+
+    The latest period is the one with the greatest start_date (the largest
+    price on a shared start); products without price history are not listed.
+    """
+    latest = price_history.groupBy("product_id").agg(
+        F.max_by(F.struct("start_date", "list_price"), F.struct("start_date", "list_price")).alias("x")) \
+        .select("product_id", F.col("x.start_date").alias("period_start"),
+                F.col("x.list_price").alias("history_price"))
+    return products.select("product_id", F.col("list_price").alias("catalog_price")).join(latest, "product_id") \
+        .where(F.col("catalog_price") != F.col("history_price")) \
+        .select("product_id", "catalog_price", "history_price", "period_start",
+                (F.col("catalog_price") - F.col("history_price")).cast(T.DecimalType(20, 4)).alias("difference"))
+
+
 # Jobs over the raw tables in ``root``.
 
 def subcategory_sales_rank_job(spark: SparkSession, root: str) -> DataFrame:
@@ -285,3 +301,8 @@ def carry_forward_list_price_job(spark: SparkSession, root: str) -> DataFrame:
 
 def price_period_overlaps_job(spark: SparkSession, root: str) -> DataFrame:
     return price_period_overlaps(Tables(spark, root).price_history)
+
+
+def list_price_consistency_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return list_price_consistency(t.products, t.price_history)

@@ -306,6 +306,29 @@ def yearly_sales_from_fact(fact: DataFrame) -> DataFrame:
         .agg(F.countDistinct("order_id").alias("orders"), cents(F.sum("net")).alias("net"))
 
 
+def shipping_lead_times(headers: DataFrame) -> DataFrame:
+    """Per shipper and order year: shipped orders, days from order to shipment, and late shipments.
+
+    days = whole days from the date of order_date to the date of ship_date;
+    an order is late when it shipped after its due date.
+    """
+    shipped = headers.where(F.col("ship_date").isNotNull() & F.col("shipper_id").isNotNull())
+    days = F.datediff(F.to_date("ship_date"), F.to_date("order_date"))
+    return shipped.groupBy("shipper_id", F.year("order_date").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("shipped_orders"),
+        F.avg(days).cast("double").alias("mean_days"),
+        F.max(days).cast("int").alias("max_days"),
+        F.count_if(F.col("ship_date") > F.col("due_date")).alias("late_orders"),
+    ).withColumn("late_share", F.col("late_orders").cast("double") / F.col("shipped_orders").cast("double"))
+
+
+def order_status_summary(headers: DataFrame) -> DataFrame:
+    """Current orders and stored subtotal per order month and status."""
+    return headers.groupBy(F.year("order_date").cast("int").alias("year"),
+                           F.month("order_date").cast("int").alias("month"), "status") \
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("subtotal").cast(T.DecimalType(29, 4)).alias("subtotal"))
+
+
 # Jobs over the raw tables in ``root``.
 
 def _hl(spark: SparkSession, root: str):
@@ -419,3 +442,13 @@ def orders_without_lines_job(spark: SparkSession, root: str) -> DataFrame:
 def header_line_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     _, h, l = _hl(spark, root)
     return header_line_reconciliation(h, l)
+
+
+def shipping_lead_times_job(spark: SparkSession, root: str) -> DataFrame:
+    return shipping_lead_times(current_headers(Tables(spark, root).order_headers,
+                                               ["order_date", "due_date", "ship_date", "shipper_id"]))
+
+
+def order_status_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return order_status_summary(current_headers(Tables(spark, root).order_headers,
+                                                ["order_date", "status", "subtotal"]))
