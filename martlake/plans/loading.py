@@ -261,21 +261,36 @@ def _name_key(c: F.Column) -> F.Column:
     return F.rtrim(F.lower(c))
 
 
-def append_catalog_entries(categories: DataFrame, subcategories: DataFrame, pairs: Sequence[tuple[str, str]],
-                           now: dt.datetime, out: str) -> DataFrame:
+def _catalog_batch(spark: SparkSession, pairs: DataFrame | Sequence[tuple[str, str]]) -> DataFrame:
+    """The distinct (category, subcategory) pairs of a batch given as rows or as a DataFrame."""
+    if isinstance(pairs, DataFrame):
+        return pairs.select(F.col("category").cast("string"), F.col("subcategory").cast("string")).distinct()
+    return spark.createDataFrame(list(dict.fromkeys(pairs)), "category string, subcategory string")
+
+
+def _invalid_name(c: F.Column) -> F.Column:
+    """NULL, blank (only white space) or longer than the 50-character column."""
+    return c.isNull() | c.rlike(r"(?U)^\s*$") | (F.length(c) > 50)
+
+
+def append_catalog_entries(categories: DataFrame, subcategories: DataFrame,
+                           pairs: DataFrame | Sequence[tuple[str, str]], now: dt.datetime, out: str) -> DataFrame:
     """Add categories and subcategories together, or raise and change nothing.
 
-    The batch is checked first: names must be non-blank, at most 50
-    characters, and new to their table (ignoring case and trailing spaces).
-    New ids continue above the current maxima in name order.  Both updated
-    tables are written into one fresh version folder, and only then is the
-    ``CURRENT`` pointer moved to it, so readers see both changes or neither.
+    ``pairs`` holds (category, subcategory) names, as a DataFrame with those
+    two columns or as a list of tuples.  The batch is checked first: names
+    must be non-blank, at most 50 characters, and new to their table
+    (ignoring case and trailing spaces).  New ids continue above the current
+    maxima in name order.  Both updated tables are written into one fresh
+    version folder, and only then is the ``CURRENT`` pointer moved to it, so
+    readers see both changes or neither.
     """
     spark = categories.sparkSession
-    bad = [p for p in pairs for n in p if n is None or not n.strip() or len(n) > 50]
+    batch = _catalog_batch(spark, pairs)
+    bad = [tuple(r) for r in batch.where(_invalid_name(F.col("category")) | _invalid_name(F.col("subcategory")))
+           .limit(5).collect()]
     if bad:
-        raise ValueError(f"invalid catalog names: {bad[:5]}")
-    batch = spark.createDataFrame(list(dict.fromkeys(pairs)), "category string, subcategory string")
+        raise ValueError(f"invalid catalog names: {bad}")
     clash_cat = batch.select(_name_key(F.col("category")).alias("k")).distinct() \
         .join(categories.select(_name_key(F.col("name")).alias("k")), "k")
     clash_sub = batch.select(_name_key(F.col("subcategory")).alias("k")).distinct() \
@@ -357,22 +372,6 @@ def sales_fact_build_job(spark: SparkSession, root: str) -> DataFrame:
     return write_sales_fact(fact, out)
 
 
-def catalog_outlet_pairs(categories: DataFrame, subcategories: DataFrame, suffix: str = " Outlet") -> list:
-    """An outlet twin of every stored (category, subcategory) pair, as new catalog entries."""
-    rows = subcategories.select("category_id", F.col("name").alias("subcategory")) \
-        .join(categories.select("category_id", F.col("name").alias("category")), "category_id") \
-        .select(F.concat(F.rtrim("category"), F.lit(suffix)), F.concat(F.rtrim("subcategory"), F.lit(suffix))) \
-        .collect()
-    return [(r[0], r[1]) for r in rows]
-
-
-def append_catalog_entries_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    cats, subs = t.product_categories, t.product_subcategories
-    return append_catalog_entries(cats, subs, catalog_outlet_pairs(cats, subs), dt.datetime(2025, 1, 1),
-                                  new_run_dir(spark, "catalog"))
-
-
 def daily_sales_batch(spark: SparkSession, tables: Tables, out: str) -> DataFrame:
     """The daily load: ingest headers and lines, rebuild the sales fact, refresh reports.
 
