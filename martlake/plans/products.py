@@ -10,6 +10,7 @@ catalog.  Catalog sides are broadcast behind a row-count check.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from martlake.functions.money import cents
 from martlake.operators.joins import broadcast_if_small, validity_intervals
 from martlake.operators.ranking import rank_desc
 from martlake.operators.versions import current_headers, current_lines
+from martlake.session import ensure_checkpoint_dir
 from martlake.sources.tables import Tables
 
 
@@ -140,18 +142,30 @@ def top_products_per_category(lines: DataFrame, products: DataFrame, subcategori
 def frequently_bought_together(lines: DataFrame, min_orders: int = 20) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` distinct orders.
 
+    The basket (distinct order and product) is written once to the shared
+    checkpoint folder, since both the product counts and the pairs read it.
     A pair can reach the bar only if each product does on its own, so
-    products in fewer orders are removed before the per-order self-join
-    (the a-priori rule).  Pairs are formed within one order only, keyed by
-    ``order_id``, and counted with a map-side combined aggregate.
+    products in fewer orders are removed before pairs are formed (the a-priori
+    rule).  The surviving product set is small and is broadcast
+    behind a row-count check, so the filter never shuffles the basket by a
+    skewed product id.  Pairs are formed within one order only: after the
+    distinct step an order holds each product once, so an order yields at
+    most P(P-1)/2 pairs for P frequent products, however many lines it has.
+    Pair counts use a map-side combined aggregate.
     """
-    basket = lines.select("order_id", "product_id").distinct()
+    ensure_checkpoint_dir(lines.sparkSession)
+    basket = lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()) \
+        .select("order_id", "product_id").distinct().checkpoint()
     frequent = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")) \
-        .where(F.col("n") >= min_orders).select("product_id")
-    kept = basket.join(frequent, "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+        .where(F.col("n") >= min_orders).select("product_id").checkpoint()
+    kept = basket.join(broadcast_if_small(frequent), "product_id", "left_semi")
+    # One exchange on order_id gathers each order's frequent products (each once, so at most P);
+    # the pairs a < b are then expanded by array functions inside the same task.
+    per_order = kept.groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("p"))
+    pairs = per_order.select(F.explode(F.flatten(F.transform(
+        "p", lambda x, i: F.transform(F.slice("p", i + 2, F.size("p") - i - 1),
+                                      lambda y: F.struct(x.alias("product_a"), y.alias("product_b")))))).alias("pair")) \
+        .select("pair.product_a", "pair.product_b")
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")) \
         .where(F.col("orders_together") >= min_orders)
 
@@ -176,15 +190,21 @@ def price_intervals(price_history: DataFrame) -> DataFrame:
     return validity_intervals(starts, ["product_id"], "start_date", ["list_price"])
 
 
-def line_price_vs_list_price(lines: DataFrame, headers: DataFrame, price_history: DataFrame) -> DataFrame:
-    """Each line's unit price against the list price in effect on its order date (as-of join)."""
+def line_price_vs_list_price(lines: DataFrame, headers: DataFrame, price_history: DataFrame,
+                             header_columns: Sequence[str] = ()) -> DataFrame:
+    """Each line's unit price against the list price in effect on its order date (as-of join).
+
+    The price periods are a catalog-sized table, broadcast behind a row-count
+    check, so the lines meet them where they are.  ``header_columns`` carries
+    further header columns through the one join with the headers.
+    """
     iv = broadcast_if_small(price_intervals(price_history))
     j = lines.select("order_id", "line_no", "product_id", "unit_price") \
-        .join(headers.select("order_id", "order_date"), "order_id")
+        .join(headers.select("order_id", "order_date", *header_columns), "order_id")
     cond = (j.product_id == iv.product_id) & (iv.valid_from <= j.order_date) \
         & (iv.valid_to.isNull() | (j.order_date < iv.valid_to))
     m = j.join(iv, cond, "left").select(j.order_id, j.line_no, j.product_id, j.order_date, j.unit_price,
-                                        iv.list_price.alias("list_price_asof"))
+                                        iv.list_price.alias("list_price_asof"), *[j[c] for c in header_columns])
     ratio = F.when(F.col("list_price_asof") == 0, F.lit(None).cast("double")) \
         .otherwise(F.col("unit_price").cast("double") / F.col("list_price_asof").cast("double"))
     return m.withColumn("ratio", ratio)

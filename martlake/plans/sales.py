@@ -200,11 +200,13 @@ def monthly_category_sales(headers: DataFrame, lines: DataFrame, products: DataF
         products.select("product_id", "subcategory_id")
         .join(subcategories.select("subcategory_id", "category_id"), "subcategory_id", "left")
         .select("product_id", "category_id"))
-    per = lines.groupBy("order_id", "product_id").agg(F.sum("net").alias("net"), F.sum("quantity").alias("units"))
-    j = per.join(headers.select("order_id", "order_date"), "order_id").join(cat, "product_id", "left")
+    # Lines meet their headers directly: the join's exchange on order_id is the only line-level
+    # shuffle after the current-version step, and the monthly aggregate is combined map-side.
+    j = lines.select("order_id", "product_id", "net", "quantity") \
+        .join(headers.select("order_id", "order_date"), "order_id").join(cat, "product_id", "left")
     return j.groupBy(F.year("order_date").cast("int").alias("year"), F.month("order_date").cast("int").alias("month"),
                      "category_id") \
-        .agg(cents(F.sum("net")).alias("net"), F.sum("units").cast("bigint").alias("units"))
+        .agg(cents(F.sum("net")).alias("net"), F.sum("quantity").cast("bigint").alias("units"))
 
 
 def salesperson_yearly_ranking(headers: DataFrame, lines: DataFrame) -> DataFrame:
