@@ -23,7 +23,7 @@ from martlake.functions.money import line_gross, line_net
 from martlake.operators.joins import broadcast_if_small
 from martlake.operators.keys import dense_keys
 from martlake.operators.versions import current_accounts, current_headers, latest_by
-from martlake.session import new_run_dir
+from martlake.session import ensure_checkpoint_dir, new_run_dir
 from martlake.sources.store import commit_batch, high_water_mark, merged_view, read_table, write_table
 from martlake.sources.tables import SCHEMAS, Tables
 
@@ -105,8 +105,11 @@ def ingest_order_headers(order_headers: DataFrame, customer_accounts: DataFrame,
                          out: str) -> DataFrame:
     """Write accepted current headers partitioned by order year and month, rejects aside."""
     spark = order_headers.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Both outputs read the validated headers: computed once, written to the shared checkpoint folder.
     checked = validate_headers(order_headers, customer_accounts, companies) \
-        .withColumn("order_year", F.year("order_date")).withColumn("order_month", F.month("order_date"))
+        .withColumn("order_year", F.year("order_date")).withColumn("order_month", F.month("order_date")) \
+        .checkpoint()
     write_table(checked.where(F.col("reason").isNull()).drop("reason"), f"{out}/order_headers",
                 ["order_year", "order_month"])
     write_table(checked.where(F.col("reason").isNotNull()), f"{out}/order_headers_rejected",
@@ -144,8 +147,13 @@ def ingest_order_details(order_details: DataFrame, order_headers: DataFrame, pro
                          out: str) -> DataFrame:
     """Write accepted current lines partitioned by arrival year and month, rejects to quarantine."""
     spark = order_details.sparkSession
+    ensure_checkpoint_dir(spark)
+    # The line set is the largest input and both outputs read it: the scan, the current-version
+    # shuffle and the validation joins run once, and the result is written to the shared checkpoint
+    # folder, which also cuts the lineage an executor loss would replay.
     checked = checked_lines(order_details, order_headers, products) \
-        .withColumn("arrival_year", F.year("modified_at")).withColumn("arrival_month", F.month("modified_at"))
+        .withColumn("arrival_year", F.year("modified_at")).withColumn("arrival_month", F.month("modified_at")) \
+        .checkpoint()
     accepted = accepted_line_values(checked.where(F.col("reason").isNull())) \
         .withColumn("arrival_year", F.year("modified_at")).withColumn("arrival_month", F.month("modified_at"))
     write_table(accepted, f"{out}/order_details", ["arrival_year", "arrival_month"])

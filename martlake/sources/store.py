@@ -21,7 +21,16 @@ from martlake.operators.versions import latest_by
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` to ``path``, replacing only the partitions it contains."""
+    """Write ``df`` to ``path``, replacing only the partitions it contains.
+
+    A partitioned write is first rebalanced on its partition columns: each
+    task then holds rows of few partition values, so a table gets a few
+    files of about the advisory size per partition instead of one small
+    file per task and partition value, and adaptive execution splits a large
+    partition value across several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         w = w.partitionBy(*partition_by)
