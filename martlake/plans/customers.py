@@ -117,16 +117,23 @@ def customer_order_summary(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def customer_cohort_retention(headers: DataFrame) -> DataFrame:
-    """Active customers of each first-order-month cohort in each later month."""
-    months = headers.select("customer_id", F.trunc(F.col("order_date").cast("date"), "month").alias("m")).distinct()
-    cohorts = months.groupBy("customer_id").agg(F.min("m").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    """Active customers of each first-order-month cohort in each later month.
+
+    Each customer's active months are gathered in one exchange on customer_id
+    as a set, deduplicated map-side and bounded by the calendar span however
+    many orders the customer places.  The cohort is the set's minimum, and
+    the cohort size is the number of customers active in month 0.
+    """
+    month = F.trunc(F.col("order_date").cast("date"), "month")
+    per = headers.groupBy("customer_id").agg(F.collect_set(month).alias("ms"))
+    rows = per.select(F.array_min("ms").alias("cohort_month"), F.explode("ms").alias("m"))
     since = (F.year("m") - F.year("cohort_month")) * 12 + F.month("m") - F.month("cohort_month")
-    active = months.join(cohorts, "customer_id").groupBy("cohort_month", since.cast("int").alias("months_since")) \
+    active = rows.groupBy("cohort_month", since.cast("int").alias("months_since")) \
         .agg(F.count(F.lit(1)).alias("active_customers"))
-    # One row per cohort month: bounded by the calendar span, so broadcast.
-    return active.join(F.broadcast(sizes), "cohort_month") \
-        .select("cohort_month", "months_since", "active_customers", "cohort_size")
+    # One row per cohort and month offset: a table bounded by the calendar span squared.
+    w = Window.partitionBy("cohort_month")
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(w)
+    return active.select("cohort_month", "months_since", "active_customers", size.alias("cohort_size"))
 
 
 def repeat_customer_rate(headers: DataFrame) -> DataFrame:
