@@ -242,19 +242,23 @@ def top_store_customers_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_name_walk_job(spark: SparkSession, root: str) -> DataFrame:
+    """The walk from the first customer with a person through the largest customer id."""
     t = Tables(spark, root)
-    return customer_name_walk(spark, current_accounts(t.customer_accounts), t.persons)
-
-
-def _first_customer_id(accounts: DataFrame) -> int:
-    v = accounts.select(F.min("customer_id")).first()[0]
-    return int(v) if v is not None else 0
+    acc = current_accounts(t.customer_accounts)
+    lo, hi = acc.select(F.min(F.when(F.col("person_id").isNotNull(), F.col("customer_id"))),
+                        F.max("customer_id")).first()
+    n = 0 if lo is None else int(hi) - int(lo) + 1
+    return customer_name_walk(spark, acc, t.persons, n)
 
 
 def customer_names_in_range_job(spark: SparkSession, root: str) -> DataFrame:
+    """Labels for every id from the smallest to the largest customer id."""
     t = Tables(spark, root)
     acc = current_accounts(t.customer_accounts)
-    return customer_names_in_range(acc, t.persons, _first_customer_id(acc))
+    lo, hi = acc.select(F.min("customer_id"), F.max("customer_id")).first()
+    if lo is None:
+        return customer_names_in_range(acc, t.persons, 0, 0)
+    return customer_names_in_range(acc, t.persons, int(lo), int(hi) - int(lo) + 1)
 
 
 def key_range_presence_job(spark: SparkSession, root: str) -> DataFrame:

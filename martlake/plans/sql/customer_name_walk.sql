@@ -3,11 +3,16 @@ WITH current_accounts AS (
   FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY modified_at DESC) AS rn
         FROM customer_accounts)
   WHERE rn = 1)
-, start AS (SELECT min(customer_id) AS s FROM current_accounts WHERE person_id IS NOT NULL),
-steps AS (SELECT CAST(range + 1 AS INTEGER) AS step, (SELECT s FROM start) + range AS customer_id FROM range(10)),
-named AS (SELECT a.customer_id, p.first_name || ' ' || p.last_name AS full_name, true AS known
-          FROM current_accounts a JOIN persons p USING (person_id))
-SELECT step, customer_id,
-  (SELECT n2.full_name FROM steps s2 JOIN named n2 USING (customer_id)
-   WHERE s2.step <= steps.step ORDER BY s2.step DESC LIMIT 1) AS full_name
-FROM steps
+, bounds AS (SELECT min(customer_id) FILTER (WHERE person_id IS NOT NULL) AS s, max(customer_id) AS e
+             FROM current_accounts),
+steps AS (SELECT CAST(range + 1 AS INTEGER) AS step, (SELECT s FROM bounds) + range AS customer_id
+          FROM range((SELECT e - s + 1 FROM bounds))),
+named AS (SELECT a.customer_id, p.first_name || ' ' || p.last_name AS full_name
+          FROM current_accounts a JOIN persons p USING (person_id)),
+walk AS (SELECT s.step, s.customer_id, n.full_name, n.customer_id IS NOT NULL AS known
+         FROM steps s LEFT JOIN named n USING (customer_id)),
+src AS (SELECT step, customer_id,
+          max(CASE WHEN known THEN step END) OVER (ORDER BY step ROWS UNBOUNDED PRECEDING) AS from_step
+        FROM walk)
+SELECT src.step, src.customer_id, w.full_name
+FROM src LEFT JOIN walk w ON w.step = src.from_step

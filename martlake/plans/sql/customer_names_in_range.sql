@@ -3,7 +3,5 @@ WITH current_accounts AS (
   FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY modified_at DESC) AS rn
         FROM customer_accounts)
   WHERE rn = 1)
-, b AS (SELECT min(customer_id) AS lo FROM current_accounts)
 SELECT a.customer_id, CAST(a.customer_id AS VARCHAR) || ' ' || p.first_name || ' ' || p.last_name AS label
-FROM current_accounts a JOIN persons p USING (person_id), b
-WHERE a.customer_id >= b.lo AND a.customer_id < b.lo + 20
+FROM current_accounts a JOIN persons p USING (person_id)
