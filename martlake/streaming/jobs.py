@@ -107,24 +107,33 @@ def current_stream_lines(spark: SparkSession, log: str, order_headers_path: str)
 def stream_hourly_net_sales(lines: DataFrame, headers: DataFrame, out: str) -> DataFrame:
     """Net sales per hour of order time over the current version of every line.
 
-    Each micro-batch upserts its lines into the keyed log, then recomputes
-    only the order days its lines touch and overwrites those day partitions.
+    An order's day is fixed by its current header, so every version of a
+    line lands in the same day.  Each micro-batch appends its lines to a log
+    partitioned by (order day, batch), then reads back only the day
+    partitions it touched (partition pruning), takes the latest version per
+    line there, and overwrites the hourly totals of those days.  The work of
+    a batch grows with the days it touches, not with the whole log.  A
+    replayed batch rewrites its own (day, batch) partitions.
     """
     spark = lines.sparkSession
     log, result = f"{out}/lines_log", f"{out}/hourly_net_sales"
     h = current_headers(headers, ["order_date"]).select("order_id", "order_date")
+    values = ["unit_price", "quantity", "discount"]
 
     def refresh(batch: DataFrame, epoch: int) -> None:
-        cur = latest_by(batch, ["order_id", "line_no"], "modified_at", ["unit_price", "quantity", "discount"])
-        commit_batch(cur, log, epoch)
-        days = cur.select("order_id").distinct().join(h, "order_id") \
-            .select(F.to_date("order_date").alias("day")).distinct()
-        merged = merged_view(spark, log, ["order_id", "line_no"], "modified_at", ["unit_price", "quantity", "discount"])
-        net = line_net()
-        touched = merged.join(h, "order_id").withColumn("day", F.to_date("order_date")) \
-            .join(F.broadcast(days), "day", "left_semi")
-        hourly = touched.groupBy("day", F.date_trunc("hour", "order_date").alias("hour")).agg(
-            F.count(F.lit(1)).alias("lines"), F.sum(net).cast(T.DecimalType(38, 8)).alias("net"))
+        cur = latest_by(batch, ["order_id", "line_no"], "modified_at", values) \
+            .join(h, "order_id").withColumn("day", F.to_date("order_date")) \
+            .withColumn("batch_id", F.lit(epoch).cast("bigint")).persist()
+        # The touched days: at most one per calendar day of the data.
+        days = [r["day"] for r in cur.select("day").distinct().collect()]
+        write_table(cur, log, ["day", "batch_id"])
+        cur.unpersist()
+        if not days:
+            return
+        touched = spark.read.parquet(log).where(F.col("day").isin(days))
+        merged = latest_by(touched, ["order_id", "line_no"], "modified_at", values + ["order_date", "day"])
+        hourly = merged.groupBy("day", F.date_trunc("hour", "order_date").alias("hour")).agg(
+            F.count(F.lit(1)).alias("lines"), F.sum(line_net()).cast(T.DecimalType(38, 8)).alias("net"))
         write_table(hourly, result, ["day"])
 
     run_until_caught_up(lines.writeStream.foreachBatch(refresh), f"{out}/_checkpoint")

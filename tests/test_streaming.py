@@ -119,3 +119,16 @@ def test_watermark_closes_days_and_drops_late_lines(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == {dt.date(2023, 3, 10): 1, dt.date(2023, 3, 11): 1}
+
+
+def test_hourly_net_sales_follow_corrections_across_runs(spark, odd_dir, scratch_dir):
+    from martlake.plans.sql import reference_sql
+    from tests.compare import differences, duck
+    t = Tables(spark, odd_dir)
+    dirs = split_by_arrival(t.order_details, scratch_dir, 4)
+    inbox, out = scratch_dir + "/inbox", scratch_dir + "/out"
+    arrive(dirs, inbox, 2)
+    jobs.stream_hourly_net_sales(jobs.table_stream(spark, inbox, "order_details"), t.order_headers, out)
+    arrive(dirs, inbox, 4)
+    result = jobs.stream_hourly_net_sales(jobs.table_stream(spark, inbox, "order_details"), t.order_headers, out)
+    assert differences(spark, result, duck(odd_dir), reference_sql("stream_hourly_net_sales")) is None
