@@ -54,7 +54,8 @@ def approx_heavy_hitter_products(lines: DataFrame, share: float = 0.01) -> DataF
     products is bounded by the catalog, so the counts are exact.
     """
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = lines.select(F.count(F.lit(1))).scalar()
+    # The total is taken from the per-product counts, so the lines are aggregated once.
+    total = counts.select(F.sum("n")).scalar()
     return counts.where(F.col("n") >= F.lit(share) * total) \
         .select("product_id", F.col("n").cast("double").alias("lines_est"))
 
