@@ -177,17 +177,19 @@ def incremental_order_details_load(order_details: DataFrame, order_headers: Data
                                    out: str, stop_after: int | None = None) -> DataFrame:
     """Load lines in arrival-month batches, resuming after the last committed batch.
 
-    Each batch holds the raw lines with ``high_water < modified_at <= month end``,
-    reduced to their latest version and validated; it is committed with its
-    month end as the new high-water mark in the same write.  The table is the
-    latest version per (order_id, line_no) over all batches, accepted ones
-    only, so a correction that turns a line invalid also removes it.
+    Each batch holds the raw lines with ``high_water <= modified_at < next
+    month start``, reduced to their latest version and validated; it is
+    committed with that exclusive upper bound as the new high-water mark in
+    the same write, so finding the mark costs no extra pass over the batch.
+    The table is the latest version per (order_id, line_no) over all
+    batches, accepted ones only, so a correction that turns a line invalid
+    also removes it.
     ``stop_after`` stops after that many batches (to exercise resuming).
     """
     spark = order_details.sparkSession
     log = f"{out}/order_details_log"
     hwm = high_water_mark(spark, log)
-    pending = order_details if hwm is None else order_details.where(F.col("modified_at") > ts_lit(hwm))
+    pending = order_details if hwm is None else order_details.where(F.col("modified_at") >= ts_lit(hwm))
     # One boundary per arrival month: a short list, bounded by the time span.
     ends = [r[0] for r in pending.select(
         (F.add_months(F.trunc(F.col("modified_at").cast("date"), "month"), 1)).alias("e"))
@@ -202,11 +204,10 @@ def incremental_order_details_load(order_details: DataFrame, order_headers: Data
         upper = dt.datetime.combine(end, dt.time())
         batch = order_details.where(F.col("modified_at") < ts_lit(upper))
         if lo is not None:
-            batch = batch.where(F.col("modified_at") > ts_lit(lo))
+            batch = batch.where(F.col("modified_at") >= ts_lit(lo))
         checked = validate_lines(current_raw_lines(batch), order_ids, product_ids)
-        last = batch.agg(F.max("modified_at")).first()[0]
-        commit_batch(checked, log, start_id + i, high_water=ts_lit(last))
-        lo = last
+        commit_batch(checked, log, start_id + i, high_water=ts_lit(upper))
+        lo = upper
     merged = merged_view(spark, log, ["order_id", "line_no"], "modified_at", RAW_LINE_COLUMNS + ["reason"])
     if merged is None:
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in [
