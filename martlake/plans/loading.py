@@ -283,7 +283,8 @@ def _invalid_name(c: F.Column) -> F.Column:
 
 
 def append_catalog_entries(categories: DataFrame, subcategories: DataFrame,
-                           pairs: DataFrame | Sequence[tuple[str, str]], now: dt.datetime, out: str) -> DataFrame:
+                           pairs: DataFrame | Sequence[tuple[str, str]], now: dt.datetime | None,
+                           out: str) -> DataFrame:
     """Add categories and subcategories together, or raise and change nothing.
 
     ``pairs`` holds (category, subcategory) names, as a DataFrame with those
@@ -292,9 +293,13 @@ def append_catalog_entries(categories: DataFrame, subcategories: DataFrame,
     (ignoring case and trailing spaces).  New ids continue above the current
     maxima in name order.  Both updated tables are written into one fresh
     version folder, and only then is the ``CURRENT`` pointer moved to it, so
-    readers see both changes or neither.
+    readers see both changes or neither.  ``now`` stamps the new rows; None
+    takes the current local time once, on the driver, so every new row and the
+    returned rows carry the same stamp.
     """
     spark = categories.sparkSession
+    if now is None:
+        now = dt.datetime.now()
     batch = _catalog_batch(spark, pairs)
     bad = [tuple(r) for r in batch.where(_invalid_name(F.col("category")) | _invalid_name(F.col("subcategory")))
            .limit(5).collect()]

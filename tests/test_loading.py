@@ -91,3 +91,11 @@ def test_append_catalog_all_or_nothing(spark, odd_dir, scratch_dir):
     assert {r.category: r.category_id for r in added} == {"Alpha": max_cat + 1, "Zeta": max_cat + 2}
     new_cats, new_subs = loading.current_catalog(spark, scratch_dir)
     assert new_cats.count() == cats.count() + 2 and new_subs.count() == subs.count() + 3
+
+
+def test_append_catalog_stamps_current_time_by_default(spark, odd_dir, scratch_dir):
+    t = Tables(spark, odd_dir)
+    before = dt.datetime.now()
+    added = loading.append_catalog_entries(t.product_categories, t.product_subcategories,
+                                           [("Stamped", "Now")], None, scratch_dir).collect()
+    assert len(added) == 1 and before <= added[0].modified_at <= dt.datetime.now()
