@@ -117,3 +117,19 @@ def test_dense_keys_follow_global_order(spark):
     got = dense_keys(df, ["name", "id"], 100, partitions=7).collect()
     expected = {i: 100 + k + 1 for k, (n, i) in enumerate(sorted((n, i) for i, n in enumerate(names)))}
     assert {r.id: r.key for r in got} == expected
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    from martlake.operators.joins import broadcast_if_small
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    small = spark.createDataFrame([(i, "x" * 10) for i in range(100)], "k bigint, v string")
+    assert hinted(broadcast_if_small(small))
+    assert not hinted(broadcast_if_small(small, max_rows=99))
+    # 100 rows of 8 + (10 + 8) bytes each: 2,600 bytes.
+    assert hinted(broadcast_if_small(small, max_bytes=2600))
+    assert not hinted(broadcast_if_small(small, max_bytes=2599))
+    nested = spark.createDataFrame([(1, [1, 2])], "k bigint, a array<int>")
+    assert not hinted(broadcast_if_small(nested))
