@@ -34,6 +34,7 @@ from martlake.sources.store import commit_batch, merged_view, read_table, write_
 from martlake.sources.tables import SCHEMAS, Tables
 
 CUSTOMER_BUCKETS = 64
+ORDER_BUCKETS = 256
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1,
@@ -145,33 +146,72 @@ def stream_hourly_net_sales(lines: DataFrame, headers: DataFrame, out: str) -> D
 def stream_customer_running_totals(headers: DataFrame, out: str) -> DataFrame:
     """Orders and latest order date per customer over the current revision of every order.
 
-    Header revisions are upserted by order_id; customer totals live in hash
-    buckets of customer_id and a batch rewrites only the buckets of the
-    customers it touched (including an order's previous customer).
+    A micro-batch touches only the orders it carries and the customers they
+    belong to, never the whole history:
+
+    * an order index (latest revision, customer and date per order) is kept
+      as a log partitioned by order bucket; the batch reads only the buckets
+      of its own orders, from earlier epochs, to find each order's previous
+      current customer;
+    * a membership log partitioned by customer bucket gets, per touched
+      order, a row for its current customer and, when the order moved, a
+      tombstone at the new revision for its previous customer;
+    * totals are recomputed for the touched customer buckets only, from the
+      latest membership row per (customer, order), and those buckets are
+      overwritten.
+
+    Logs are written under the epoch id, and the index is read only from
+    earlier epochs, so a replayed epoch rewrites the same rows.
     """
     spark = headers.sparkSession
-    log, result = f"{out}/headers_log", f"{out}/customer_totals"
-    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS))
+    index_log, members_log = f"{out}/order_index", f"{out}/customer_members"
+    result = f"{out}/customer_totals"
+    order_bucket = F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS)).cast("int")
+    customer_bucket = F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)).cast("int")
+    fields = ["customer_id", "order_date"]
 
     def refresh(batch: DataFrame, epoch: int) -> None:
-        before = merged_view(spark, log, ["order_id"], "revision", ["customer_id", "order_date"])
-        cur = latest_by(batch, ["order_id"], "revision", ["customer_id", "order_date"])
-        touched = cur.select("customer_id")
-        if before is not None:
-            touched = touched.unionByName(before.join(cur.select("order_id"), "order_id").select("customer_id"))
-        # Staged before the commit, since it must see the log as it was.
-        staged = f"{out}/_touched/epoch={epoch}"
-        write_table(touched.select(bucket.alias("bucket")).distinct(), staged)
-        commit_batch(cur, log, epoch)
-        buckets = spark.read.parquet(staged)
-        merged = merged_view(spark, log, ["order_id"], "revision", ["customer_id", "order_date"])
-        totals = merged.withColumn("bucket", bucket).join(F.broadcast(buckets), "bucket", "left_semi") \
-            .groupBy("bucket", "customer_id").agg(F.count(F.lit(1)).alias("orders"),
-                                                  F.max("order_date").alias("last_order"))
-        write_table(totals, result, ["bucket"])
+        cur = latest_by(batch, ["order_id"], "revision", fields).withColumn("ob", order_bucket).persist()
+        obs = [r["ob"] for r in cur.select("ob").distinct().collect()]
+        known = read_table(spark, index_log)
+        if known is None:
+            before = cur.limit(0).select("order_id", "revision", *fields)
+        else:
+            before = latest_by(known.where(F.col("ob").isin(obs) & (F.col("batch_id") < epoch))
+                               .join(cur.select("order_id"), "order_id", "left_semi"),
+                               ["order_id"], "revision", fields)
+        now = latest_by(before.unionByName(cur.drop("ob")), ["order_id"], "revision", fields)
+        write_table(now.withColumn("ob", order_bucket).withColumn("batch_id", F.lit(epoch).cast("bigint")),
+                    index_log, ["ob", "batch_id"])
+        moved_from = before.select("order_id", F.col("customer_id").alias("previous")).join(
+            now.select("order_id", "customer_id"), "order_id") \
+            .where(~F.col("previous").eqNullSafe(F.col("customer_id")))
+        members = now.select("order_id", "revision", "customer_id", "order_date", F.lit(True).alias("member")) \
+            .unionByName(moved_from.join(now.select("order_id", "revision"), "order_id").select(
+                "order_id", "revision", F.col("previous").alias("customer_id"),
+                F.lit(None).cast("timestamp_ntz").alias("order_date"), F.lit(False).alias("member"))) \
+            .withColumn("cb", customer_bucket).withColumn("batch_id", F.lit(epoch).cast("bigint")).persist()
+        cbs = [r["cb"] for r in members.select("cb").distinct().collect()]
+        write_table(members, members_log, ["cb", "batch_id"])
+        members.unpersist()
+        cur.unpersist()
+        if not cbs:
+            return
+        latest = latest_by(spark.read.parquet(members_log).where(F.col("cb").isin(cbs)),
+                           ["cb", "customer_id", "order_id"], "revision", ["member", "order_date"])
+        totals = latest.where(F.col("member")).groupBy("cb", "customer_id").agg(
+            F.count(F.lit(1)).alias("orders"), F.max("order_date").alias("last_order")) \
+            .withColumn("marker", F.lit(False))
+        # One marker row per touched bucket, so a bucket whose customers all lost their orders is
+        # still overwritten (dynamic overwrite replaces only the partitions it writes).
+        markers = spark.createDataFrame([(cb,) for cb in cbs], "cb int").select(
+            "cb", F.lit(None).cast("bigint").alias("customer_id"), F.lit(0).cast("bigint").alias("orders"),
+            F.lit(None).cast("timestamp_ntz").alias("last_order"), F.lit(True).alias("marker"))
+        write_table(totals.unionByName(markers), result, ["cb"])
 
     run_until_caught_up(headers.writeStream.foreachBatch(refresh), f"{out}/_checkpoint")
-    return spark.read.parquet(result).select("customer_id", "orders", F.col("last_order").cast("timestamp_ntz"))
+    return spark.read.parquet(result).where(~F.col("marker")) \
+        .select("customer_id", "orders", F.col("last_order").cast("timestamp_ntz"))
 
 
 # Daily sales closed by a watermark

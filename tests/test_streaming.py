@@ -132,3 +132,36 @@ def test_hourly_net_sales_follow_corrections_across_runs(spark, odd_dir, scratch
     arrive(dirs, inbox, 4)
     result = jobs.stream_hourly_net_sales(jobs.table_stream(spark, inbox, "order_details"), t.order_headers, out)
     assert differences(spark, result, duck(odd_dir), reference_sql("stream_hourly_net_sales")) is None
+
+
+def test_running_totals_follow_orders_that_move_between_customers(spark, scratch_dir):
+    import datetime as dt
+    from decimal import Decimal
+
+    from martlake.sources.tables import SCHEMAS
+
+    def header(order_id, revision, customer_id, day):
+        ts = dt.datetime(2023, 1, day)
+        return (order_id, revision, ts, ts, None, 5, True, None, customer_id, None, None,
+                Decimal(1), Decimal(0), Decimal(0), None, ts)
+
+    # Made-up arrivals: order 1 moves 10 -> 20 -> 10; order 2's older revision (customer 40)
+    # arrives after its newer one (customer 30); order 3 is delivered twice as an exact copy.
+    arrivals = [
+        [header(1, 0, 10, 1), header(2, 1, 30, 2), header(3, 0, 50, 3), header(3, 0, 50, 3)],
+        [header(1, 1, 20, 4), header(2, 0, 40, 5)],
+        [header(1, 2, 10, 6)],
+    ]
+    inbox, out = scratch_dir + "/inbox", scratch_dir + "/out"
+    expected = [
+        {(10, 1, dt.datetime(2023, 1, 1)), (30, 1, dt.datetime(2023, 1, 2)), (50, 1, dt.datetime(2023, 1, 3))},
+        {(20, 1, dt.datetime(2023, 1, 4)), (30, 1, dt.datetime(2023, 1, 2)), (50, 1, dt.datetime(2023, 1, 3))},
+        {(10, 1, dt.datetime(2023, 1, 6)), (30, 1, dt.datetime(2023, 1, 2)), (50, 1, dt.datetime(2023, 1, 3))},
+    ]
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, SCHEMAS["order_headers"]).coalesce(1).write.parquet(f"{inbox}/a{i}")
+        arrive([f"{inbox}/a{i}"], f"{inbox}/all", 1)
+        os.rename(f"{inbox}/all/p0-" + next(f for f in os.listdir(f"{inbox}/a{i}") if f.endswith(".parquet")),
+                  f"{inbox}/all/a{i}.parquet")
+        result = jobs.stream_customer_running_totals(jobs.table_stream(spark, f"{inbox}/all", "order_headers"), out)
+        assert {(r.customer_id, r.orders, r.last_order) for r in result.collect()} == expected[i]
