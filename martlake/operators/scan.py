@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlake.session import ensure_checkpoint_dir
+
 DEFAULT_BLOCK = 65536
 
 
@@ -24,8 +26,11 @@ def carry_forward(df: DataFrame, key: str, value: str, known: str, out: str = "c
     Rows before the first known row get NULL.
     """
     blk = F.floor(F.col(key) / F.lit(block_size))
+    ensure_checkpoint_dir(df.sparkSession)
+    # Read three times below (the in-block scan, the block summaries, the block list): computed
+    # once and written to the shared checkpoint folder.
     tagged = df.withColumn("_blk", blk).withColumn(
-        "_kv", F.when(F.col(known), F.struct(F.col(value).alias("v"))))
+        "_kv", F.when(F.col(known), F.struct(F.col(value).alias("v")))).checkpoint()
     inside = Window.partitionBy("_blk").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
     local = tagged.withColumn("_local", F.last("_kv", ignorenulls=True).over(inside))
     per_block = tagged.where(F.col(known)).groupBy("_blk").agg(F.max_by("_kv", F.col(key)).alias("_last"))
