@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlake.functions.dates import ts_lit
+from martlake.functions.dates import in_year, ts_lit
 from martlake.functions.money import line_gross, line_net
 from martlake.operators.joins import broadcast_if_small
 from martlake.operators.keys import dense_keys
@@ -234,10 +234,15 @@ def upsert_customer_accounts(batches: Sequence[DataFrame], out: str) -> DataFram
     return merged.select(*ACCOUNT_COLUMNS)
 
 
-def customer_account_batches(customer_accounts: DataFrame, parts: int = 4) -> list[DataFrame]:
-    """Cut the change log into ``parts`` batches by a hash of the whole row, newest batch first."""
-    h = F.pmod(F.hash(*customer_accounts.columns), F.lit(parts))
-    return [customer_accounts.where(h == i) for i in reversed(range(parts))]
+def account_arrival_batches(customer_accounts: DataFrame) -> list[DataFrame]:
+    """The change log as it arrived: one batch per calendar year of ``modified_at``.
+
+    The years are a short list bounded by the time span; each batch is a
+    half-open time range, pushed into the Parquet scan.
+    """
+    years = sorted(r[0] for r in customer_accounts.select(F.year("modified_at").alias("y"))
+                   .where(F.col("y").isNotNull()).distinct().collect())
+    return [customer_accounts.where(in_year("modified_at", y)) for y in years]
 
 
 # Sales fact
@@ -374,7 +379,7 @@ def incremental_order_details_load_job(spark: SparkSession, root: str) -> DataFr
 
 def upsert_customer_accounts_job(spark: SparkSession, root: str) -> DataFrame:
     accounts = Tables(spark, root).customer_accounts
-    return upsert_customer_accounts(customer_account_batches(accounts), new_run_dir(spark, "accounts"))
+    return upsert_customer_accounts(account_arrival_batches(accounts), new_run_dir(spark, "accounts"))
 
 
 def sales_fact_build_job(spark: SparkSession, root: str) -> DataFrame:

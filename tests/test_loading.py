@@ -46,7 +46,9 @@ def test_incremental_load_resumes_after_stop(spark, odd_dir, scratch_dir):
 
 def test_upsert_order_and_repeats_do_not_matter(spark, odd_dir, scratch_dir):
     accounts = Tables(spark, odd_dir).customer_accounts
-    batches = loading.customer_account_batches(accounts, parts=3)
+    # Three batches cut by a hash of the whole row, so each holds versions of many customers.
+    h = F.pmod(F.hash(*accounts.columns), F.lit(3))
+    batches = [accounts.where(h == i) for i in range(3)]
     a = loading.upsert_customer_accounts(batches, scratch_dir + "/a")
     b = loading.upsert_customer_accounts(list(reversed(batches)) + batches[:1], scratch_dir + "/b")
     assert a.count() == accounts.select("customer_id").distinct().count()
@@ -99,3 +101,13 @@ def test_append_catalog_stamps_current_time_by_default(spark, odd_dir, scratch_d
     added = loading.append_catalog_entries(t.product_categories, t.product_subcategories,
                                            [("Stamped", "Now")], None, scratch_dir).collect()
     assert len(added) == 1 and before <= added[0].modified_at <= dt.datetime.now()
+
+
+def test_upsert_by_arrival_year_matches_latest_versions(spark, odd_dir, scratch_dir):
+    accounts = Tables(spark, odd_dir).customer_accounts
+    batches = loading.account_arrival_batches(accounts)
+    assert sum(b.count() for b in batches) == accounts.count()
+    merged = loading.upsert_customer_accounts(batches, scratch_dir)
+    latest = accounts.groupBy("customer_id").agg(F.max("modified_at").alias("modified_at")) \
+        .join(accounts, ["customer_id", "modified_at"]).distinct()
+    assert same_rows(merged, latest.select(*merged.columns))
