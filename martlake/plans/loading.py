@@ -23,6 +23,7 @@ from martlake.functions.money import line_gross, line_net
 from martlake.operators.joins import broadcast_if_small
 from martlake.operators.keys import dense_keys
 from martlake.operators.versions import current_accounts, current_headers, latest_by
+from martlake.plans.products import product_category_map
 from martlake.session import ensure_checkpoint_dir, new_run_dir
 from martlake.sources.store import commit_batch, high_water_mark, merged_view, read_table, write_table
 from martlake.sources.tables import SCHEMAS, Tables
@@ -256,8 +257,7 @@ def sales_fact(lines: DataFrame, headers: DataFrame, customer_accounts: DataFram
     """One row per accepted line of an accepted order, with order, customer and product attributes."""
     h = headers.select("order_id", "order_date", "customer_id", "salesperson_id", "shipper_id")
     stores = current_accounts(customer_accounts, ["store_id"]).select("customer_id", "store_id")
-    prod = broadcast_if_small(products.select("product_id", "subcategory_id")
-                              .join(subcategories.select("subcategory_id", "category_id"), "subcategory_id", "left"))
+    prod = product_category_map(products, subcategories, "left")
     return lines.join(h, "order_id").join(stores, "customer_id", "left").join(prod, "product_id", "left") \
         .withColumn("gross", line_gross()).select(*FACT_COLUMNS)
 

@@ -26,13 +26,29 @@ from martlake.sources.tables import Tables
 
 def product_hierarchy(products: DataFrame, subcategories: DataFrame, categories: DataFrame,
                       how: str = "inner") -> DataFrame:
-    """product_id with its subcategory and category ids and names."""
-    s = subcategories.select("subcategory_id", "category_id", F.col("name").alias("subcategory"))
-    c = categories.select("category_id", F.col("name").alias("category"))
+    """product_id with its subcategory and category ids and names.
+
+    Subcategories and categories are small catalog tables, broadcast behind the
+    size check, so building the hierarchy shuffles nothing.
+    """
+    s = broadcast_if_small(subcategories.select("subcategory_id", "category_id", F.col("name").alias("subcategory")))
+    c = broadcast_if_small(categories.select("category_id", F.col("name").alias("category")))
     return products.select("product_id", "subcategory_id").join(s, "subcategory_id", how) \
         .join(c, "category_id", how).select("product_id", "subcategory_id", "category_id", "subcategory", "category")
 
 
+def product_category_map(products: DataFrame, subcategories: DataFrame, how: str = "inner") -> DataFrame:
+    """product_id, subcategory_id and category_id, broadcast behind the size check.
+
+    Both inputs are catalog tables, so the map is built and shipped without a
+    shuffle; ``how="left"`` keeps uncategorized and unplaced products with a
+    NULL category.
+    """
+    subs = broadcast_if_small(subcategories.select("subcategory_id", "category_id"))
+    return broadcast_if_small(products.select("product_id", "subcategory_id").join(subs, "subcategory_id", how)
+                              .select("product_id", "subcategory_id", "category_id"))
+
+
 def product_net(lines: DataFrame) -> DataFrame:
     """Per product: summed line net (NULLs skipped)."""
     return lines.groupBy("product_id").agg(F.sum("net").alias("net"))
@@ -131,9 +147,7 @@ def product_supplier_contacts(products: DataFrame, companies: DataFrame, name: s
 def top_products_per_category(lines: DataFrame, products: DataFrame, subcategories: DataFrame,
                               k: int = 5) -> DataFrame:
     """The ``k`` best-selling products of each category, ties at the cut kept."""
-    cat = broadcast_if_small(products.select("product_id", "subcategory_id")
-                             .join(subcategories.select("subcategory_id", "category_id"), "subcategory_id")
-                             .select("product_id", "category_id"))
+    cat = product_category_map(products, subcategories).select("product_id", "category_id")
     per = product_net(lines).join(cat, "product_id").select("category_id", "product_id",
                                                             cents("net").alias("net"))
     return rank_desc(per, ["category_id"], "net").where(F.col("rank") <= k)

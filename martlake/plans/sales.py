@@ -19,6 +19,7 @@ from martlake.functions.text import full_name
 from martlake.operators.joins import broadcast_if_small
 from martlake.operators.ranking import rank_desc
 from martlake.operators.versions import current_headers, current_lines, order_totals
+from martlake.plans.products import product_category_map
 from martlake.sources.tables import Tables
 
 
@@ -196,10 +197,7 @@ def register_freight_by_customer_function(spark: SparkSession, headers: DataFram
 def monthly_category_sales(headers: DataFrame, lines: DataFrame, products: DataFrame,
                            subcategories: DataFrame) -> DataFrame:
     """Net sales and units per product category and month (NULL category for uncategorized)."""
-    cat = broadcast_if_small(
-        products.select("product_id", "subcategory_id")
-        .join(subcategories.select("subcategory_id", "category_id"), "subcategory_id", "left")
-        .select("product_id", "category_id"))
+    cat = product_category_map(products, subcategories, "left").select("product_id", "category_id")
     # Lines meet their headers directly: the join's exchange on order_id is the only line-level
     # shuffle after the current-version step, and the monthly aggregate is combined map-side.
     j = lines.select("order_id", "product_id", "net", "quantity") \
