@@ -14,8 +14,13 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "martlake", checkpoint_dir: str | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the library is tuned for."""
+                  app_name: str = "martlake", checkpoint_dir: str | None = None,
+                  warehouse_dir: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the library is tuned for.
+
+    ``warehouse_dir`` places Spark's managed-table folder (by default
+    ``spark-warehouse`` in the working directory).
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -29,6 +34,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and spark.sparkContext.getCheckpointDir() is None:

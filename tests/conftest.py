@@ -18,7 +18,8 @@ from martlake.session import build_session
 def spark():
     scratch = tempfile.mkdtemp(prefix="martlake-tests-")
     session = build_session("local[4]", shuffle_partitions=8, app_name="martlake-tests",
-                            checkpoint_dir=os.path.join(scratch, "checkpoints"))
+                            checkpoint_dir=os.path.join(scratch, "checkpoints"),
+                            warehouse_dir=os.path.join(scratch, "warehouse"))
     yield session
 
 
