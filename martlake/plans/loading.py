@@ -197,8 +197,13 @@ def incremental_order_details_load(order_details: DataFrame, order_headers: Data
         .distinct().orderBy("e").collect()]
     start_id = 0 if hwm is None else read_table(spark, log).agg(F.max("batch_id")).first()[0] + 1
     lo = hwm
-    order_ids = order_headers.select("order_id")
     product_ids = products.select("product_id")
+    order_ids = order_headers.select("order_id")
+    if ends:
+        # Every batch checks its lines against the same order ids: made distinct once and written to
+        # the shared checkpoint folder, instead of scanning and shuffling the headers per batch.
+        ensure_checkpoint_dir(spark)
+        order_ids = order_ids.distinct().checkpoint()
     for i, end in enumerate(ends):
         if stop_after is not None and i >= stop_after:
             break
