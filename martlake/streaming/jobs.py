@@ -86,11 +86,13 @@ def stream_order_details_ingest(lines: DataFrame, order_headers_path: str, produ
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         cur = latest_by(batch, ["order_id", "line_no"], "modified_at", RAW_LINE_COLUMNS)
+        # Both logs are written from the same checked lines: computed once per micro-batch.
         checked = _flag_known(cur, "product_id", product_ids, "_product", catalog=True) \
-            .withColumn("reason", static_line_reason()).drop("_product")
+            .withColumn("reason", static_line_reason()).drop("_product").persist()
         commit_batch(checked, log, epoch)
         commit_batch(checked.where(F.col("reason").isNotNull())
                      .select("order_id", "line_no", "modified_at", "reason"), quarantine, epoch)
+        checked.unpersist()
 
     run_until_caught_up(lines.writeStream.foreachBatch(upsert), f"{out}/_checkpoint")
     return current_stream_lines(spark, log, order_headers_path)
