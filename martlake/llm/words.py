@@ -52,14 +52,15 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(1 << max(size, CHUNK_BYTES).bit_length())
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about CHUNK_BYTES of text, or one longer text."""
+def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
+           size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``size`` bytes of text, or one longer text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         total = np.cumsum(sizes.astype(np.int64))
         at = 0
         while at < batch.num_rows:
-            limit = (total[at - 1] if at else 0) + CHUNK_BYTES
+            limit = (total[at - 1] if at else 0) + size
             to = max(at + 1, int(np.searchsorted(total, limit, side="right")))
             yield batch.slice(at, to - at)
             at = to
