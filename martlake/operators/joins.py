@@ -12,22 +12,33 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def _fixed_width(kind: T.DataType) -> int | None:
+    """Bytes of a value whose type alone decides its size, else None."""
+    if isinstance(kind, T.StructType):
+        parts = [_fixed_width(f.dataType) for f in kind.fields]
+        return None if None in parts else sum(parts)
+    if isinstance(kind, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.VariantType)):
+        return None
+    return 16 if isinstance(kind, T.DecimalType) else 8
+
+
 def _row_bytes(df: DataFrame) -> F.Column | None:
     """Bytes a row holds: 8 per fixed-width value, 16 per decimal, strings by their UTF-8 length.
 
-    None for rows with nested values, whose size is not bounded here.
+    Arrays count by their length.  None for rows with other nested values of
+    varying size, which is not bounded here.
     """
     parts = []
     for f in df.schema.fields:
         c = F.col("`" + f.name.replace("`", "``") + "`")
         if isinstance(f.dataType, (T.StringType, T.BinaryType)):
             parts.append(F.coalesce(F.octet_length(c), F.lit(0)) + F.lit(8))
-        elif isinstance(f.dataType, T.DecimalType):
-            parts.append(F.lit(16))
-        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            return None
+        elif isinstance(f.dataType, T.ArrayType) and _fixed_width(f.dataType.elementType):
+            parts.append(F.greatest(F.size(c), F.lit(0)) * _fixed_width(f.dataType.elementType) + 8)
+        elif _fixed_width(f.dataType):
+            parts.append(F.lit(_fixed_width(f.dataType)))
         else:
-            parts.append(F.lit(8))
+            return None
     total = F.lit(0)
     for p in parts:
         total = total + p
