@@ -182,11 +182,15 @@ def read_ids(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
         .join(shards.select("shard", before.alias("before")), "shard") \
         .select("shard", "block", (F.col("before") + F.col("inside")).alias("block_start"))
     found = lookup(spark, path, wanted).join(starts, ["shard", "block"])
-    # The few numbers of each lookup travel to the payload, not the other way round.
+    # The few numbers of each lookup travel to the payload, gathered by block, not the other way round.
+    places = found.groupBy("shard", "block", "block_start").agg(
+        F.collect_list(F.struct("doc_id", "copy", "offset", "n_ids")).alias("places")).checkpoint()
+    cut = F.transform("places", lambda p: F.struct(
+        p["doc_id"].alias("doc_id"), p["copy"].alias("copy"), (F.col("block_start") + p["offset"]).alias("start"),
+        p["n_ids"].alias("n_ids"),
+        F.substring("payload", 4 * p["offset"].cast("int") + 1, 4 * p["n_ids"].cast("int")).alias("ids")))
     return blocks.select("shard", "block", F.col("ids").alias("payload")) \
-        .join(broadcast_if_small(found.checkpoint()), ["shard", "block"]) \
-        .select("doc_id", "copy", (F.col("block_start") + F.col("offset")).alias("start"), "n_ids",
-                F.substring("payload", 4 * F.col("offset").cast("int") + 1, 4 * F.col("n_ids").cast("int")).alias("ids"))
+        .join(broadcast_if_small(places), ["shard", "block"]).select(F.inline(cut))
 
 
 def stored_document_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

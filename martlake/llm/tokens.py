@@ -1,11 +1,12 @@
 """Token ids of texts with a public tokenizer file, fast enough for whole corpora.
 
-Both supported tokenizers first cut a text into pieces that never cross a
-space, so the ids of a text are the ids of its space-separated pieces, one
-after the other.  Prose repeats its words, and a worker therefore encodes
-each distinct piece once and keeps the result.  Where a space follows other
-white space, the pieces depend on their neighbours and the text is encoded
-as a whole.
+The supported tokenizers are byte-level: they first cut a text into pieces
+that never cross a single space or line break, so the ids of a text are those of
+its pieces between them, one after the other.  Prose repeats its words, and a
+worker therefore encodes each distinct piece once and keeps the result.
+Pieces that are plain words, perhaps with marks after them, go straight to the
+tokenizer's merge model.  In a text with longer runs of white space the pieces
+depend on their neighbours, and it is encoded as a whole.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -20,7 +22,17 @@ from tokenizers import Tokenizer
 #: Pieces that a worker remembers before it starts afresh, about 100 MB.
 MAX_PIECES = 600_000
 
-_UNSAFE = re.compile(r"\s ")
+_UNSAFE = re.compile(r"\s[ \n]|\n\s")
+
+
+def _byte_characters() -> dict[int, int]:
+    """How byte-level vocabularies write each byte: printable ones as they are, others from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
+_WRITTEN = _byte_characters()
 
 
 class PieceEncoder:
@@ -30,31 +42,64 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
+        self._merge = self._tokenizer.model.tokenize
         self._pieces: dict[str, bytes] = {}
+        self._lowers = self._ids(["A"]) == self._ids(["a"])
+        self._drops_spaces = self._ids([" a"]) == self._ids(["a"])
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
+    def _merged(self, piece: str) -> bytes:
+        """Ids of a word or a run of ASCII marks, without the tokenizer's general splitting."""
+        if self._lowers:
+            piece = piece.lower()
+        if self._drops_spaces:
+            piece = piece.lstrip(" ")
+        written = piece.encode().decode("latin-1").translate(_WRITTEN)
+        return b"".join([t.id.to_bytes(4, "little") for t in self._merge(written)])
+
+    def _learn(self, new: list[str]) -> None:
+        known, others = self._pieces, []
+        for piece in new:
+            word = piece.rstrip(punctuation)
+            marks = piece[len(word):]
+            # Beyond the Latin blocks, lower case and composed forms follow rules of their own.
+            if word.lstrip(" ").isalpha() and (word.isascii() or max(word) < "İ"):
+                for part in (word, marks):
+                    if part and part not in known:
+                        known[part] = self._merged(part)
+                if marks:
+                    known[piece] = known[word] + known[marks]
+            else:
+                others.append(piece)
+        known.update(zip(others, self._ids(others)))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes; a null text has none."""
         known = self._pieces
         if len(known) > MAX_PIECES:
             known.clear()
         split: list[list[str] | None] = []
-        new: set[str] = set()
+        new: set[str] = {"\n"}
         for text in texts:
             if not text:
                 split.append([])
             elif _UNSAFE.search(text):
                 split.append(None)
             else:
-                first, *rest = text.split(" ")
-                pieces = [first, *[" " + r for r in rest]]
+                pieces: list[str] = []
+                for line in text.split("\n"):
+                    first, *rest = line.split(" ")
+                    if first:
+                        pieces.append(first)
+                    pieces += [" " + r for r in rest]
+                    pieces.append("\n")
+                pieces.pop()
                 split.append(pieces)
-                new.update(p for p in pieces if p not in known)
-        fresh = list(new)
-        known.update(zip(fresh, self._ids(fresh)))
+                new.update([p for p in pieces if p not in known])
+        self._learn(list(new))
         return [self._ids([text])[0] if pieces is None else b"".join([known[p] for p in pieces])
                 for text, pieces in zip(texts, split)]
 
