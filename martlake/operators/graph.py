@@ -1,11 +1,12 @@
-"""Connected components over an edge list, as iterated Spark joins.
-
-Every node starts with its own id as label.  Each round takes, for every
-node, the smallest label among itself and its neighbours (a grouped ``min``,
-combined map-side, so a hub with a huge degree is not shipped whole), then
-shortcuts labels through their own label (``L(v) <- L(L(v))``), which halves
-chain lengths.  Rounds stop when no label changes.  Each round's result is
-checkpointed to the shared checkpoint folder so the plan never grows.
+"""Connected components over an edge list, by repeated contraction.
+
+In each round every node picks its smallest neighbour.  The picks form trees
+of two nodes or more; each tree becomes one node, and the links between trees
+stay.  So at least half of the nodes that still have links vanish in a round,
+whatever the shape of the graph: a chain of a million nodes takes about
+twenty rounds, a star takes one.  The loop ends when no link is left.  Each
+round's tables are checkpointed to the shared checkpoint folder, so plans do
+not grow and a lost executor replays one round at most.
 """
 
 from __future__ import annotations
@@ -15,7 +16,24 @@ from pyspark.sql import functions as F
 
 from martlake.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
+
+def _roots(links: DataFrame) -> DataFrame:
+    """``node, root`` for every node with links: the root of the tree that the picks form."""
+    # A grouped minimum is combined map-side, so a hub's links are never gathered.
+    picks = links.groupBy("a").agg(F.min("b").alias("p")).checkpoint()
+    back = picks.select(F.col("a").alias("p"), F.col("p").alias("pp"))
+    # Picks can only circle between two nodes; the smaller one is the root.
+    tree = picks.join(back, "p").select(
+        F.col("a").alias("node"),
+        F.when((F.col("pp") == F.col("a")) & (F.col("a") < F.col("p")), F.col("a")).otherwise(F.col("p")).alias("root"))
+    tree = tree.checkpoint()
+    while True:  # each step halves the distance to the root
+        above = tree.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        stepped = tree.join(above, "root").select("node", F.col("next").alias("root"),
+                                                  (F.col("next") != F.col("root")).alias("moved")).checkpoint()
+        tree = stepped.select("node", "root")
+        if stepped.where("moved").isEmpty():
+            return tree
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -23,25 +41,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
     ``edges`` holds undirected links; isolated nodes must appear as self-links.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")) \
-        .select(F.col("a").alias("node"), "label").checkpoint()
-    for _ in range(MAX_ROUNDS):
-        neighbour = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b") \
-            .groupBy("a").agg(F.min("nl").alias("nl"))
-        stepped = labels.join(neighbour.withColumnRenamed("a", "node"), "node", "left") \
-            .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jumped = stepped.alias("s").join(stepped.alias("t"), F.col("s.label") == F.col("t.node"), "left") \
-            .select(F.col("s.node").alias("node"),
-                    F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), "node") \
-            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
+    links = both.where("a != b")
+    while not links.isEmpty():
+        roots = _roots(links)
+        labels = labels.join(roots.select(F.col("node").alias("label"), "root"), "label", "left") \
+            .select("node", F.coalesce("root", "label").alias("label")).checkpoint()
+        links = links.join(roots.select(F.col("node").alias("a"), F.col("root").alias("ra")), "a") \
+            .join(roots.select(F.col("node").alias("b"), F.col("root").alias("rb")), "b") \
+            .where("ra != rb").select(F.col("ra").alias("a"), F.col("rb").alias("b")).distinct().checkpoint()
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "label").select("node", "component")
