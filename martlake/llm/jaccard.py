@@ -18,6 +18,7 @@ are compared with each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import comb
 
 import numpy as np
@@ -34,6 +35,8 @@ from martlake.session import ensure_checkpoint_dir
 MAX_RANKED = 1 << 20
 #: A shingle is frequent from 2^3 occurrences.
 LEAST_LEVEL = 3
+#: Bits that tell shingles seen twice from those seen once; two shingles may share one. 16 MB.
+SEEN_BITS = 27
 _SUBSET, _LIST = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
@@ -60,13 +63,31 @@ def heavy_from(percent: int, list_length: float) -> int:
     return n
 
 
-def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, int, float]:
-    """Codes and levels (log2 of the count) of frequent shingles, and the mean length of other shingles' lists.
+@dataclass(frozen=True)
+class ShingleOrder:
+    """Levels of shingles from rare to frequent. The size is fixed, whatever the corpus."""
 
-    A code is a shingle's hash without its low bits, whose number comes third.
+    bits: int             # parts that the hashes are dealt out to, as a power of two
+    codes: np.ndarray     # frequent shingles' hashes without their low bits, ascending
+    levels: np.ndarray    # log2 of their counts
+    seen: np.ndarray      # packed bits of shingles that occur twice or more
+    list_length: float    # mean length of the lists of shingles that are not frequent
 
-    Counts cover every text.  Shingles travel as packed arrays, dealt out by
-    their hash; only the frequent ones, at most MAX_RANKED, come back.
+    def level(self, h: np.ndarray) -> np.ndarray:
+        code = h >> np.uint64(32 - self.bits)
+        bit = code >> np.uint64(32 + self.bits - SEEN_BITS)
+        out = self.seen[(bit >> np.uint64(3)).astype(np.int64)] >> (~bit & np.uint64(7)).astype(np.uint8) & 1
+        if len(self.codes):
+            at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+            out = np.where(self.codes[at] == code, self.levels[at], out)
+        return out.astype(np.uint8)
+
+
+def shingle_order(docs: DataFrame, size: int) -> ShingleOrder:
+    """Count the shingles of all texts.
+
+    Shingles travel as packed arrays, dealt out by their hash; only the
+    frequent ones, at most MAX_RANKED, and one bit for others come back.
     """
     spark = docs.sparkSession
     bits = max(6, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
@@ -87,16 +108,19 @@ def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarra
         code, n = np.unique(codes, return_counts=True)
         level = np.log2(n).astype(np.int64)
         full = np.unique(level)
+        seen = np.zeros(1 << (SEEN_BITS - bits), bool)
+        seen[code[n > 1] >> np.uint32(32 + bits - SEEN_BITS)] = True
         yield pa.RecordBatch.from_arrays([
             pa.array(np.full(len(full), key[0].as_py()), pa.int32()), pa.array(full),
             pa.array([int((level == k).sum()) for k in full], pa.int64()),
             pa.array([int(n[level == k].sum()) for k in full], pa.int64()),
             pa.array([int((n[level == k] ** 2).sum()) for k in full], pa.int64()),
-            pa.array([code[level == k].tobytes() if k >= LEAST_LEVEL else b"" for k in full], pa.binary())],
-            ["part", "level", "n", "total", "squares", "codes"])
+            pa.array([code[level == k].tobytes() if k >= LEAST_LEVEL else b"" for k in full], pa.binary()),
+            pa.array([np.packbits(seen).tobytes() if k == full[0] else None for k in full], pa.binary())],
+            ["part", "level", "n", "total", "squares", "codes", "seen"])
 
     found = docs.select("text").mapInArrow(deal, "part int, codes binary").groupBy("part").applyInArrow(
-        count, "part int, level bigint, n bigint, total bigint, squares bigint, codes binary").checkpoint()
+        count, "part int, level bigint, n bigint, total bigint, squares bigint, codes binary, seen binary").checkpoint()
     levels = found.groupBy("level").agg(F.sum("n").alias("n"), F.sum("total").alias("total"),
                                         F.sum("squares").alias("squares")).orderBy(F.desc("level")).collect()
     least, ranked = LEAST_LEVEL, 0
@@ -112,7 +136,10 @@ def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarra
     code = np.concatenate([np.zeros(0, np.uint64), *codes])
     level = np.concatenate([np.zeros(0, np.uint8), *[np.full(len(c), r.level, np.uint8) for c, r in zip(codes, rows)]])
     order = np.argsort(code)
-    return code[order], level[order], 32 - bits, max(1.0, length)
+    seen = np.zeros((1 << bits, 1 << (SEEN_BITS - bits - 3)), np.uint8)
+    for r in found.where("seen IS NOT NULL").select("part", "seen").collect():
+        seen[r.part] = np.frombuffer(r.seen, np.uint8)
+    return ShingleOrder(bits, code[order], level[order], seen.ravel(), max(1.0, length))
 
 
 def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,21 +169,17 @@ def _subset_keys(members: np.ndarray, missing: int) -> np.ndarray:
 
 def set_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id, text_key, n_shingles, n_rare, class, keys``: every document's set and where it is listed."""
-    codes, levels, low_bits, list_length = frequent_shingles(docs, size)
-    heavy = heavy_from(percent, list_length)
-    shared = docs.sparkSession.sparkContext.broadcast((codes, levels))
+    order = shingle_order(docs, size)
+    heavy = heavy_from(percent, order.list_length)
+    shared = docs.sparkSession.sparkContext.broadcast(order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, levels = shared.value
+        rank = shared.value.level
         for b in chunks(batches):
             text, h = _sets(b.column("text"), size)
             n = np.bincount(text, minlength=b.num_rows)
             first = np.concatenate([[0], np.cumsum(n)])
-            level = np.zeros(len(h), np.uint8)
-            if len(codes):
-                code = h >> np.uint64(low_bits)
-                at = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
-                level = np.where(codes[at] == code, levels[at], 0).astype(np.uint8)
+            level = rank(h)
             spread = mix(h)
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread, dtype=np.uint64)])
             fingerprint = mix(total[first[1:]] - total[first[:-1]] + n.astype(np.uint64))
@@ -203,6 +226,12 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .where(100 * both >= percent * (na + nb - both)).select("a", "b")
 
 
+def _possible(a: str, b: str, percent: int) -> F.Column:
+    """Whether two sets can be similar, given that no other set has their ``alone`` shingles."""
+    both = F.least(F.col(f"{a}.n") - F.col(f"{a}.alone"), F.col(f"{b}.n") - F.col(f"{b}.alone"))
+    return 100 * both >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - both)
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
@@ -217,24 +246,28 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     ensure_checkpoint_dir(spark)
     keyed = set_keys(docs, size, percent).checkpoint()
     classes = keyed.where("n_shingles > 0").groupBy("class").agg(
-        F.min_by(F.struct("keys", "n_rare", "text_key"), "text_key").alias("r"), F.min("doc_id").alias("first"),
-        F.count(F.lit(1)).alias("copies"))
-    postings = classes.select("class", "r.n_rare", "r.text_key", F.explode("r.keys").alias("key"))
-    centre = postings.groupBy("key").agg(F.min(F.struct("n_rare", "class")).alias("centre"), F.count(F.lit(1)).alias("n"))
-    listed = postings.join(centre.where("n > 1").select("key", F.col("centre.class").alias("centre")), "key") \
-        .select("key", "class", "text_key", "centre").checkpoint()
-    sets = _full_sets(docs, size, listed.select("text_key", "class").distinct()).checkpoint()
-    pairs = listed.where("class != centre").select(F.col("centre").alias("a"), F.col("class").alias("b")).distinct()
+        F.min_by(F.struct("keys", "n_shingles", "n_rare", "text_key"), "text_key").alias("r"),
+        F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    one = F.struct(F.col("r.n_rare").alias("alone"), F.col("r.n_shingles").alias("n"), "class")
+    postings = classes.select(one.alias("set"), "r.text_key", F.explode("r.keys").alias("key"))
+    # The set with the fewest shingles of its own is the most central one of a list.
+    centre = postings.groupBy("key").agg(F.min("set").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    listed = postings.join(centre.drop("n"), "key").checkpoint()
+    sets = _full_sets(docs, size, listed.select("text_key", "set.class").distinct()).checkpoint()
+    pairs = listed.where("set.class != centre.class").where(_possible("set", "centre", percent)) \
+        .select(F.col("centre.class").alias("a"), F.col("set.class").alias("b")).distinct()
     links = _linked(pairs, sets, percent).checkpoint()
     group = connected_components(links, "a", "b").checkpoint()
     # What is left: members of one list that are in different groups so far.
-    members = listed.select("key", "class").join(group.withColumnRenamed("node", "class"), "class", "left") \
-        .select("key", "class", F.coalesce("component", "class").alias("group"))
+    members = listed.select("key", "set", F.col("set.class").alias("class")) \
+        .join(group.withColumnRenamed("node", "class"), "class", "left") \
+        .select("key", "set", F.coalesce("component", "class").alias("group"))
     open_lists = members.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
     members = members.join(open_lists.select("key"), "key").checkpoint()
-    rest = members.select("key", F.col("class").alias("a"), F.col("group").alias("ga")) \
-        .join(members.select("key", F.col("class").alias("b"), F.col("group").alias("gb")), "key") \
-        .where("a < b AND ga != gb").select("a", "b").distinct()
+    rest = members.join(members.select("key", F.col("set").alias("other"), F.col("group").alias("g")), "key") \
+        .where((F.col("set.class") < F.col("other.class")) & (F.col("group") != F.col("g"))
+               & _possible("set", "other", percent)) \
+        .select(F.col("set.class").alias("a"), F.col("other.class").alias("b")).distinct()
     links = links.unionByName(_linked(rest, sets, percent)).checkpoint()
     group = connected_components(links, "a", "b")
     known = classes.select("class", "first", "copies").join(group.withColumnRenamed("node", "class"), "class", "left") \
