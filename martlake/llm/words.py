@@ -52,6 +52,14 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(1 << max(size, CHUNK_BYTES).bit_length())
 
 
+def byte_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of the ``size`` bytes from each position on."""
+    power, inverse = powers(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODE[data] * power[:len(data)], out=total[1:])
+    return mix((total[size:] - total[:-size]) * inverse[:max(0, len(data) - size + 1)])
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
            size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``size`` bytes of text, or one longer text."""
