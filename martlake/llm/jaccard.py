@@ -279,6 +279,21 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The documents with one of each near-duplicate group, with all their columns; texts without words all stay."""
+    texts = near_duplicate_groups(docs.select(F.xxhash64("text").alias("doc_id"), "text"), size, percent) \
+        .where("n_shingles > 0").groupBy(F.col("doc_id").alias("_key")) \
+        .agg(F.min("component_id").alias("group"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    others = broadcast_if_small(texts.where("group != _key").select("_key"))
+    copied = broadcast_if_small(texts.where("group = _key AND copies > 1").select("_key"))
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    # Of exact copies, tasks keep one each before any are shuffled.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    single = keyed.join(copied, "_key", "left_semi").groupBy("_key").agg(F.min_by(row, "doc_id").alias("a"), F.first(row).alias("b")) \
+        .select(F.coalesce("a", "b").alias("r")).select("r.*")
+    return keyed.join(others, "_key", "left_anti").join(copied, "_key", "left_anti").drop("_key").unionByName(single)
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"), size=3, percent=90)

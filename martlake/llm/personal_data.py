@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -239,31 +240,39 @@ def redacted(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:
 
 
 def personal_data_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, spans, redacted``: every span of personal data, by start and kind, and the text without it.
+    """``doc_id, spans``: every span of personal data, by start and kind.
 
     Offsets count code points, the end is exclusive.  A null text has no
-    spans and stays null.  Repeated rows are searched one by one; other
+    spans.  Repeated rows are searched one by one; other
     columns are ignored.
     """
     emit, move = trained_field()
-    schema = "doc_id bigint, spans array<struct<kind:string,start:bigint,end:bigint>>, redacted string"
+    schema = "doc_id bigint, spans array<struct<kind:string,start:bigint,end:bigint>>"
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 b = whole.slice(at, 500)
-                texts = b.column("text").to_pylist()
-                found = find_spans(texts, emit, move)
+                found = find_spans(b.column("text").to_pylist(), emit, move)
                 spans = [[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in x] for x in found]
-                yield pa.RecordBatch.from_arrays(
-                    [b.column("doc_id"), pa.array(spans, arrow),
-                     pa.array([redacted(t, x) for t, x in zip(texts, found)], pa.string())],
-                    ["doc_id", "spans", "redacted"])
+                yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(spans, arrow)], ["doc_id", "spans"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
 
 
+def without_personal_data(docs: DataFrame) -> DataFrame:
+    """The documents with every span replaced by its kind, such as ``<email>``; ``n_chars`` follows the text."""
+    emit, move = trained_field()
+
+    @F.pandas_udf("string")
+    def clean(texts: pd.Series) -> pd.Series:
+        return pd.Series([redacted(t, s) for t, s in zip(texts, find_spans(texts.tolist(), emit, move))], dtype=object)
+
+    out = docs.withColumn("text", clean("text"))
+    return out.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else out
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data found in all documents: counts by kind, and the spans as text."""
     spans = personal_data_spans(spark.read.parquet(f"{folder}/documents.parquet"))

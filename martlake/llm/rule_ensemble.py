@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from martlake.llm.host_rules import text_statistics
 from martlake.llm.words import chunks, words
+from martlake.operators.joins import broadcast_if_small
 from martlake.session import ensure_checkpoint_dir
 
 #: Labelled rows that the trees and weights are fitted to, at most.
@@ -46,8 +47,8 @@ _MASKS = {k: _mask(v) for k, v in _CLASSES.items()}
 
 
 def text_features(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the classifier's features of each whole text; those of null and empty texts are 0."""
-    schema = "doc_id bigint, " + ", ".join(f"{c} double" for c in FEATURES)
+    """``doc_id, text_key`` and the features of each whole text; those of null and empty texts are 0."""
+    schema = "doc_id bigint, text_key bigint, " + ", ".join(f"{c} double" for c in FEATURES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in chunks(batches):
@@ -61,9 +62,10 @@ def text_features(docs: DataFrame) -> DataFrame:
                        s["n_repeat_words"] / n_words, n["upper"] / letters, n["digit"] / letters,
                        n["mark"] / n_words, n["pipe"] / n_words, n["exclamation"] / n_words, s["n_words"] / lines)
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), *[pa.array(c.astype(np.float64)) for c in columns]], ["doc_id", *FEATURES])
+                [b.column("doc_id"), b.column("text_key"), *[pa.array(c.astype(np.float64)) for c in columns]],
+                ["doc_id", "text_key", *FEATURES])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
+    return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(run, schema)
 
 
 @dataclass(frozen=True)
@@ -121,7 +123,7 @@ def fit(labelled: DataFrame, trees: int = 20, depth: int = 3, penalty: float = 0
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, score, predicted`` of every document, learnt from rows of ``doc_id, quality``.
+    """``doc_id, text_key, score, predicted`` of every document, learnt from rows of ``doc_id, quality``.
 
     Repeated rows are scored one by one.  Rows of ``labels`` with another
     value than 0 or 1, or without a document, teach nothing.
@@ -130,10 +132,16 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     features = text_features(docs).checkpoint()  # a few numbers a document, read to fit and to score
     known = labels.select(F.col("doc_id").cast("bigint"), F.col("quality").cast("int").alias("label")).distinct()
     model = fit(features.join(known, "doc_id"))
-    return features.select("doc_id", model.score().alias("score")) \
+    return features.select("doc_id", "text_key", model.score().alias("score")) \
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def without_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score 0.5 or more, with all their columns."""
+    rejected = quality_scores(docs, labels).where("predicted = 0").select(F.col("text_key").alias("_low")).distinct()
+    return docs.join(broadcast_if_small(rejected), F.xxhash64(docs["text"]) == F.col("_low"), "left_anti")
+
+
 def held_out(parts: int, part: int) -> F.Column:
     """Whether a document is kept from training, by the checksum of its id; a null id is not."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
