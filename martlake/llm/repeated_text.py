@@ -24,8 +24,8 @@ from martlake.operators.joins import broadcast_if_small
 from martlake.session import ensure_checkpoint_dir
 
 LENGTH = 200
-#: Bytes that an anchor's hash covers.
-GRAM = 50
+#: Bytes that an anchor's hash covers. Common lines are shorter, so they do not gather in one anchor.
+GRAM = 100
 _PAD = 256
 _PLACE = np.uint64((1 << 28) - 1)
 #: Segments sorted together, unless one anchor has more.
@@ -123,7 +123,7 @@ def _segments(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              ["anchor", "text_key", "start", "before", "segment"])
 
-    return docs.join(broadcast_if_small(places), "text_key").select("text_key", "text", "places").mapInArrow(
+    return docs.join(places, "text_key").select("text_key", "text", "places").mapInArrow(
         run, "anchor bigint, text_key bigint, start bigint, before bigint, segment binary")
 
 
