@@ -264,10 +264,15 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         .select("key", "set", F.coalesce("component", "class").alias("group"))
     open_lists = members.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
     members = members.join(open_lists.select("key"), "key").checkpoint()
-    rest = members.join(members.select("key", F.col("set").alias("other"), F.col("group").alias("g")), "key") \
+    # With all open lists of a set at hand, a pair is compared in the first list that holds both.
+    lists = members.groupBy("set").agg(F.collect_list("key").alias("keys"))
+    members = members.join(lists, "set").checkpoint()
+    rest = members.join(members.select("key", F.col("set").alias("other"), F.col("group").alias("g"),
+                                       F.col("keys").alias("others")), "key") \
         .where((F.col("set.class") < F.col("other.class")) & (F.col("group") != F.col("g"))
-               & _possible("set", "other", percent)) \
-        .select(F.col("set.class").alias("a"), F.col("other.class").alias("b")).distinct()
+               & _possible("set", "other", percent)
+               & (F.col("key") == F.array_min(F.array_intersect("keys", "others")))) \
+        .select(F.col("set.class").alias("a"), F.col("other.class").alias("b"))
     links = links.unionByName(_linked(rest, sets, percent)).checkpoint()
     group = connected_components(links, "a", "b")
     known = classes.select("class", "first", "copies").join(group.withColumnRenamed("node", "class"), "class", "left") \
