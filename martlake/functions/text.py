@@ -41,9 +41,9 @@ def fold_name(col: Column | str) -> Column:
 
 
 def normalized_email(col: Column | str = "email") -> Column:
-    """Trimmed, NFC and lower-cased e-mail; empty becomes NULL so it never links."""
+    """Without white space around it, NFC and lower-cased e-mail; empty becomes NULL so it never links."""
     c = F.col(col) if isinstance(col, str) else col
-    norm = F.lower(nfc(F.trim(c)))
+    norm = F.lower(nfc(F.regexp_replace(c, r"(?U)^\s+|\s+$", "")))
     return F.when(norm == "", F.lit(None)).otherwise(norm)
 
 

@@ -171,7 +171,8 @@ def store_sales_by_city(headers: DataFrame, lines: DataFrame, accounts: DataFram
     linked = accounts.select("customer_id", "store_id").join(_store_companies(companies), "store_id") \
         .select("customer_id", "store_id", "city")
     t = order_totals(lines).select("order_id", "net")
-    per_order = t.join(headers.select("order_id", "customer_id", "order_date"), "order_id")
+    # An order without lines still counts its store.
+    per_order = headers.select("order_id", "customer_id", "order_date").join(t, "order_id", "left")
     per_cust = per_order.groupBy("customer_id", F.year("order_date").cast("int").alias("year")) \
         .agg(F.sum("net").alias("net"))
     return per_cust.join(linked, "customer_id").groupBy("city", "year") \
@@ -241,24 +242,18 @@ def top_store_customers_job(spark: SparkSession, root: str) -> DataFrame:
                                current_accounts(t.customer_accounts), t.companies)
 
 
-def customer_name_walk_job(spark: SparkSession, root: str) -> DataFrame:
-    """The walk from the first customer with a person through the largest customer id."""
+def customer_name_walk_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The walk over ``n`` ids from the first customer with a person."""
     t = Tables(spark, root)
-    acc = current_accounts(t.customer_accounts)
-    lo, hi = acc.select(F.min(F.when(F.col("person_id").isNotNull(), F.col("customer_id"))),
-                        F.max("customer_id")).first()
-    n = 0 if lo is None else int(hi) - int(lo) + 1
-    return customer_name_walk(spark, acc, t.persons, n)
+    return customer_name_walk(spark, current_accounts(t.customer_accounts), t.persons, n)
 
 
-def customer_names_in_range_job(spark: SparkSession, root: str) -> DataFrame:
-    """Labels for every id from the smallest to the largest customer id."""
+def customer_names_in_range_job(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """Labels for ``n`` ids from the smallest customer id."""
     t = Tables(spark, root)
     acc = current_accounts(t.customer_accounts)
-    lo, hi = acc.select(F.min("customer_id"), F.max("customer_id")).first()
-    if lo is None:
-        return customer_names_in_range(acc, t.persons, 0, 0)
-    return customer_names_in_range(acc, t.persons, int(lo), int(hi) - int(lo) + 1)
+    lo = acc.select(F.min("customer_id")).first()[0]
+    return customer_names_in_range(acc, t.persons, lo or 0, n)
 
 
 def key_range_presence_job(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,8 @@ from martlake.operators.keys import dense_keys
 from martlake.operators.versions import current_accounts, current_headers, latest_by
 from martlake.plans.products import product_category_map
 from martlake.session import ensure_checkpoint_dir, new_run_dir
-from martlake.sources.store import commit_batch, high_water_mark, merged_view, read_table, write_table
+from martlake.sources.store import (commit_batch, high_water_mark, merged_view, next_batch_id, read_table,
+                                    write_table)
 from martlake.sources.tables import SCHEMAS, Tables
 
 STAFF_COLUMNS = [f.name for f in SCHEMAS["staff"].fields]
@@ -112,9 +113,9 @@ def ingest_order_headers(order_headers: DataFrame, customer_accounts: DataFrame,
         .withColumn("order_year", F.year("order_date")).withColumn("order_month", F.month("order_date")) \
         .checkpoint()
     write_table(checked.where(F.col("reason").isNull()).drop("reason"), f"{out}/order_headers",
-                ["order_year", "order_month"])
+                ["order_year", "order_month"], whole=True)
     write_table(checked.where(F.col("reason").isNotNull()), f"{out}/order_headers_rejected",
-                ["order_year", "order_month"])
+                ["order_year", "order_month"], whole=True)
     return spark.read.parquet(f"{out}/order_headers").select(*HEADER_COLUMNS)
 
 
@@ -157,10 +158,10 @@ def ingest_order_details(order_details: DataFrame, order_headers: DataFrame, pro
         .checkpoint()
     accepted = accepted_line_values(checked.where(F.col("reason").isNull())) \
         .withColumn("arrival_year", F.year("modified_at")).withColumn("arrival_month", F.month("modified_at"))
-    write_table(accepted, f"{out}/order_details", ["arrival_year", "arrival_month"])
+    write_table(accepted, f"{out}/order_details", ["arrival_year", "arrival_month"], whole=True)
     write_table(checked.where(F.col("reason").isNotNull()).select("order_id", "line_no", "modified_at", "reason",
                                                                   "arrival_year", "arrival_month"),
-                f"{out}/order_details_quarantine", ["arrival_year", "arrival_month"])
+                f"{out}/order_details_quarantine", ["arrival_year", "arrival_month"], whole=True)
     return spark.read.parquet(f"{out}/order_details").select(*LINE_OUTPUT)
 
 
@@ -178,32 +179,25 @@ def incremental_order_details_load(order_details: DataFrame, order_headers: Data
                                    out: str, stop_after: int | None = None) -> DataFrame:
     """Load lines in arrival-month batches, resuming after the last committed batch.
 
-    Each batch holds the raw lines with ``high_water <= modified_at < next
-    month start``, reduced to their latest version and validated; it is
-    committed with that exclusive upper bound as the new high-water mark in
-    the same write, so finding the mark costs no extra pass over the batch.
-    The table is the latest version per (order_id, line_no) over all
-    batches, accepted ones only, so a correction that turns a line invalid
-    also removes it.
+    Each batch holds the raw lines from the latest stored arrival up to the
+    end of a month, reduced to their latest version.  A later run starts at
+    that arrival again, inclusively: rows it has seen merge into themselves,
+    and the rest of a month in which the last run ended is not missed.  The
+    table is the latest version per (order_id, line_no) over all batches,
+    validated when it is read, so a correction that turns a line invalid
+    removes it and a late header accepts its lines.
     ``stop_after`` stops after that many batches (to exercise resuming).
     """
     spark = order_details.sparkSession
     log = f"{out}/order_details_log"
-    hwm = high_water_mark(spark, log)
+    hwm = high_water_mark(spark, log, "modified_at")
     pending = order_details if hwm is None else order_details.where(F.col("modified_at") >= ts_lit(hwm))
     # One boundary per arrival month: a short list, bounded by the time span.
     ends = [r[0] for r in pending.select(
         (F.add_months(F.trunc(F.col("modified_at").cast("date"), "month"), 1)).alias("e"))
         .distinct().orderBy("e").collect()]
-    start_id = 0 if hwm is None else read_table(spark, log).agg(F.max("batch_id")).first()[0] + 1
+    start_id = next_batch_id(spark, log)
     lo = hwm
-    product_ids = products.select("product_id")
-    order_ids = order_headers.select("order_id")
-    if ends:
-        # Every batch checks its lines against the same order ids: made distinct once and written to
-        # the shared checkpoint folder, instead of scanning and shuffling the headers per batch.
-        ensure_checkpoint_dir(spark)
-        order_ids = order_ids.distinct().checkpoint()
     for i, end in enumerate(ends):
         if stop_after is not None and i >= stop_after:
             break
@@ -211,16 +205,16 @@ def incremental_order_details_load(order_details: DataFrame, order_headers: Data
         batch = order_details.where(F.col("modified_at") < ts_lit(upper))
         if lo is not None:
             batch = batch.where(F.col("modified_at") >= ts_lit(lo))
-        checked = validate_lines(current_raw_lines(batch), order_ids, product_ids)
-        commit_batch(checked, log, start_id + i, high_water=ts_lit(upper))
+        commit_batch(current_raw_lines(batch), log, start_id + i)
         lo = upper
-    merged = merged_view(spark, log, ["order_id", "line_no"], "modified_at", RAW_LINE_COLUMNS + ["reason"])
+    merged = merged_view(spark, log, ["order_id", "line_no"], "modified_at", RAW_LINE_COLUMNS)
     if merged is None:
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in [
             ("order_id", "bigint"), ("line_no", "int"), ("product_id", "bigint"), ("quantity", "int"),
             ("unit_price", "decimal(19,4)"), ("discount", "decimal(5,4)"), ("net", "decimal(38,8)"),
             ("modified_at", "timestamp_ntz")]))
-    return accepted_line_values(merged.where(F.col("reason").isNull()))
+    checked = validate_lines(merged, order_headers.select("order_id"), products.select("product_id"))
+    return accepted_line_values(checked.where(F.col("reason").isNull()))
 
 
 # Customer accounts
@@ -228,14 +222,15 @@ def incremental_order_details_load(order_details: DataFrame, order_headers: Data
 def upsert_customer_accounts(batches: Sequence[DataFrame], out: str) -> DataFrame:
     """Merge change-log batches into the current customer table, a later modified_at winning.
 
-    Each batch is committed to a keyed log under its position; committing the
-    same batch again replaces it.  The table is the latest version per
-    customer over the log, so neither re-runs nor batch order change it.
+    Each batch is added to a keyed log after those of earlier calls.  The table
+    is the latest version per customer over the log, so neither repeated
+    batches nor their order change it.
     """
     log = f"{out}/customer_accounts_log"
+    spark = batches[0].sparkSession
+    first = next_batch_id(spark, log)
     for i, b in enumerate(batches):
-        commit_batch(b.select(*ACCOUNT_COLUMNS), log, i)
-    spark = batches[0].sparkSession if batches else None
+        commit_batch(b.select(*ACCOUNT_COLUMNS), log, first + i)
     merged = merged_view(spark, log, ["customer_id"], "modified_at", ACCOUNT_COLUMNS[1:])
     return merged.select(*ACCOUNT_COLUMNS)
 
@@ -268,9 +263,9 @@ def sales_fact(lines: DataFrame, headers: DataFrame, customer_accounts: DataFram
 
 
 def write_sales_fact(fact: DataFrame, out: str) -> DataFrame:
-    """Write the fact partitioned by order year and month, replacing only rebuilt partitions."""
+    """Write the fact, rebuilt from all lines, partitioned by order year and month."""
     parted = fact.withColumn("order_year", F.year("order_date")).withColumn("order_month", F.month("order_date"))
-    write_table(parted, f"{out}/sales_fact", ["order_year", "order_month"])
+    write_table(parted, f"{out}/sales_fact", ["order_year", "order_month"], whole=True)
     return fact.sparkSession.read.parquet(f"{out}/sales_fact").select(*FACT_COLUMNS)
 
 
@@ -302,8 +297,8 @@ def append_catalog_entries(categories: DataFrame, subcategories: DataFrame,
     must be non-blank, at most 50 characters, and new to their table
     (ignoring case and trailing spaces).  New ids continue above the current
     maxima in name order.  Both updated tables are written into one fresh
-    version folder, and only then is the ``CURRENT`` pointer moved to it, so
-    readers see both changes or neither.  ``now`` stamps the new rows; None
+    version folder, and only then is a pointer to it added to ``CURRENT``, so
+    readers see both changes or neither, also after a crash.  ``now`` stamps the new rows; None
     takes the current local time once, on the driver, so every new row and the
     returned rows carry the same stamp.
     """
@@ -336,8 +331,11 @@ def append_catalog_entries(categories: DataFrame, subcategories: DataFrame,
         F.col("subcategory").alias("name"), "modified_at"))
     write_table(cats_out, f"{version}/product_categories")
     write_table(subs_out, f"{version}/product_subcategories")
-    write_table(spark.createDataFrame([(version,)], "version string"), f"{out}/CURRENT")
-    added = spark.read.parquet(f"{version}/product_subcategories").where(F.col("modified_at") == ts) \
+    earlier = read_table(spark, f"{out}/CURRENT")
+    number = 1 if earlier is None else earlier.agg(F.max("number")).first()[0] + 1
+    spark.createDataFrame([(number, version)], "number bigint, version string").coalesce(1) \
+        .write.mode("append").parquet(f"{out}/CURRENT")
+    added = spark.read.parquet(f"{version}/product_subcategories").where(F.col("subcategory_id") > max_sub) \
         .join(spark.read.parquet(f"{version}/product_categories")
               .select("category_id", F.col("name").alias("category")), "category_id")
     return added.select(F.col("category_id"), "category", "subcategory_id", F.col("name").alias("subcategory"),
@@ -349,7 +347,7 @@ def current_catalog(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame
     ptr = read_table(spark, f"{out}/CURRENT")
     if ptr is None:
         return None
-    version = ptr.first()["version"]
+    version = ptr.orderBy(F.desc("number")).first()["version"]
     return (spark.read.parquet(f"{version}/product_categories"),
             spark.read.parquet(f"{version}/product_subcategories"))
 
@@ -410,7 +408,8 @@ def daily_sales_batch(spark: SparkSession, tables: Tables, out: str) -> DataFram
     write_table(yearly_sales_from_fact(fact), f"{out}/reports/yearly_sales")
     written = ["order_headers", "order_headers_rejected", "order_details", "order_details_quarantine", "sales_fact",
                "reports/monthly_category_sales", "reports/yearly_sales"]
-    counts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+    none = spark.range(0)  # a partitioned table without rows has no files
+    counts = [(read_table(spark, f"{out}/{name}") or none).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("table_name"), "rows") for name in written]
     result = counts[0]
     for c in counts[1:]:

@@ -3,10 +3,10 @@ WITH current_accounts AS (
   FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY modified_at DESC) AS rn
         FROM customer_accounts)
   WHERE rn = 1)
-, bounds AS (SELECT min(customer_id) FILTER (WHERE person_id IS NOT NULL) AS s, max(customer_id) AS e
+, bounds AS (SELECT min(customer_id) FILTER (WHERE person_id IS NOT NULL) AS s
              FROM current_accounts),
 steps AS (SELECT CAST(range + 1 AS INTEGER) AS step, (SELECT s FROM bounds) + range AS customer_id
-          FROM range((SELECT e - s + 1 FROM bounds))),
+          FROM range(10)),
 named AS (SELECT a.customer_id, p.first_name || ' ' || p.last_name AS full_name
           FROM current_accounts a JOIN persons p USING (person_id)),
 walk AS (SELECT s.step, s.customer_id, n.full_name, n.customer_id IS NOT NULL AS known

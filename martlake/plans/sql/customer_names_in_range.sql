@@ -5,3 +5,4 @@ WITH current_accounts AS (
   WHERE rn = 1)
 SELECT a.customer_id, CAST(a.customer_id AS VARCHAR) || ' ' || p.first_name || ' ' || p.last_name AS label
 FROM current_accounts a JOIN persons p USING (person_id)
+WHERE a.customer_id < (SELECT min(customer_id) + 20 FROM current_accounts)

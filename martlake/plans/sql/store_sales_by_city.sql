@@ -16,6 +16,6 @@ current_accounts AS (
   WHERE rn = 1)
 SELECT c.city, CAST(year(h.order_date) AS INTEGER) AS year, CAST(count(DISTINCT a.store_id) AS BIGINT) AS stores,
   CAST(round(sum(l.net), 2) AS DECIMAL(38,2)) AS net
-FROM current_lines l JOIN current_headers h USING (order_id) JOIN current_accounts a USING (customer_id)
+FROM current_headers h LEFT JOIN current_lines l USING (order_id) JOIN current_accounts a USING (customer_id)
 JOIN companies c ON c.company_id = a.store_id AND c.kind = 'store'
 GROUP BY 1, 2

@@ -1,12 +1,11 @@
 """Writing and reading the library's own Parquet tables.
 
-Tables are plain partitioned Parquet folders.  Writes use dynamic partition
-overwrite: a job replaces exactly the partitions present in its output, so
-re-running it (or resuming it after a stop) leaves one copy of every row and
-never touches other partitions.  Keyed merges are kept as a log of batch
+Tables are plain partitioned Parquet folders.  A job that rebuilds a table from
+its whole input replaces all of it, so a row that has moved to another
+partition, or to another table, leaves no copy behind.  A job that rebuilds
+some partitions replaces exactly those.  Keyed merges are kept as a log of batch
 partitions; the merged table is the latest row per key across committed
-batches, and a batch carries its own high-water mark, committed in the same
-write as its rows.
+batches, and the latest version in the log is the high-water mark.
 """
 
 from __future__ import annotations
@@ -20,8 +19,9 @@ from pyspark.sql import functions as F
 from martlake.operators.versions import latest_by
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` to ``path``, replacing only the partitions it contains.
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                whole: bool = False) -> None:
+    """Write ``df`` to ``path``, replacing the ``whole`` table or only the partitions it contains.
 
     A partitioned write is first rebalanced on its partition columns: each
     task then holds rows of few partition values, so a table gets a few
@@ -31,7 +31,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -47,14 +47,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def commit_batch(batch: DataFrame, path: str, batch_id: int, high_water: F.Column | None = None) -> None:
-    """Append one batch to a keyed log; re-committing the same ``batch_id`` replaces it.
-
-    ``high_water`` (a literal column) is stored on every row of the batch.
-    """
+def commit_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Append one batch to a keyed log; re-committing the same ``batch_id`` replaces it."""
     out = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if high_water is not None:
-        out = out.withColumn("high_water", high_water)
     write_table(out, path, ["batch_id"])
 
 
@@ -67,9 +62,13 @@ def merged_view(spark: SparkSession, path: str, keys: Sequence[str], version: st
     return latest_by(log, keys, version, columns)
 
 
-def high_water_mark(spark: SparkSession, path: str):
-    """The largest high-water mark among committed batches, or None."""
+def high_water_mark(spark: SparkSession, path: str, version: str):
+    """The largest ``version`` in a keyed log, or None."""
     log = read_table(spark, path)
-    if log is None or "high_water" not in log.columns:
-        return None
-    return log.agg(F.max("high_water")).first()[0]
+    return None if log is None else log.agg(F.max(version)).first()[0]
+
+
+def next_batch_id(spark: SparkSession, path: str) -> int:
+    """The number after the last batch in a keyed log."""
+    log = read_table(spark, path)
+    return 0 if log is None else log.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0] + 1

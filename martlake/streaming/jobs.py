@@ -260,26 +260,28 @@ def stream_customer_account_upsert(changes: DataFrame, out: str) -> DataFrame:
 # Late line alerts
 
 def stream_late_line_alerts(lines: DataFrame, headers: DataFrame, out: str, hours: int = 48) -> DataFrame:
-    """Append an alert for every distinct line arriving over ``hours`` after its order date.
+    """One alert for every distinct line arriving over ``hours`` after its order date.
 
-    Exact repeats share (order_id, line_no, modified_at), so deduplicating on
-    those keys under a watermark on modified_at keeps one alert each while the
-    state stays bounded.
+    Each micro-batch commits its alerts under its own number, so a batch that
+    is run again replaces them.  Files may bring lines in any order of arrival
+    time; repeats of a line, in one file or several, are merged on reading.
     """
     spark = lines.sparkSession
-    h = current_headers(headers, ["order_date"]).select("order_id", "order_date")
     micros = F.unix_micros(as_utc_instant("modified_at")) - F.unix_micros(as_utc_instant("order_date"))
-    alerts = lines.withColumn("arrival", as_utc_instant("modified_at")) \
-        .withWatermark("arrival", "1 hour").dropDuplicates(["order_id", "line_no", "modified_at", "arrival"]) \
-        .join(h, "order_id") \
-        .where(micros > F.lit(hours * 3600 * 1_000_000)) \
-        .select("order_id", "line_no", "modified_at",
-                F.floor(micros / F.lit(3600 * 1_000_000)).cast("bigint").alias("delay_hours"))
-    result = f"{out}/late_line_alerts"
-    run_until_caught_up(alerts.writeStream.format("parquet").outputMode("append").option("path", result),
-                        f"{out}/_checkpoint")
-    df = read_table(spark, result)
-    return df.select("order_id", "line_no", F.col("modified_at").cast("timestamp_ntz"), "delay_hours")
+    log, keys = f"{out}/late_line_alerts", ["order_id", "line_no", "modified_at"]
+
+    def alert(batch: DataFrame, epoch: int) -> None:
+        seen = batch.select(*keys).distinct()
+        # Only the headers of this batch's orders are reduced to their current version.
+        own = headers.join(seen.select("order_id").distinct(), "order_id", "left_semi")
+        late = seen.join(current_headers(own, ["order_date"]).select("order_id", "order_date"), "order_id") \
+            .where(micros > F.lit(hours * 3600 * 1_000_000)) \
+            .select(*keys, F.floor(micros / F.lit(3600 * 1_000_000)).cast("bigint").alias("delay_hours"))
+        commit_batch(late, log, epoch)
+
+    run_until_caught_up(lines.writeStream.foreachBatch(alert), f"{out}/_checkpoint")
+    return read_table(spark, log).select("order_id", "line_no", F.col("modified_at").cast("timestamp_ntz"),
+                                         "delay_hours").distinct()
 
 
 # Jobs streaming the raw tables in ``root``.

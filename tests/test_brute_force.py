@@ -76,7 +76,7 @@ def test_subtree_payroll_matches_walk(spark, odd_dir, staff_rows):
 def _email_key(e):
     if e is None:
         return None
-    k = unicodedata.normalize("NFC", e.strip(" ")).lower()
+    k = unicodedata.normalize("NFC", e.strip()).lower()
     return k or None
 
 

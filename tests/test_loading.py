@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from martlake.plans import loading
+from martlake.sources.store import read_table
 from martlake.sources.tables import Tables
 
 
@@ -111,3 +113,48 @@ def test_upsert_by_arrival_year_matches_latest_versions(spark, odd_dir, scratch_
     latest = accounts.groupBy("customer_id").agg(F.max("modified_at").alias("modified_at")) \
         .join(accounts, ["customer_id", "modified_at"]).distinct()
     assert same_rows(merged, latest.select(*merged.columns))
+
+
+def _grown_input(spark):
+    """Made-up orders, lines and products: (headers, later headers, lines, later lines, products)."""
+    line = "order_id bigint, line_no int, product_id bigint, quantity int, unit_price decimal(19,4), " \
+           "discount decimal(5,4), carrier_tracking_number string, modified_at timestamp_ntz"
+    day = lambda m, d: dt.datetime(2024, m, d)
+    price = Decimal("10.0000")
+    first = [(1, 1, 7, 1, price, None, None, day(1, 5)), (2, 1, 7, 1, price, None, None, day(1, 10))]
+    later = first + [(1, 1, 7, 5, price, None, None, day(2, 3)), (1, 2, 7, 1, price, None, None, day(1, 20))]
+    ids = lambda *n: spark.createDataFrame([(i,) for i in n], "order_id bigint")
+    return ids(1), ids(1, 2), spark.createDataFrame(first, line), spark.createDataFrame(later, line), \
+        spark.createDataFrame([(7,)], "product_id bigint")
+
+
+def test_loads_on_grown_input_leave_no_old_rows(spark, scratch_dir):
+    headers, more_headers, lines, more_lines, products = _grown_input(spark)
+    loading.ingest_order_details(lines, headers, products, scratch_dir)
+    assert spark.read.parquet(scratch_dir + "/order_details_quarantine").count() == 1
+    whole = loading.ingest_order_details(more_lines, more_headers, products, scratch_dir)
+    assert sorted((r.order_id, r.line_no, r.quantity) for r in whole.collect()) == [(1, 1, 5), (1, 2, 1), (2, 1, 1)]
+    assert read_table(spark, scratch_dir + "/order_details_quarantine") is None
+
+
+def test_incremental_load_continues_within_a_month(spark, scratch_dir):
+    headers, more_headers, lines, more_lines, products = _grown_input(spark)
+    loading.incremental_order_details_load(lines, headers, products, scratch_dir)
+    grown = loading.incremental_order_details_load(more_lines, more_headers, products, scratch_dir)
+    assert sorted((r.order_id, r.line_no, r.quantity) for r in grown.collect()) == [(1, 1, 5), (1, 2, 1), (2, 1, 1)]
+
+
+def test_upserts_of_separate_calls_add_up(spark, odd_dir, scratch_dir):
+    accounts = Tables(spark, odd_dir).customer_accounts
+    odd, even = accounts.where("customer_id % 2 = 1"), accounts.where("customer_id % 2 = 0")
+    loading.upsert_customer_accounts([odd], scratch_dir)
+    merged = loading.upsert_customer_accounts([even], scratch_dir)
+    assert merged.count() == odd.unionByName(even).select("customer_id").distinct().count()
+
+
+def test_catalog_appends_return_their_own_rows(spark, odd_dir, scratch_dir):
+    t, now = Tables(spark, odd_dir), dt.datetime(2025, 1, 1)
+    loading.append_catalog_entries(t.product_categories, t.product_subcategories, [("One", "A")], now, scratch_dir)
+    second = loading.append_catalog_entries(*loading.current_catalog(spark, scratch_dir), [("Two", "B")], now, scratch_dir)
+    assert [r.subcategory for r in second.collect()] == ["B"]
+    assert loading.current_catalog(spark, scratch_dir)[0].where("name IN ('One', 'Two')").count() == 2

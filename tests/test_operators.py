@@ -133,3 +133,16 @@ def test_broadcast_only_within_row_and_byte_bounds(spark):
     assert not hinted(broadcast_if_small(small, max_bytes=2599))
     nested = spark.createDataFrame([(1, [1, 2])], "k bigint, a array<int>")
     assert not hinted(broadcast_if_small(nested))
+
+
+def test_components_of_a_long_chain(spark):
+    """A shuffled path of 1,000 nodes is one component."""
+    import random
+
+    from martlake.operators.graph import connected_components
+
+    nodes = list(range(1000))
+    random.Random(5).shuffle(nodes)
+    edges = spark.createDataFrame(list(zip(nodes, nodes[1:])) + [(2000, 2000)], "src bigint, dst bigint")
+    found = {r.node: r.component for r in connected_components(edges).collect()}
+    assert found == {**{n: 0 for n in range(1000)}, 2000: 2000}
