@@ -32,7 +32,7 @@ from martlake.operators.joins import broadcast_if_small
 from martlake.session import ensure_checkpoint_dir, new_run_dir
 
 END_ID = 2
-BLOCK_IDS = 1 << 20     # ids in a block, unless one document has more
+BLOCK_IDS = 1 << 16     # ids in a block, unless one document has more; a read copies the block for each document
 PART_KEYS = 20_000      # keys in an index part, about
 _DOCUMENT = pa.struct([("doc_id", pa.int64()), ("copy", pa.int64()), ("offset", pa.int64()), ("n_ids", pa.int64())])
 
