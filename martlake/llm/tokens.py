@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from string import punctuation
 
@@ -33,6 +34,19 @@ def _byte_characters() -> dict[int, int]:
 
 
 _WRITTEN = _byte_characters()
+_WRITTEN_SPACE = chr(_WRITTEN[32])
+
+
+class _Pieces(dict):
+    """Ids of pieces that follow ``before``; a piece not met so far is encoded on its first use."""
+
+    def __init__(self, before: str, learn: Callable[[_Pieces, str], bytes]):
+        super().__init__()
+        self.before, self._learn = before, learn
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self._learn(self, piece)
+        return ids
 
 
 class PieceEncoder:
@@ -43,13 +57,16 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
         self._merge = self._tokenizer.model.tokenize
-        self._pieces: dict[str, bytes] = {}
-        self._lowers = self._ids(["A"]) == self._ids(["a"])
-        self._drops_spaces = self._ids([" a"]) == self._ids(["a"])
+        self._id_bytes = [i.to_bytes(4, "little") for i in range(max(self._tokenizer.get_vocab().values()) + 1)]
+        self._lowers = self._ids("A") == self._ids("a")
+        self._drops_spaces = self._ids(" a") == self._ids("a")
+        self._newline = self._ids("\n")
+        self._first, self._later = _Pieces("", self._learn), _Pieces(" ", self._learn)
+        self._marks = _Pieces("", lambda _, marks: self._merged(marks))
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+    def _ids(self, text: str) -> bytes:
+        encoded = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded[0].ids, "<u4").tobytes()
 
     def _merged(self, piece: str) -> bytes:
         """Ids of a word or a run of ASCII marks, without the tokenizer's general splitting."""
@@ -57,51 +74,41 @@ class PieceEncoder:
             piece = piece.lower()
         if self._drops_spaces:
             piece = piece.lstrip(" ")
-        written = piece.encode().decode("latin-1").translate(_WRITTEN)
-        return b"".join([t.id.to_bytes(4, "little") for t in self._merge(written)])
-
-    def _learn(self, new: list[str]) -> None:
-        known, others = self._pieces, []
-        for piece in new:
-            word = piece.rstrip(punctuation)
-            marks = piece[len(word):]
-            # Beyond the Latin blocks, lower case and composed forms follow rules of their own.
-            if word.lstrip(" ").isalpha() and (word.isascii() or max(word) < "İ"):
-                for part in (word, marks):
-                    if part and part not in known:
-                        known[part] = self._merged(part)
-                if marks:
-                    known[piece] = known[word] + known[marks]
-            else:
-                others.append(piece)
-        known.update(zip(others, self._ids(others)))
+        if piece.isascii():
+            written = piece.replace(" ", _WRITTEN_SPACE)
+        else:
+            written = piece.encode().decode("latin-1").translate(_WRITTEN)
+        return b"".join([self._id_bytes[t.id] for t in self._merge(written)])
+
+    def _learn(self, known: _Pieces, piece: str) -> bytes:
+        word = piece.rstrip(punctuation)
+        # Beyond the Latin blocks, lower case and composed forms follow rules of their own.
+        if not word.isalpha() or not (word.isascii() or max(word) < "İ"):
+            return self._ids(known.before + piece)
+        if len(word) < len(piece):
+            return known[word] + self._marks[piece[len(word):]]
+        return self._merged(known.before + word)
+
+    def _encode(self, text: str | None) -> bytes:
+        if not text:
+            return b""
+        if _UNSAFE.search(text):
+            return self._ids(text)
+        out: list[bytes] = []
+        for line in text.split("\n"):
+            first, *later = line.split(" ")
+            if first:
+                out.append(self._first[first])
+            out += map(self._later.__getitem__, later)
+            out.append(self._newline)
+        return b"".join(out[:-1])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes; a null text has none."""
-        known = self._pieces
-        if len(known) > MAX_PIECES:
-            known.clear()
-        split: list[list[str] | None] = []
-        new: set[str] = {"\n"}
-        for text in texts:
-            if not text:
-                split.append([])
-            elif _UNSAFE.search(text):
-                split.append(None)
-            else:
-                pieces: list[str] = []
-                for line in text.split("\n"):
-                    first, *rest = line.split(" ")
-                    if first:
-                        pieces.append(first)
-                    pieces += [" " + r for r in rest]
-                    pieces.append("\n")
-                pieces.pop()
-                split.append(pieces)
-                new.update([p for p in pieces if p not in known])
-        self._learn(list(new))
-        return [self._ids([text])[0] if pieces is None else b"".join([known[p] for p in pieces])
-                for text, pieces in zip(texts, split)]
+        if len(self._first) + len(self._later) + len(self._marks) > MAX_PIECES:
+            for known in (self._first, self._later, self._marks):
+                known.clear()
+        return [self._encode(text) for text in texts]
 
 
 @lru_cache(maxsize=2)
