@@ -134,7 +134,7 @@ def _repeats(segments: DataFrame, length: int) -> DataFrame:
     def solve(block: pa.Table) -> pa.RecordBatch:
         # A text that several tasks listed counts once.
         frame = block.to_pandas().drop_duplicates(["anchor", "text_key", "start"])
-        data = np.full((len(frame), width), _PAD, np.int64)
+        data = np.full((len(frame), width), _PAD, np.int16)
         for i, (before, segment) in enumerate(zip(frame["before"], frame["segment"])):
             data[i, before:before + len(segment)] = np.frombuffer(segment, np.uint8)
         found = repeated_starts(frame["anchor"].to_numpy(), np.ascontiguousarray(data.T), length).T
