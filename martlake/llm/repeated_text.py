@@ -190,8 +190,9 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")) \
         .withColumn("text_key", F.xxhash64("text"))
     found = _anchor_rows(texts.select("text_key", "text"), length).checkpoint()
-    place = F.struct("text_key", "position")
-    twice = found.groupBy("anchor").agg(F.min(place).alias("x"), F.max(place).alias("y")).where("x != y").select("anchor")
+    ends = [f(c).alias(f"{f.__name__}_{c}") for c in ("text_key", "position") for f in (F.min, F.max)]
+    twice = found.groupBy("anchor").agg(*ends) \
+        .where("min_text_key != max_text_key OR min_position != max_position").select("anchor")
     places = found.join(twice, "anchor").groupBy("text_key").agg(
         F.collect_set(F.struct("anchor", "position")).alias("places")).checkpoint()
     repeats = _repeats(_segments(texts.select("text_key", "text"), places, length), length)
