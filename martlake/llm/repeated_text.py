@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from martlake.llm.words import byte_hashes, chunks, text_bytes
 from martlake.operators.joins import broadcast_if_small
-from martlake.session import ensure_checkpoint_dir
+from martlake.session import ensure_checkpoint_dir, new_run_dir
 
 LENGTH = 200
 #: Bytes that an anchor's hash covers. Common lines are shorter, so they do not gather in one anchor.
@@ -193,7 +193,10 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ends = [f(c).alias(f"{f.__name__}_{c}") for c in ("text_key", "position") for f in (F.min, F.max)]
     twice = found.groupBy("anchor").agg(*ends) \
         .where("min_text_key != max_text_key OR min_position != max_position").select("anchor")
-    places = found.join(twice, "anchor").groupBy("text_key").agg(
+    # Read back from a table, both sides of the join are dealt out anew, so Spark can split the share of a common anchor.
+    staged = new_run_dir(docs.sparkSession, "repeated_anchors")
+    twice.write.parquet(staged)
+    places = found.join(docs.sparkSession.read.parquet(staged), "anchor").groupBy("text_key").agg(
         F.collect_set(F.struct("anchor", "position")).alias("places")).checkpoint()
     repeats = _repeats(_segments(texts.select("text_key", "text"), places, length), length)
     copies = texts.select("text_key", F.octet_length("text").cast("bigint").alias("end")).groupBy("text_key", "end") \
