@@ -33,10 +33,6 @@ def calendar_year_diff(later: Column, earlier: Column) -> Column:
     return F.year(later) - F.year(earlier)
 
 
-def month_start(col: str) -> Column:
-    return F.trunc(F.col(col).cast("date"), "month")
-
-
 def as_utc_instant(col: Column | str) -> Column:
     """The instant at which UTC clocks show this zone-less timestamp.
 

@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def to_decimal(col: Column | str, precision: int, scale: int) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast(T.DecimalType(precision, scale))
-
-
 def cents(col: Column | str, precision: int = 38) -> Column:
     """Round to 2 places, half away from zero, as ``decimal(precision, 2)``."""
     c = F.col(col) if isinstance(col, str) else col

@@ -123,7 +123,7 @@ def _resolve_loops(flags: DataFrame, looping: DataFrame, with_path: bool) -> Dat
 
 def subtree_totals(edges: DataFrame, weight: str) -> DataFrame:
     """Per node: ``headcount`` of its subtree (itself plus all whose chain reaches it)
-    and ``total`` of ``weight`` over it (NULL weights skipped, total 0 if all NULL).
+    and ``total`` of ``weight`` over it (NULL weights skipped, total NULL if all are).
 
     ``edges(node, parent, weight)``, one row per node.  Nodes on a loop share
     one subtree: the loop with everything that hangs off it.
@@ -138,12 +138,10 @@ def subtree_totals(edges: DataFrame, weight: str) -> DataFrame:
     on_loop = None
     if has_loops:
         looping = chain.where(F.col("status") == "cycle").select("node", "top")
-        loop_members = looping.join(flags, "node").select("node", "parent")
         # members of a loop are the nodes reachable from themselves: top of any loop node's chain
         on_loop = _loop_members(flags, looping)
         flags = flags.join(on_loop.withColumn("is_loop", F.lit(True)), "node", "left") \
             .select("node", F.when(F.col("is_loop").isNull(), F.col("parent")).alias("parent"))
-        del loop_members
     w = edges.select("node", F.col(weight).alias("w"))
     state = flags.select("node", F.col("parent").alias("anc")).join(w, "node") \
         .select("node", "anc", F.lit(1).cast("bigint").alias("cnt"), F.col("w").alias("tot")).checkpoint()

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlake.functions.money import line_gross, line_net
@@ -23,7 +23,7 @@ HEADER_COLUMNS = ("order_date", "due_date", "ship_date", "status", "online_order
                   "salesperson_id", "shipper_id", "subtotal", "tax_amt", "freight", "loaded_at")
 
 
-def latest_by(df: DataFrame, keys: Sequence[str], version: str, columns: Sequence[str],
+def latest_by(df: DataFrame, keys: Sequence[str | Column], version: str, columns: Sequence[str],
               keep_version: bool = True) -> DataFrame:
     """One row per key holding the columns of the row with the largest ``version``.
 
@@ -36,11 +36,6 @@ def latest_by(df: DataFrame, keys: Sequence[str], version: str, columns: Sequenc
     return df.groupBy(*keys).agg(*aggs)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Drop exact repeats (a hash aggregate over all columns, combined map-side)."""
-    return df.distinct()
-
-
 def current_lines(order_details: DataFrame, columns: Sequence[str] = LINE_COLUMNS,
                   with_values: bool = True) -> DataFrame:
     """Current order lines: per (order_id, line_no) the latest ``modified_at`` version.

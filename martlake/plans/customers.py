@@ -9,6 +9,7 @@ to one task (AQE skew handling covers the joins that remain).
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from martlake.operators.graph import connected_components
 from martlake.operators.joins import broadcast_if_small, in_interval, validity_intervals
 from martlake.operators.scan import carry_forward
 from martlake.operators.versions import current_accounts, current_headers, current_lines, order_totals
-from martlake.session import new_run_dir
+from martlake.session import ensure_checkpoint_dir, new_run_dir
 from martlake.sources.store import write_table
 from martlake.sources.tables import Tables
 
@@ -194,6 +195,93 @@ def sales_by_territory_as_of_order(headers: DataFrame, lines: DataFrame, custome
         F.count(F.lit(1)).alias("orders"), cents(F.coalesce(F.sum("net"), F.lit(0))).alias("net"))
 
 
+def territory_sales_rollup(headers: DataFrame, lines: DataFrame, customer_accounts: DataFrame,
+                           territories: DataFrame) -> DataFrame:
+    """Yearly orders, customers and net per territory, country and region, and in total.
+
+    An order belongs to the territory its customer's account had when it was
+    placed, or to none.  NULL names are a group of their own; columns below a
+    row's level are NULL.
+    """
+    versions = customer_accounts.select("customer_id", "modified_at", "territory_id").distinct()
+    iv = validity_intervals(versions, ["customer_id"], "modified_at", ["territory_id"], open_start=True)
+    h = headers.select("order_id", "customer_id", "order_date")
+    placed = h.join(iv, (h.customer_id == iv.customer_id) & in_interval(h.order_date, iv.valid_from, iv.valid_to),
+                    "left").select(h.order_id, h.customer_id, F.year("order_date").alias("year"), "territory_id")
+    # One row per customer, territory and year, so the four levels repeat few rows.
+    sums = placed.join(order_totals(lines).select("order_id", "net"), "order_id", "left") \
+        .groupBy("year", "territory_id", "customer_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("net").alias("net"))
+    names = broadcast_if_small(territories.select("territory_id", "region", "country", F.col("name").alias("territory")))
+    groups = ["year", "region", "country", "territory_id", "territory"]
+    levels = {"total": 1, "region": 2, "country": 3, "territory": 5}
+    level = F.lit(None)
+    for name, n in levels.items():
+        level = F.when(F.grouping_id() == 2 ** (len(groups) - n) - 1, name).otherwise(level)
+    return sums.join(names, "territory_id", "left") \
+        .groupingSets([[F.col(c) for c in groups[:n]] for n in levels.values()], *groups) \
+        .agg(level.alias("level"), F.sum("orders").alias("orders"), F.countDistinct("customer_id").alias("customers"),
+             F.coalesce(F.sum("net"), F.lit(0)).cast(T.DecimalType(38, 8)).alias("net")) \
+        .select("year", "level", "region", "country", "territory_id", "territory", "orders", "customers", "net")
+
+
+def customer_value_classes(headers: DataFrame, lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+    """Customers ranked by net and classed by the share that customers with more net hold.
+
+    Class A holds under ``a_percent`` of all net before it, B under
+    ``b_percent``; no net gives C.  Customers with equal net share everything.
+    The running total is taken over the distinct values of net, range by range
+    of a sorted shuffle; one row per range carries the totals before it.
+    """
+    ensure_checkpoint_dir(headers.sparkSession)
+    exact = T.DecimalType(30, 8)  # leaves room to multiply by a percentage without rounding
+    # Orders are summed before the join, so a customer with many orders is one row.
+    nets = headers.select("order_id", "customer_id").join(order_totals(lines).select("order_id", "net"), "order_id", "left") \
+        .groupBy("customer_id").agg(F.coalesce(F.sum("net"), F.lit(0)).cast(exact).alias("net")).checkpoint()
+    values = nets.groupBy("net").agg(F.count(F.lit(1)).alias("n"), F.sum("net").cast(exact).alias("amount")) \
+        .repartitionByRange(F.desc("net")).withColumn("part", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = values.groupBy("part").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount")).select(
+        "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
+        F.coalesce(F.sum("amount").over(earlier), F.lit(0)).cast(exact).alias("before"),
+        F.sum("amount").over(Window.partitionBy()).cast(exact).alias("all"))
+    upto = Window.partitionBy("part").orderBy(F.desc("net")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = values.join(F.broadcast(parts), "part").select(  # one row per partition
+        "net", "all", (F.col("n_before") + F.sum("n").over(upto) - F.col("n") + 1).alias("rank"),
+        (F.col("before") + F.sum("amount").over(upto)).cast(exact).alias("cumulative_net"), "amount")
+    above = (F.col("cumulative_net") - F.col("amount")).cast(exact) * F.lit(Decimal(100))
+    kind = F.when(F.col("net") <= 0, "C").when(above < F.col("all") * F.lit(Decimal(a_percent)), "A") \
+        .when(above < F.col("all") * F.lit(Decimal(b_percent)), "B").otherwise("C")
+    wide = T.DecimalType(38, 8)
+    return nets.join(running.withColumn("class", kind), "net").select(
+        "customer_id", F.col("net").cast(wide), "rank", F.col("cumulative_net").cast(wide), "class")
+
+
+def person_master_build(persons: DataFrame, customer_accounts: DataFrame, out: str) -> DataFrame:
+    """Write one master record per human and a map from every person to it; return the masters.
+
+    Persons with the same normalized e-mail are one human.  Names and phone
+    are each the latest that is known, so they may come from different records.
+    """
+    spark = persons.sparkSession
+    keyed = persons.withColumn("email", normalized_email("email")) \
+        .withColumn("alone", F.when(F.col("email").isNull(), F.col("person_id")))
+    newest = F.struct("modified_at", -F.col("person_id"))
+    # Keys without an e-mail are a person's own, so no group gathers them.
+    humans = keyed.groupBy("email", "alone").agg(
+        F.min("person_id").alias("master_id"), F.count(F.lit(1)).alias("records"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), newest)).alias(c) for c in ("first_name", "last_name", "phone")])
+    shared = keyed.where("email IS NOT NULL").select("email", "person_id") \
+        .join(humans.where("email IS NOT NULL").select("email", "master_id"), "email").select("person_id", "master_id")
+    single = keyed.where("email IS NULL").select("person_id", F.col("person_id").alias("master_id"))
+    write_table(shared.unionByName(single), f"{out}/person_map")
+    accounts = current_accounts(customer_accounts, ["person_id"]).join(spark.read.parquet(f"{out}/person_map"), "person_id") \
+        .groupBy("master_id").agg(F.count(F.lit(1)).alias("customers"))
+    write_table(humans.join(accounts, "master_id", "left").select(
+        "master_id", "records", "first_name", "last_name", "email", "phone",
+        F.coalesce("customers", F.lit(0)).alias("customers")), f"{out}/person_master")
+    return spark.read.parquet(f"{out}/person_master")
+
+
 def duplicate_person_candidates(persons: DataFrame) -> DataFrame:
     """Persons sharing a normalized e-mail with another person."""
     p = persons.select("person_id", normalized_email("email").alias("e")).where(F.col("e").isNotNull())
@@ -296,6 +384,22 @@ def sales_by_territory_as_of_order_job(spark: SparkSession, root: str) -> DataFr
                                           current_lines(t.order_details), t.customer_accounts)
 
 
+def territory_sales_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return territory_sales_rollup(current_headers(t.order_headers, ["customer_id", "order_date"]),
+                                  current_lines(t.order_details), t.customer_accounts, t.territories)
+
+
+def customer_value_classes_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return customer_value_classes(current_headers(t.order_headers, ["customer_id"]), current_lines(t.order_details))
+
+
+def person_master_build_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    return person_master_build(t.persons, t.customer_accounts, out or new_run_dir(spark, "person_master"))
+
+
 def duplicate_person_candidates_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_person_candidates(Tables(spark, root).persons)
 

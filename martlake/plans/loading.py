@@ -4,8 +4,8 @@ Every job reads with declared schemas, sets failing rows aside with the first
 rule they break, and writes plain partitioned Parquet with dynamic partition
 overwrite, so re-running a job (or resuming after a stop) rewrites the same
 partitions and never duplicates rows.  Output folders are arguments; the
-``*_job`` entry points take a fresh run folder under the session's shared
-work folder (``spark.checkpoint.dir``).
+``*_job`` entry points write to ``out``, by default a fresh run folder under
+the session's shared work folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -61,7 +61,10 @@ def _flag_known(df: DataFrame, col: str, keys: DataFrame, flag: str, catalog: bo
 # Workforce
 
 def load_workforce_tables(departments: DataFrame, positions: DataFrame, staff: DataFrame, out: str) -> DataFrame:
-    """Write departments and positions, then staff checked against them; return accepted staff."""
+    """Write departments and positions, then staff checked against them; return accepted staff.
+
+    Pay is stored with 7 digits, 2 of them decimals; a salary or allowance that needs more is rejected.
+    """
     spark = staff.sparkSession
     write_table(departments.distinct(), f"{out}/departments")
     write_table(positions.distinct(), f"{out}/positions")
@@ -73,7 +76,8 @@ def load_workforce_tables(departments: DataFrame, positions: DataFrame, staff: D
     s = _flag_known(s, "department_id", dep, "_dep", catalog=True)
     s = _flag_known(s, "position_id", pos, "_pos", catalog=True)
     s = _flag_known(s, "manager_id", staff.select("employee_id"), "_mgr")
-    pay_limit = F.lit(100000)
+    pay = {c: F.col(c).cast(T.DecimalType(7, 2)) for c in ("salary", "allowance")}
+    misfit = [F.col(c).isNotNull() & ((F.abs(c) >= 100000) | (F.col(c) != F.round(c, 2))) for c in pay]
     reason = _first_reason(
         (F.col("_versions") > 1, "conflicting_rows"),
         (F.col("department_id").isNotNull() & ~F.col("_dep"), "unknown_department"),
@@ -81,15 +85,59 @@ def load_workforce_tables(departments: DataFrame, positions: DataFrame, staff: D
         (F.col("manager_id").isNotNull() & ~F.col("_mgr"), "unknown_manager"),
         (F.char_length("first_name") > 20, "first_name_too_long"),
         (F.char_length("last_name") > 25, "last_name_too_long"),
-        ((F.abs("salary") >= pay_limit) | (F.abs("allowance") >= pay_limit), "pay_out_of_range"),
+        (misfit[0] | misfit[1], "pay_out_of_range"),
     )
     checked = s.withColumn("reason", reason).select(*STAFF_COLUMNS, "reason").cache()
     write_table(checked.where(F.col("reason").isNotNull()), f"{out}/staff_rejected")
-    write_table(checked.where(F.col("reason").isNull()).select(*STAFF_COLUMNS), f"{out}/staff")
+    write_table(checked.where(F.col("reason").isNull()).select(*STAFF_COLUMNS).withColumns(pay), f"{out}/staff")
     checked.unpersist()
     return spark.read.parquet(f"{out}/staff").select(*STAFF_COLUMNS)
 
 
+def import_staff_text(staff_text: DataFrame, out: str) -> DataFrame:
+    """Type the text fields of a staff export; return every line with its values or the reason it was rejected.
+
+    Accepted rows are written as a typed table, rejected lines as received.
+    The first line of an employee that passes all other checks is kept.
+    """
+    spark = staff_text.sparkSession
+    ensure_checkpoint_dir(spark)
+    ids, pay = ["employee_id", "department_id", "position_id"], ["salary", "allowance"]
+    fields = [c for c in staff_text.columns if c != "line_id"]
+    text = {c: F.nullif(F.trim(c), F.lit("")) for c in fields}
+    typed = {c: text[c].try_cast("bigint") for c in ids} | {"hire_date": text["hire_date"].try_cast("date")}
+    # Three decimals settle how an amount rounds to two.
+    typed |= {c: F.round(F.regexp_extract(text[c], r"^-?[0-9]+(\.[0-9]{1,3})?", 0).try_cast(T.DecimalType(38, 3)), 2)
+              for c in pay}
+    typed |= {c: text[c] for c in ("first_name", "last_name")}
+
+    def broken(columns: Sequence[str], wrong) -> F.Column:
+        found = F.lit(False)
+        for c in columns:
+            found = found | (text[c].isNotNull() & F.coalesce(wrong(c), F.lit(True)))
+        return found
+
+    reason = _first_reason(
+        (text["employee_id"].isNull() | broken(ids, lambda c: ~text[c].rlike(r"\A[0-9]+\z") | typed[c].isNull()), "bad_id"),
+        (broken(["hire_date"], lambda c: ~text[c].rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") | typed[c].isNull()), "bad_date"),
+        (broken(pay, lambda c: ~text[c].rlike(r"\A-?[0-9]+(\.[0-9]+)?\z")), "bad_amount"),
+        (broken(pay, lambda c: F.abs(typed[c]) >= 100000), "out_of_range"),
+        ((F.char_length(text["first_name"]) > 20) | (F.char_length(text["last_name"]) > 25), "too_long"))
+    values = F.struct(*[typed[c].alias(c) for c in fields])
+    checked = staff_text.select("line_id", F.struct(*fields).alias("raw"), values.alias("v"), reason.alias("reason")).checkpoint()
+    first = checked.where("reason IS NULL").groupBy("v.employee_id").agg(F.min("line_id").alias("first_line"))
+    checked = checked.join(first, F.col("v.employee_id") == first.employee_id, "left") \
+        .withColumn("reason", F.when(F.col("reason").isNull() & (F.col("line_id") > F.col("first_line")), "repeated_id")
+                    .otherwise(F.col("reason"))).checkpoint()
+    kinds = {c: SCHEMAS["staff"][c].dataType for c in fields}
+    accepted = F.col("reason").isNull()
+    write_table(checked.where(accepted).select("line_id", *[F.col(f"v.{c}").try_cast(k).alias(c) for c, k in kinds.items()]),
+                f"{out}/staff_imported")
+    write_table(checked.where(~accepted).select("line_id", "raw.*", "reason"), f"{out}/staff_text_rejected")
+    return checked.select("line_id", *[F.when(accepted, F.col(f"v.{c}")).try_cast(k).alias(c) for c, k in kinds.items()],
+                          "reason")
+
+
 # Order headers
 
 def validate_headers(order_headers: DataFrame, customer_accounts: DataFrame, companies: DataFrame) -> DataFrame:
@@ -258,7 +306,9 @@ def sales_fact(lines: DataFrame, headers: DataFrame, customer_accounts: DataFram
     h = headers.select("order_id", "order_date", "customer_id", "salesperson_id", "shipper_id")
     stores = current_accounts(customer_accounts, ["store_id"]).select("customer_id", "store_id")
     prod = product_category_map(products, subcategories, "left")
-    return lines.join(h, "order_id").join(stores, "customer_id", "left").join(prod, "product_id", "left") \
+    # Accounts meet the orders, not their lines: one customer may place a large share of them.
+    h = h.join(stores, "customer_id", "left")
+    return lines.join(h, "order_id").join(prod, "product_id", "left") \
         .withColumn("gross", line_gross()).select(*FACT_COLUMNS)
 
 
@@ -352,42 +402,47 @@ def current_catalog(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame
             spark.read.parquet(f"{version}/product_subcategories"))
 
 
-# Jobs over the raw tables in ``root``, each writing into a fresh run folder.
+# Jobs over the raw tables in ``root``, each writing into ``out`` or a fresh run folder.
+# Called again with the same ``out``, a job goes on from what is there.
 
-def load_workforce_tables_job(spark: SparkSession, root: str) -> DataFrame:
+def load_workforce_tables_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return load_workforce_tables(t.departments, t.positions, t.staff, new_run_dir(spark, "workforce"))
+    return load_workforce_tables(t.departments, t.positions, t.staff, out or new_run_dir(spark, "workforce"))
+
+
+def import_staff_text_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return import_staff_text(Tables(spark, root).staff_text, out or new_run_dir(spark, "staff_text"))
 
 
-def ingest_order_headers_job(spark: SparkSession, root: str) -> DataFrame:
+def ingest_order_headers_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return ingest_order_headers(t.order_headers, t.customer_accounts, t.companies, new_run_dir(spark, "headers"))
+    return ingest_order_headers(t.order_headers, t.customer_accounts, t.companies, out or new_run_dir(spark, "headers"))
 
 
-def ingest_order_details_job(spark: SparkSession, root: str) -> DataFrame:
+def ingest_order_details_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return ingest_order_details(t.order_details, t.order_headers, t.products, new_run_dir(spark, "lines"))
+    return ingest_order_details(t.order_details, t.order_headers, t.products, out or new_run_dir(spark, "lines"))
 
 
-def quarantine_order_details_job(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_order_details_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return quarantine_order_details(t.order_details, t.order_headers, t.products, new_run_dir(spark, "quarantine"))
+    return quarantine_order_details(t.order_details, t.order_headers, t.products, out or new_run_dir(spark, "quarantine"))
 
 
-def incremental_order_details_load_job(spark: SparkSession, root: str) -> DataFrame:
+def incremental_order_details_load_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     return incremental_order_details_load(t.order_details, t.order_headers, t.products,
-                                          new_run_dir(spark, "incremental"))
+                                          out or new_run_dir(spark, "incremental"))
 
 
-def upsert_customer_accounts_job(spark: SparkSession, root: str) -> DataFrame:
+def upsert_customer_accounts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     accounts = Tables(spark, root).customer_accounts
-    return upsert_customer_accounts(account_arrival_batches(accounts), new_run_dir(spark, "accounts"))
+    return upsert_customer_accounts(account_arrival_batches(accounts), out or new_run_dir(spark, "accounts"))
 
 
-def sales_fact_build_job(spark: SparkSession, root: str) -> DataFrame:
+def sales_fact_build_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    out = new_run_dir(spark, "sales")
+    out = out or new_run_dir(spark, "sales")
     headers = ingest_order_headers(t.order_headers, t.customer_accounts, t.companies, out)
     lines = ingest_order_details(t.order_details, t.order_headers, t.products, out)
     fact = sales_fact(lines, headers, t.customer_accounts, t.products, t.product_subcategories)
@@ -417,5 +472,5 @@ def daily_sales_batch(spark: SparkSession, tables: Tables, out: str) -> DataFram
     return result
 
 
-def daily_sales_batch_job(spark: SparkSession, root: str) -> DataFrame:
-    return daily_sales_batch(spark, Tables(spark, root), new_run_dir(spark, "daily"))
+def daily_sales_batch_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return daily_sales_batch(spark, Tables(spark, root), out or new_run_dir(spark, "daily"))

@@ -1,8 +1,8 @@
 """Session helpers: a local builder for scripts and tests, and shared work folders.
 
 Jobs that must cut lineage or stage files write under the folder the cluster
-names in ``spark.checkpoint.dir``.  When that is unset (a bare local session),
-they fall back to a folder under the session's warehouse directory, which is
+names in ``spark.checkpoint.dir``.  Only a local session may leave that unset;
+jobs then fall back to a folder under the session's warehouse directory, which is
 where Spark itself keeps managed tables.
 """
 
@@ -46,12 +46,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for staged tables: the checkpoint dir, else the warehouse."""
+    """The shared folder for staged tables: the checkpoint dir or, in a local session, the warehouse."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/martlake_work"
 
 

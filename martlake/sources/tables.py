@@ -54,6 +54,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "order_details": _schema(("order_id", _L), ("line_no", _I), ("product_id", _L), ("quantity", _I),
                              ("unit_price", _MONEY), ("discount", T.DecimalType(5, 4)),
                              ("carrier_tracking_number", _S), ("modified_at", _TS)),
+    "territories": _schema(("territory_id", _L), ("name", _S), ("country", _S), ("region", _S),
+                           ("modified_at", _TS)),
+    "staff_text": _schema(("line_id", _L), *[(c, _S) for c in (
+        "employee_id", "first_name", "last_name", "department_id", "position_id", "hire_date", "salary", "allowance")]),
 }
 
 

@@ -29,7 +29,7 @@ from martlake.operators.versions import current_headers, latest_by
 from martlake.plans.loading import (
     ACCOUNT_COLUMNS, RAW_LINE_COLUMNS, _flag_known, _first_reason, accepted_line_values,
 )
-from martlake.session import new_run_dir
+from martlake.session import ensure_checkpoint_dir, new_run_dir
 from martlake.sources.store import commit_batch, merged_view, read_table, write_table
 from martlake.sources.tables import SCHEMAS, Tables
 
@@ -105,6 +105,12 @@ def current_stream_lines(spark: SparkSession, log: str, order_headers_path: str)
     return accepted_line_values(ok)
 
 
+def _order_dates(headers: DataFrame) -> DataFrame:
+    """``order_id, order_date`` of all orders, computed once a run and not in every micro-batch."""
+    ensure_checkpoint_dir(headers.sparkSession)
+    return current_headers(headers, ["order_date"]).select("order_id", "order_date").checkpoint()
+
+
 # Hourly net sales that follow corrections
 
 def stream_hourly_net_sales(lines: DataFrame, headers: DataFrame, out: str) -> DataFrame:
@@ -120,7 +126,7 @@ def stream_hourly_net_sales(lines: DataFrame, headers: DataFrame, out: str) -> D
     """
     spark = lines.sparkSession
     log, result = f"{out}/lines_log", f"{out}/hourly_net_sales"
-    h = current_headers(headers, ["order_date"]).select("order_id", "order_date")
+    h = _order_dates(headers)
     values = ["unit_price", "quantity", "discount"]
 
     def refresh(batch: DataFrame, epoch: int) -> None:
@@ -225,17 +231,20 @@ def stream_windowed_sales_watermark(lines: DataFrame, headers: DataFrame, out: s
     Lines are matched to their current header (a stream-static join) to get
     the order date, which is the event time.  Lines whose order date is
     older than the watermark (latest order date seen minus ``lateness``) are
-    dropped by the aggregation; each closed day is appended once.
+    dropped by the aggregation; each closed day is appended once.  A line counts
+    once, in the latest version that arrives before its day closes.
     """
     spark = lines.sparkSession
-    h = current_headers(headers, ["order_date"]).select("order_id", "order_date")
-    net = line_net()
+    h = _order_dates(headers)
+    values = ["unit_price", "quantity", "discount"]
     # Event time as the UTC instant of the zone-less order date, so one-day
     # windows are exactly the calendar days of order_date in any session zone.
-    daily = lines.join(h, "order_id").withColumn("event_time", as_utc_instant("order_date")) \
-        .withWatermark("event_time", lateness) \
-        .groupBy(F.window("event_time", "1 day"), F.to_date("order_date").alias("day")) \
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum(net).alias("net"))
+    dated = lines.join(h, "order_id").withColumn("event_time", as_utc_instant("order_date")) \
+        .withColumn("day", F.to_date("order_date")).withWatermark("event_time", lateness)
+    # The state holds one row per line of the open days.
+    current = latest_by(dated, [F.window("event_time", "1 day"), "day", "order_id", "line_no"], "modified_at", values)
+    daily = current.groupBy(F.window(F.window_time("window"), "1 day"), "day") \
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(line_net()).alias("net"))
     result = f"{out}/daily_sales"
     run_until_caught_up(daily.select("day", "lines", "net")
                         .writeStream.format("parquet").outputMode("append").option("path", result),
@@ -269,12 +278,11 @@ def stream_late_line_alerts(lines: DataFrame, headers: DataFrame, out: str, hour
     spark = lines.sparkSession
     micros = F.unix_micros(as_utc_instant("modified_at")) - F.unix_micros(as_utc_instant("order_date"))
     log, keys = f"{out}/late_line_alerts", ["order_id", "line_no", "modified_at"]
+    dates = _order_dates(headers)
 
     def alert(batch: DataFrame, epoch: int) -> None:
         seen = batch.select(*keys).distinct()
-        # Only the headers of this batch's orders are reduced to their current version.
-        own = headers.join(seen.select("order_id").distinct(), "order_id", "left_semi")
-        late = seen.join(current_headers(own, ["order_date"]).select("order_id", "order_date"), "order_id") \
+        late = seen.join(dates, "order_id") \
             .where(micros > F.lit(hours * 3600 * 1_000_000)) \
             .select(*keys, F.floor(micros / F.lit(3600 * 1_000_000)).cast("bigint").alias("delay_hours"))
         commit_batch(late, log, epoch)
@@ -286,38 +294,38 @@ def stream_late_line_alerts(lines: DataFrame, headers: DataFrame, out: str, hour
 
 # Jobs streaming the raw tables in ``root``.
 
-def stream_order_details_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_order_details_ingest_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     return stream_order_details_ingest(extract_stream(spark, root, "order_details"),
-                                       t.path("order_headers"), t.products, new_run_dir(spark, "stream_lines"))
+                                       t.path("order_headers"), t.products, out or new_run_dir(spark, "stream_lines"))
 
 
-def stream_hourly_net_sales_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_hourly_net_sales_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     return stream_hourly_net_sales(extract_stream(spark, root, "order_details"), t.order_headers,
-                                   new_run_dir(spark, "stream_hourly"))
+                                   out or new_run_dir(spark, "stream_hourly"))
 
 
-def stream_customer_running_totals_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_customer_running_totals_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     return stream_customer_running_totals(extract_stream(spark, root, "order_headers"),
-                                          new_run_dir(spark, "stream_customers"))
+                                          out or new_run_dir(spark, "stream_customers"))
 
 
-def stream_windowed_sales_watermark_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_windowed_sales_watermark_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     return stream_windowed_sales_watermark(extract_stream(spark, root, "order_details"),
-                                           t.order_headers, new_run_dir(spark, "stream_daily"))
+                                           t.order_headers, out or new_run_dir(spark, "stream_daily"))
 
 
-def stream_customer_account_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_customer_account_upsert_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     return stream_customer_account_upsert(extract_stream(spark, root, "customer_accounts"),
-                                          new_run_dir(spark, "stream_accounts"))
+                                          out or new_run_dir(spark, "stream_accounts"))
 
 
-def stream_late_line_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_late_line_alerts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     return stream_late_line_alerts(extract_stream(spark, root, "order_details"), t.order_headers,
-                                   new_run_dir(spark, "stream_alerts"))
+                                   out or new_run_dir(spark, "stream_alerts"))
 

@@ -158,3 +158,48 @@ def test_catalog_appends_return_their_own_rows(spark, odd_dir, scratch_dir):
     second = loading.append_catalog_entries(*loading.current_catalog(spark, scratch_dir), [("Two", "B")], now, scratch_dir)
     assert [r.subcategory for r in second.collect()] == ["B"]
     assert loading.current_catalog(spark, scratch_dir)[0].where("name IN ('One', 'Two')").count() == 2
+
+
+def test_stopped_job_goes_on_in_its_folder(spark, odd_dir, scratch_dir):
+    t, out = Tables(spark, odd_dir), scratch_dir + "/job"
+    loading.incremental_order_details_load(t.order_details, t.order_headers, t.products, out, stop_after=3)
+    resumed = loading.incremental_order_details_load_job(spark, odd_dir, out)
+    batches = read_table(spark, out + "/order_details_log").select("batch_id").distinct().count()
+    assert batches > 3 and same_rows(resumed, loading.ingest_order_details_job(spark, odd_dir))
+    assert read_table(spark, out + "/order_details_log").select(F.min("batch_id")).first()[0] == 0
+
+
+def test_pay_that_needs_more_digits_is_rejected(spark, odd_dir, scratch_dir):
+    t = Tables(spark, odd_dir)
+    ids = [r[0] for r in t.staff.where("salary IS NOT NULL").groupBy("employee_id").count().where("count = 1")
+           .orderBy("employee_id").limit(2).collect()]
+    salary = F.when(F.col("employee_id") == ids[0], F.lit("100000.00")).when(F.col("employee_id") == ids[1], F.lit("10.001")) \
+        .otherwise(F.col("salary").cast("string")).cast("decimal(12,3)")
+    staff = loading.load_workforce_tables(t.departments, t.positions, t.staff.withColumn("salary", salary), scratch_dir)
+    assert staff.schema["salary"].dataType.simpleString() == "decimal(7,2)"
+    rejected = spark.read.parquet(scratch_dir + "/staff_rejected").where("reason = 'pay_out_of_range'")
+    assert {r.employee_id for r in rejected.collect()} == set(ids)
+
+
+def test_sales_fact_does_not_shuffle_lines_by_customer(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    lines = t.order_details.withColumn("net", F.lit(0))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = loading.sales_fact(lines, t.order_headers, t.customer_accounts, t.products, t.product_subcategories)
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # Below an exchange on the customer there is no scan of lines.
+    rows = plan.splitlines()
+    depth = lambda row: len(row) - len(row.lstrip(" :+-"))
+    for i, row in enumerate(rows):
+        if "hashpartitioning(customer_id" in row:
+            below = []
+            for other in rows[i + 1:]:
+                if depth(other) <= depth(row):
+                    break
+                below.append(other)
+            assert not any("line_no" in r for r in below)
+    assert "hashpartitioning(customer_id" in plan

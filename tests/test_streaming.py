@@ -100,7 +100,10 @@ def test_watermark_closes_days_and_drops_late_lines(spark, scratch_dir):
         return (order_id, 1, 7, 2, Decimal("10.0000"), None, None, arrival)
 
     inbox = scratch_dir + "/inbox"
-    early = [line(0, dt.datetime(2023, 3, 11)), line(1, dt.datetime(2023, 3, 12)), line(3, dt.datetime(2023, 3, 21))]
+    # Order 0's line is delivered twice, and order 1's is corrected before its day closes.
+    early = [line(0, dt.datetime(2023, 3, 11))] * 2 + [line(1, dt.datetime(2023, 3, 12))]
+    corrected = (1, 1, 7, 5, Decimal("10.0000"), None, None, dt.datetime(2023, 3, 13))
+    early += [corrected, line(3, dt.datetime(2023, 3, 21))]
     spark.createDataFrame(early, SCHEMAS["order_details"]).coalesce(1).write.parquet(inbox + "/a")
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
@@ -115,10 +118,10 @@ def test_watermark_closes_days_and_drops_late_lines(spark, scratch_dir):
         # Order day 12 arrives after day 20 has moved the watermark past it.
         late = [line(2, dt.datetime(2023, 3, 22))]
         spark.createDataFrame(late, SCHEMAS["order_details"]).coalesce(1).write.parquet(inbox + "/b")
-        got = {r.day: r.lines for r in run().collect()}
+        got = {r.day: (r.lines, r.net) for r in run().collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
-    assert got == {dt.date(2023, 3, 10): 1, dt.date(2023, 3, 11): 1}
+    assert got == {dt.date(2023, 3, 10): (1, 20), dt.date(2023, 3, 11): (1, 50)}
 
 
 def test_hourly_net_sales_follow_corrections_across_runs(spark, odd_dir, scratch_dir):
