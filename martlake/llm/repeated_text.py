@@ -12,10 +12,12 @@ the full length, a repeated string begins.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,9 +107,35 @@ def _segments(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """``anchor, text_key, start, before, segment``: the bytes around each repeated anchor.
 
     ``start`` is where the segment would begin if the text went on forever, ``before`` how much of it is missing.
+    A task settles equal segments of a batch itself and passes on one of them, so a passage that many texts
+    share is not gathered copy by copy.  A row without a segment is a span settled that way, from ``start`` to
+    ``before``; its text's key stands in for the anchor and spreads such rows.
     """
     reach = length - GRAM
 
+    def settled(rows: list[tuple]) -> list[tuple]:
+        times = Counter((anchor, before, segment) for anchor, _, _, before, segment in rows)
+        kept, spans = [], []
+        for row in rows:
+            anchor, key, start, before, segment = row
+            n = times[anchor, before, segment]
+            if n:  # one that occurs once, or the first of several
+                kept.append(row)
+            if n != 1:
+                times[anchor, before, segment] = 0
+                spans.append((key, start + before, start + before + len(segment)))
+        last = None
+        for key, begin, end in sorted(spans):
+            if last and last[0] == key and begin <= last[2]:
+                last[2] = max(last[2], end)
+            else:
+                if last:
+                    kept.append((last[0], *last, None))
+                last = [key, begin, end]
+        if last:
+            kept.append((last[0], *last, None))
+        return kept
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for b in chunks(batches):
@@ -119,7 +147,7 @@ def _segments(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
                     rows += [(p["anchor"], key, p["position"] - reach, max(0, reach - p["position"]),
                               data[max(0, p["position"] - reach):p["position"] + length]) for p in places]
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            columns = list(zip(*rows)) or [[]] * 5
+            columns = list(zip(*settled(rows))) or [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              ["anchor", "text_key", "start", "before", "segment"])
 
@@ -131,9 +159,11 @@ def _repeats(segments: DataFrame, length: int) -> DataFrame:
     """``text_key, begin, end`` of the strings that segments of one anchor share."""
     width = 2 * length - GRAM
 
-    def solve(block: pa.Table) -> pa.RecordBatch:
+    def solve(block: pa.Table) -> list[pa.RecordBatch]:
+        known = pc.is_null(block["segment"])
+        spans = block.filter(known).select(["text_key", "start", "before"]).rename_columns(["text_key", "begin", "end"])
         # A text that several tasks listed counts once.
-        frame = block.to_pandas().drop_duplicates(["anchor", "text_key", "start"])
+        frame = block.filter(pc.invert(known)).to_pandas().drop_duplicates(["anchor", "text_key", "start"])
         data = np.full((len(frame), width), _PAD, np.int16)
         for i, (before, segment) in enumerate(zip(frame["before"], frame["segment"])):
             data[i, before:before + len(segment)] = np.frombuffer(segment, np.uint8)
@@ -145,9 +175,9 @@ def _repeats(segments: DataFrame, length: int) -> DataFrame:
         edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (row, begin), (_, end) = np.nonzero(edge == 1), np.nonzero(edge == -1)
         at = frame["start"].to_numpy()[row]
-        return pa.RecordBatch.from_arrays([
-            pa.array(frame["text_key"].to_numpy()[row]), pa.array(at + begin), pa.array(at + end - 1 + length)],
-            ["text_key", "begin", "end"])
+        shared = pa.table([pa.array(frame["text_key"].to_numpy()[row]), pa.array(at + begin), pa.array(at + end - 1 + length)],
+                          ["text_key", "begin", "end"])
+        return pa.concat_tables([spans, shared]).combine_chunks().to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -158,10 +188,10 @@ def _repeats(segments: DataFrame, length: int) -> DataFrame:
                 keys = b.column("anchor").to_numpy()
                 cut = int(np.searchsorted(keys, keys[-1]))  # the last anchor may go on
                 if sum(x.num_rows for x in held) >= BLOCK_ROWS and (cut or held[0].column("anchor")[0].as_py() != keys[-1]):
-                    yield solve(pa.Table.from_batches([*held[:-1], b.slice(0, cut)]))
+                    yield from solve(pa.Table.from_batches([*held[:-1], b.slice(0, cut)]))
                     held = [b.slice(cut)]
         if held:
-            yield solve(pa.Table.from_batches(held))
+            yield from solve(pa.Table.from_batches(held))
 
     return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         run, "text_key bigint, begin bigint, end bigint")

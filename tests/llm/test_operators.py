@@ -57,6 +57,29 @@ def test_repeated_text(docs):
     assert repeated_text.remove_repeated_text(docs.limit(0)).count() == 0
 
 
+def test_repeated_text_equals_brute_force(spark):
+    rng = np.random.default_rng(3)
+    words = lambda n: " ".join(rng.choice(["réed", "oak", "elm", "birch", "fir", "yew", "ash"], n)) + " "
+    passage, page = words(60), words(150)
+    texts = [words(int(rng.integers(5, 60))) + passage + words(int(rng.integers(5, 60))) for _ in range(25)]
+    texts += [page[:i * 20] + f"<{i}>" + page[i * 20:] for i in range(12)] + [passage * 3, page, page, passage[:150]]
+    data = [t.encode() for t in texts]
+    places: dict[bytes, int] = {}
+    for d in data:
+        for i in range(len(d) - 199):
+            places[d[i:i + 200]] = places.get(d[i:i + 200], 0) + 1
+    want = {}
+    for k, d in enumerate(data):
+        gone = np.zeros(len(d), bool)
+        for i in range(len(d) - 199):
+            if places[d[i:i + 200]] > 1:
+                gone[i:i + 200] = True
+        want[k] = (int(gone.sum()), bytes(np.frombuffer(d, np.uint8)[~gone]))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    found = {r.doc_id: (r.n_removed, bytes(r.kept)) for r in repeated_text.remove_repeated_text(rows).collect()}
+    assert found == want
+
+
 def test_contamination(spark, docs):
     items = spark.createDataFrame([(1, PROSE[:200]), (2, "too short"), (3, None)], "item_id bigint, text string")
     found = decontamination.contaminated_documents(docs, items)
