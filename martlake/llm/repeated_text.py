@@ -183,13 +183,14 @@ def _repeats(segments: DataFrame, length: int) -> DataFrame:
         held: list[pa.RecordBatch] = []
         for whole in batches:
             for i in range(0, whole.num_rows, BLOCK_ROWS):
-                b = whole.slice(i, BLOCK_ROWS)
-                held.append(b)
-                keys = b.column("anchor").to_numpy()
-                cut = int(np.searchsorted(keys, keys[-1]))  # the last anchor may go on
-                if sum(x.num_rows for x in held) >= BLOCK_ROWS and (cut or held[0].column("anchor")[0].as_py() != keys[-1]):
-                    yield from solve(pa.Table.from_batches([*held[:-1], b.slice(0, cut)]))
-                    held = [b.slice(cut)]
+                held.append(whole.slice(i, BLOCK_ROWS))
+                last = held[-1].column("anchor")[-1].as_py()
+                if sum(x.num_rows for x in held) >= BLOCK_ROWS and held[0].column("anchor")[0].as_py() != last:
+                    rows = pa.Table.from_batches(held)
+                    # The last anchor may go on, and may have begun in an earlier batch.
+                    cut = int(np.searchsorted(rows["anchor"].to_numpy(), last))
+                    yield from solve(rows.slice(0, cut))
+                    held = rows.slice(cut).to_batches()
         if held:
             yield from solve(pa.Table.from_batches(held))
 

@@ -57,12 +57,8 @@ def test_repeated_text(docs):
     assert repeated_text.remove_repeated_text(docs.limit(0)).count() == 0
 
 
-def test_repeated_text_equals_brute_force(spark):
-    rng = np.random.default_rng(3)
-    words = lambda n: " ".join(rng.choice(["réed", "oak", "elm", "birch", "fir", "yew", "ash"], n)) + " "
-    passage, page = words(60), words(150)
-    texts = [words(int(rng.integers(5, 60))) + passage + words(int(rng.integers(5, 60))) for _ in range(25)]
-    texts += [page[:i * 20] + f"<{i}>" + page[i * 20:] for i in range(12)] + [passage * 3, page, page, passage[:150]]
+def _without_repeats(texts: list[str]) -> dict[int, tuple[int, bytes]]:
+    """Brute force: bytes removed and bytes kept of each text."""
     data = [t.encode() for t in texts]
     places: dict[bytes, int] = {}
     for d in data:
@@ -75,9 +71,38 @@ def test_repeated_text_equals_brute_force(spark):
             if places[d[i:i + 200]] > 1:
                 gone[i:i + 200] = True
         want[k] = (int(gone.sum()), bytes(np.frombuffer(d, np.uint8)[~gone]))
+    return want
+
+
+def test_repeated_text_equals_brute_force(spark):
+    rng = np.random.default_rng(3)
+    words = lambda n: " ".join(rng.choice(["réed", "oak", "elm", "birch", "fir", "yew", "ash"], n)) + " "
+    passage, page = words(60), words(150)
+    texts = [words(int(rng.integers(5, 60))) + passage + words(int(rng.integers(5, 60))) for _ in range(25)]
+    texts += [page[:i * 20] + f"<{i}>" + page[i * 20:] for i in range(12)] + [passage * 3, page, page, passage[:150]]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
     found = {r.doc_id: (r.n_removed, bytes(r.kept)) for r in repeated_text.remove_repeated_text(rows).collect()}
-    assert found == want
+    assert found == _without_repeats(texts)
+
+
+def test_repeated_text_where_an_anchor_fills_several_batches(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    letters = lambda n: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz "), n))
+    texts = []
+    for _ in range(6):  # a line that many texts share; each longer ending stands in two of them, far apart
+        line, endings = letters(120), [letters(100) for _ in range(10)]
+        texts += [letters(150) + line + end + letters(150) for end in endings * 2]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    monkeypatch.setattr(repeated_text, "BLOCK_ROWS", 8)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4")
+    try:
+        found = {r.doc_id: (r.n_removed, bytes(r.kept)) for r in repeated_text.remove_repeated_text(rows).collect()}
+    finally:
+        spark.conf.set(size, before)
+    want = _without_repeats(texts)
+    assert all(n >= 220 for n, _ in want.values()) and found == want
 
 
 def test_contamination(spark, docs):
