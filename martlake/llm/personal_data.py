@@ -2,9 +2,10 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 Secrets such as access tokens have no fixed form, so a linear-chain
-conditional random field labels words by their shape and their neighbours'
-shapes.  It is trained from the small labelled table below and decodes with
-the Viterbi algorithm, a numpy batch of word sequences at a time.
+conditional random field labels every word by its shape, its neighbours'
+shapes and names such as "password" before it.  It is trained from the small
+labelled table below and decodes with the Viterbi algorithm, a numpy batch of
+word sequences at a time.
 """
 
 from __future__ import annotations
@@ -29,6 +30,11 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_SECRET_NAME = re.compile(r"passw|passphrase|pwd|secret|token|credential|bearer|auth(?![a-z])|(?:api|access|private)[_-]?key")
+_VALUE_FOLLOWS = re.compile(r"[=:][\"'`]*$")
+_HOLDS_VALUE = re.compile(r"^[\"'`]\w|[=:][\"'`]*\w")
+#: The address and the name before a value, as in ``https://host/?key=``, ``key=`` or ``"key":``.
+_BEFORE_VALUE = re.compile(r"""(?:\w+://[^?]*\?)?(?:[({\[,;-]*(["'`]?)[\w.$-]+\1(?:=>|[=:]+)(?=\W*\w))?[(<{\[]*""")
 
 #: Sentences made up for training; the secrets, between { and }, belong to nobody.
 LABELLED = (
@@ -42,6 +48,28 @@ LABELLED = (
     "Authorization: Bearer {eyJ0eXAiOiJKV1Qi9x8y7z6w5v4u} was sent",
     'key = "{60303ae22b998861bce3b28f33eec1be758a213c}" Then it stops',
     "export TOKEN={ghx_16C7e42F292c6912E7710c838347Ae17} and run",
+    'password = "{correcthorsebatterystaple}" opens the door',
+    "password: {swordfishlantern} is the old one",
+    "the password: {QmzRtLwvXkPd} must change",
+    "db_password={velvetumbrella} in the settings",
+    "they start it with password={copperlantern} and wait",
+    "run it with secret={SilverTeapot} today",
+    'password = "{monkey}" was too short',
+    'secret = "{KpWqZrTnVbXs}" and then the rest',
+    "passwd = {marmaladesky} for the guest",
+    "token = {eyJhbGciOiJI.eyJzdWIiOiIx.SflKxwRJSMeK} was sent",
+    'token = "{xoxq.81fk2.Qm4vT9.zz7Lp0wE}" for the robot',
+    "Authorization: Bearer {eyJ0eXAi9x.eyJpc3Mi7w.dBjftJeZ4CVP} was sent",
+    "the password is required for every account",
+    "a token of appreciation, she said: thanks everybody",
+    "Password: the word that opens an account",
+    "his secret was internationally understood",
+    'the key = "value" of this dictionary',
+    'he said: "nevertheless we understand" and went',
+    'name = "independently" and title = "Representative"',
+    "Remember: extraordinarily long words are harmless.",
+    "see https://www.example.com/documentation/index.html for more",
+    "call getElementById or toLowerCase from JavaScript",
     "Licensed under the Apache License, Version 2.0.",
     "the GNU General Public License, version 3.",
     "Licensed under CC BY-NC 4.0.",
@@ -61,33 +89,50 @@ LABELLED = (
     "room = 12 and floor = 3 are free",
     "order 1048576 arrived on the 3rd",
 )
-CONTEXT = 3  # words on either side of a word with a digit that the field sees
 _BUCKETS = 64
+_KINDS = [frozenset(k) for k in ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789",
+                                 "\"'", "=:", ".,@/()-+|")]
 
 
-def _shapes(word: str) -> tuple[int, int, int]:
-    """Which kinds of characters a word has, its length class, and how often letters and digits alternate."""
-    kinds = (any("a" <= c <= "z" for c in word) | any("A" <= c <= "Z" for c in word) << 1
-             | any("0" <= c <= "9" for c in word) << 2 | any(c in "\"'" for c in word) << 3
-             | any(c in "=:" for c in word) << 4 | any(c in ".,@/()-+|" for c in word) << 5)
-    core = "".join("d" if c.isdigit() else "x" for c in word if c.isalnum())
-    turns = core.count("dx") + core.count("xd")
-    return kinds, min(len(word), 63) // 4, min(turns, 7)
+def _shape(word: str) -> int:
+    """What the field knows of a word, as one number.
 
-
-def _features(words: list[str]) -> np.ndarray:
-    """For each word the rows of the weight table that speak for its label."""
-    shape = [(0, 0, 0), *map(_shapes, words), (0, 0, 0)]
-    rows = [(shape[i][0], _BUCKETS + shape[i][1], 2 * _BUCKETS + shape[i][2], 3 * _BUCKETS + shape[i - 1][0],
-             4 * _BUCKETS + shape[i + 1][0], 5 * _BUCKETS + 8 * (shape[i][1] // 2) + shape[i][2])
-            for i in range(1, len(words) + 1)]
-    return np.array(rows, np.int64).reshape(-1, 6)
+    From the lowest bit: which kinds of characters it has (6 bits), its length class (4), how often letters and
+    digits or cases alternate (3), and whether it names a secret, ends where a value should follow, holds a value.
+    """
+    if word.isascii() and word.isalpha():  # most words
+        lower, upper, digit, quote, sign, mark = not word.isupper(), not word.islower(), False, False, False, False
+    else:
+        lower, upper, digit, quote, sign, mark = [not k.isdisjoint(word) for k in _KINDS]
+    turns = 0
+    if digit or lower and upper:
+        core = "".join("d" if c.isdigit() else "X" if c.isupper() else "x" for c in word if c.isalnum())
+        turns = sum(map(core.count, ("dx", "dX", "xd", "Xd", "xX")))
+    named = _SECRET_NAME.search(word.lower()) is not None
+    follows = sign and _VALUE_FOLLOWS.search(word) is not None
+    holds = (quote or sign) and _HOLDS_VALUE.search(word) is not None
+    return (lower | upper << 1 | digit << 2 | quote << 3 | sign << 4 | mark << 5 | min(len(word), 63) // 4 << 6
+            | min(turns, 7) << 10 | named << 13 | follows << 14 | holds << 15)
+
+
+def _features(shapes: np.ndarray) -> np.ndarray:
+    """For each word of a text the rows of the weight table that speak for its label."""
+    s = np.concatenate([[0, 0], shapes, [0]]).astype(np.int64)
+    own, last = s[2:-1], s[1:-2]
+    kinds, length, turns = own & 63, own >> 6 & 15, own >> 10 & 7
+    bare = (last & 7) == 0  # "password = x": the name stands before the sign
+    named = (own | last | s[:-3] * bare) >> 13 & 1
+    value = (own >> 15 | last >> 14) & 1
+    together = named | value << 1 | (length > 1) << 2 | (turns > 1) << 3
+    return np.stack([kinds, _BUCKETS + length, 2 * _BUCKETS + turns, 3 * _BUCKETS + (last & 63),
+                     4 * _BUCKETS + (s[3:] & 63), 5 * _BUCKETS + 8 * (length // 2) + turns,
+                     6 * _BUCKETS + together], axis=1)
 
 
 def _padded(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sequences of feature rows in one array, and which of its places are filled."""
     length = max(map(len, sequences))
-    rows = np.zeros((len(sequences), length, 6), np.int64)
+    rows = np.zeros((len(sequences), length, 7), np.int64)
     filled = np.zeros((len(sequences), length), bool)
     for i, s in enumerate(sequences):
         rows[i, :len(s)] = s
@@ -107,12 +152,12 @@ def trained_field(steps: int = 300, rate: float = 0.2, penalty: float = 0.02) ->
     for sentence in LABELLED:
         words = _WORD.findall(sentence)
         labels.append(np.array(["{" in w for w in words], np.int64))
-        sequences.append(_features([w.replace("{", "").replace("}", "") for w in words]))
+        sequences.append(_features(np.array([_shape(w.replace("{", "").replace("}", "")) for w in words])))
     rows, filled = _padded(sequences)
     truth = np.zeros(filled.shape, np.int64)
     for i, y in enumerate(labels):
         truth[i, :len(y)] = y
-    emit, move = np.zeros((6 * _BUCKETS + _BUCKETS, 2)), np.zeros((2, 2))
+    emit, move = np.zeros((7 * _BUCKETS, 2)), np.zeros((2, 2))
     sums = [np.full_like(emit, 1e-8), np.full_like(move, 1e-8)]
     n, length = filled.shape
     both = filled[:, 1:] & filled[:, :-1]
@@ -192,38 +237,58 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(out)
 
 
-def _stretches(text: str) -> list[list[re.Match]]:
-    """Runs of words within CONTEXT words of one with a digit; no other word can be a secret."""
-    out: list[list[re.Match]] = []
-    if not _DIGIT.search(text):
-        return out
-    words = list(_WORD.finditer(text))
-    last = -1
-    for i, w in enumerate(words):
-        if _DIGIT.search(w[0]):
-            begin = max(i - CONTEXT, last)
-            if not out or begin > last or last < 0:
-                out.append([])
-                begin = max(i - CONTEXT, 0, last)
-            out[-1] += words[begin:i + CONTEXT + 1]
-            last = min(i + CONTEXT + 1, len(words))
-    return out
+def _stretches(rows: np.ndarray, emit: np.ndarray, move: np.ndarray) -> list[tuple[int, int]]:
+    """The parts of a text that need decoding; every other word is no secret, whatever its neighbours are.
+
+    Where no neighbour can outweigh a word's own score, the likeliest labels before and after it do not depend on
+    each other.  So each part, with such a word at either end, gets the labels that it has in the whole text.
+    """
+    lead = (emit[:, 1] - emit[:, 0])[rows].sum(axis=1)
+    most = max(0, *(move[:, 1] - move[:, 0]))
+    open_ = np.flatnonzero(lead + most >= min(0, *(move[0] - move[1]), *(move[1] - move[0])))
+    if not len(open_):
+        return []
+    gap = np.flatnonzero(np.diff(open_) > 1)
+    return [(max(0, a - 1), b + 2) for a, b in zip(open_[np.append(0, gap + 1)].tolist(),
+                                                   open_[np.append(gap, len(open_) - 1)].tolist())]
+
+
+def secret_value(word: str) -> tuple[int, int]:
+    """Where the secret in a word begins and ends: without a name before it, quotes around it and marks after it."""
+    begin = _BEFORE_VALUE.match(word).end()
+    if word[begin:begin + 1] in ("'", '"', "`"):
+        end = word.rfind(word[begin])
+        begin += 1
+        if end > begin:
+            return begin, end
+    return begin, max(begin, len(word.rstrip("\"'`)>]},;:.?")))
 
 
 def find_spans(texts: list[str | None], emit: np.ndarray, move: np.ndarray) -> list[list[tuple[int, int, int]]]:
-    """All spans of each text: those of the patterns, and secrets that overlap none of them."""
+    """All spans of each text: those of the patterns, and secrets that lie in none of them."""
     found = [pattern_spans(t) if t else [] for t in texts]
-    where = [(i, s) for i, t in enumerate(texts) if t for s in _stretches(t)]
-    where.sort(key=lambda x: len(x[1]))  # sequences of like length share a batch
+    shapes: dict[str, int] = {}
+    where = []
+    for i, text in enumerate(texts):
+        words = _WORD.findall(text or "")
+        if words:
+            for w in set(words).difference(shapes):
+                shapes[w] = _shape(w)
+            rows = _features(np.fromiter(map(shapes.__getitem__, words), np.int64, len(words)))
+            where += [(i, a, rows[a:b]) for a, b in _stretches(rows, emit, move)]
+    where.sort(key=lambda x: len(x[2]))  # sequences of like length share a batch
+    secrets: dict[int, list[int]] = {}
     for k in range(0, len(where), 256):
         part = where[k:k + 256]
-        for (i, stretch), labels in zip(part, viterbi([_features([w[0] for w in s]) for _, s in part], emit, move)):
-            for w in (w for w, y in zip(stretch, labels) if y and _DIGIT.search(w[0])):
-                value = re.search(r"[A-Za-z0-9_/+-]{8,}(?=[^A-Za-z0-9_/+-]*$)", w[0])
-                if value:
-                    a, b = w.start() + value.start(), w.start() + value.end()
-                    if not any(s < b and a < e for s, kind, e in found[i] if kind < 4):
-                        found[i].append((a, 4, b))
+        for (i, first, _), labels in zip(part, viterbi([rows for _, _, rows in part], emit, move)):
+            if labels.any():
+                secrets.setdefault(i, []).extend((first + np.flatnonzero(labels)).tolist())
+    for i, places in secrets.items():
+        words = list(_WORD.finditer(texts[i]))
+        for w in (words[p] for p in places):
+            a, b = (w.start() + x for x in secret_value(w[0]))
+            if a < b and not any(s <= a and b <= e for s, kind, e in found[i] if kind < 4):
+                found[i].append((a, 4, b))
     return [sorted(set(spans)) for spans in found]
 
 

@@ -123,6 +123,32 @@ def test_personal_data(docs):
     assert personal_data.find_spans([secret], emit, move) == [[(9, 4, 49)]]
 
 
+def test_whole_secrets_of_any_form():
+    emit, move = personal_data.trained_field()
+    # All passwords and tokens are made up for this test.
+    for text in ('open it with password = "{sunflowergarden}" and go in', "password: {bluebirdmeadow}",
+                 'my secret: "{VkTzQpLmWxRs}"!', 'token = "{ab12cd.EF34gh.ij56KL}" was sent',
+                 "Authorization: Bearer {eyJhbGc1.eyJzdWI2.c2lnbmF0} was sent", "login with password={OrangeTractor} now",
+                 'token = "{a4111111111111111b.c7d8e9f0a1b2}" holds a card number'):
+        plain = text.replace("{", "").replace("}", "")
+        want = text[:text.index("{")] + "<secret>" + text[text.index("}") + 1:]
+        assert personal_data.redacted(plain, personal_data.find_spans([plain], emit, move)[0]) == want
+    for text in ("the password is forgotten again", 'He said: "Understanding everything"', PROSE):
+        assert personal_data.find_spans([text], emit, move) == [[]]
+
+
+def test_secrets_are_sought_in_all_words():
+    emit, move = personal_data.trained_field()
+    rng = np.random.default_rng(7)
+    for _ in range(50):
+        rows = rng.integers(0, 64, (300, 7)) + 64 * np.arange(7)
+        want = personal_data.viterbi([rows], emit, move)[0]
+        found = np.zeros(len(rows), int)
+        for a, b in personal_data._stretches(rows, emit, move):
+            found[a:b] |= personal_data.viterbi([rows[a:b]], emit, move)[0]
+        assert want.any() and (found == want).all()
+
+
 def test_packing_round_trip(docs):
     rows = packing.pack(docs, _path("byte_bpe_50k.json"), longest=64).collect()
     assert all(r.length & (r.length - 1) == 0 and r.length <= 64 and len(r.ids) == 4 * r.length for r in rows)
