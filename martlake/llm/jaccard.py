@@ -187,6 +187,8 @@ def set_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
             place = np.arange(len(h)) - first[text]
             # A set just below the size that is heavy can be similar to one above it, so it has both kinds of keys.
             listed = (n * 100 >= heavy * percent)[text] & (place <= allowed_missing(n, percent)[text])
+            # No other set can hold a shingle that occurs once.
+            listed &= level[order] > 0
             owner, key = text[order][listed], mix(h[order][listed] ^ _LIST)
             for i in np.flatnonzero((n > 0) & (n < heavy)):
                 keys = mix(_subset_keys(spread[first[i]:first[i + 1]], int(allowed_missing(int(n[i]), percent))) ^ _SUBSET)
