@@ -3,7 +3,7 @@
 A level-by-level walk needs one Spark job per level, and real management
 chains are deep.  Pointer jumping doubles the distance each pointer covers per
 round, so ``climb`` needs about log2(depth) rounds, each a join of the state
-with itself that is checkpointed to keep the plan flat.  Chains that loop are
+with itself that is staged to keep the plan flat.  Chains that loop are
 detected because they never reach a top after log2(N) + 1 rounds; they are
 then resolved exactly (tail length, loop length, last employee before the
 repeat) with the same machinery.
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.operators.graph import connected_components
-from martlake.session import ensure_checkpoint_dir
+from martlake.session import staged
 
 
 def _with_parent_flags(edges: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def _jump(state: DataFrame, rounds: int, with_path: bool) -> tuple[DataFrame, Da
             F.col("r_status").alias("status"),
             *([F.concat("seg", "r_seg").alias("seg")] if with_path else []),
         )
-        state = state.where(F.col("done")).unionByName(stepped).checkpoint()
+        state = staged(state.where(F.col("done")).unionByName(stepped), "hierarchy")
     return state.where(F.col("done")), state.where(~F.col("done"))
 
 
@@ -78,9 +78,7 @@ def climb(edges: DataFrame, with_path: bool = False) -> DataFrame:
     at a missing one, 'cycle' revisits a node) and, with ``with_path``,
     ``path`` = node ids from the top down to the node (NULL for loops).
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    flags = _with_parent_flags(edges).checkpoint()
+    flags = staged(_with_parent_flags(edges), "hierarchy")
     n = flags.count()
     rounds = int(math.ceil(math.log2(max(n, 2)))) + 2
     done, looping = _jump(_initial_state(flags, with_path), rounds, with_path)
@@ -128,8 +126,6 @@ def subtree_totals(edges: DataFrame, weight: str) -> DataFrame:
     ``edges(node, parent, weight)``, one row per node.  Nodes on a loop share
     one subtree: the loop with everything that hangs off it.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
     chain = climb(edges.select("node", "parent"))
     loop_nodes = chain.where(F.col("status") == "cycle").select("node")
     flags = _with_parent_flags(edges.select("node", "parent"))
@@ -143,8 +139,8 @@ def subtree_totals(edges: DataFrame, weight: str) -> DataFrame:
         flags = flags.join(on_loop.withColumn("is_loop", F.lit(True)), "node", "left") \
             .select("node", F.when(F.col("is_loop").isNull(), F.col("parent")).alias("parent"))
     w = edges.select("node", F.col(weight).alias("w"))
-    state = flags.select("node", F.col("parent").alias("anc")).join(w, "node") \
-        .select("node", "anc", F.lit(1).cast("bigint").alias("cnt"), F.col("w").alias("tot")).checkpoint()
+    state = staged(flags.select("node", F.col("parent").alias("anc")).join(w, "node")
+                   .select("node", "anc", F.lit(1).cast("bigint").alias("cnt"), F.col("w").alias("tot")), "hierarchy")
     for _ in range(64):
         if state.where(F.col("anc").isNotNull()).limit(1).count() == 0:
             break
@@ -156,8 +152,8 @@ def subtree_totals(edges: DataFrame, weight: str) -> DataFrame:
             .select("node", F.col("anc2").alias("anc"),
                     (F.col("cnt") + F.coalesce("up_cnt", F.lit(0))).alias("cnt"),
                     F.when(F.col("tot").isNull() & F.col("up_tot").isNull(), F.lit(None))
-                    .otherwise(F.coalesce("tot", F.lit(0)) + F.coalesce("up_tot", F.lit(0))).alias("tot")) \
-            .checkpoint()
+                    .otherwise(F.coalesce("tot", F.lit(0)) + F.coalesce("up_tot", F.lit(0))).alias("tot"))
+        state = staged(state, "hierarchy")
     out = state.select("node", F.col("cnt").alias("headcount"), F.col("tot").alias("total"))
     if has_loops:
         comp = connected_components(
@@ -176,9 +172,8 @@ def _loop_members(flags: DataFrame, looping: DataFrame) -> DataFrame:
     """Nodes lying on a loop (not merely leading into one)."""
     n = looping.count()
     rounds = int(math.ceil(math.log2(max(n, 2)))) + 2
-    state = looping.select("node").join(flags, "node").select("node", F.col("parent").alias("anc")).checkpoint()
+    state = staged(looping.select("node").join(flags, "node").select("node", F.col("parent").alias("anc")), "hierarchy")
     for _ in range(rounds):
         r = state.select(F.col("node").alias("r_node"), F.col("anc").alias("r_anc"))
-        state = state.join(r, F.col("anc") == F.col("r_node")).select("node", F.col("r_anc").alias("anc")) \
-            .checkpoint()
+        state = staged(state.join(r, F.col("anc") == F.col("r_node")).select("node", F.col("r_anc").alias("anc")), "hierarchy")
     return state.select(F.col("anc").alias("node")).distinct()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -62,6 +62,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, name: str = "staged") -> DataFrame:
+    """Write ``df`` to a fresh folder as Parquet and return it read back from there.
+
+    Like a checkpoint, this cuts the lineage.  The table read back also has a
+    measured size, where a checkpoint keeps the planner's estimate, which loops
+    with joins multiply until the planner fails.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable, pointing it at the shared work folder."""
     current = spark.sparkContext.getCheckpointDir()

@@ -83,6 +83,14 @@ def test_subtree_totals_matches_brute_force(spark):
     assert got == brute_subtree(parent, weight)
 
 
+def test_a_loop_in_a_large_chart(spark):
+    """A chart with one loop of two people: everyone else's chain still ends at the top or in the loop."""
+    parent = {1: None, 2: 3, 3: 2} | {n: n // 2 for n in range(4, 3000)}
+    edges = spark.createDataFrame(list(parent.items()), "node bigint, parent bigint")
+    got = {r.node: (r.depth, r.top, r.status) for r in climb(edges).collect()}
+    assert got == {n: brute_chain(parent, n)[:3] for n in parent}
+
+
 def test_connected_components(spark):
     pairs = [(1, 2), (2, 3), (4, 5), (6, 6), (7, 3), (8, 9), (9, 10), (10, 8)]
     edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
@@ -131,8 +139,11 @@ def test_broadcast_only_within_row_and_byte_bounds(spark):
     # 100 rows of 8 + (10 + 8) bytes each: 2,600 bytes.
     assert hinted(broadcast_if_small(small, max_bytes=2600))
     assert not hinted(broadcast_if_small(small, max_bytes=2599))
-    nested = spark.createDataFrame([(1, [1, 2])], "k bigint, a array<int>")
-    assert not hinted(broadcast_if_small(nested))
+    # An array of numbers counts by its length: 8 + (2 * 8 + 8) bytes.
+    numbers = spark.createDataFrame([(1, [1, 2])], "k bigint, a array<int>")
+    assert hinted(broadcast_if_small(numbers, max_bytes=32)) and not hinted(broadcast_if_small(numbers, max_bytes=31))
+    strings = spark.createDataFrame([(1, ["a"])], "k bigint, a array<string>")
+    assert not hinted(broadcast_if_small(strings))
 
 
 def test_components_of_a_long_chain(spark):
