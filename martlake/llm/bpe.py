@@ -13,6 +13,7 @@ Ids turn back into text by joining the bytes that the vocabulary states for them
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -83,7 +84,10 @@ class BytePairCodec:
             self._first[b] = vocabulary[character]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in stated["model"]["merges"]]
         self._merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-        self._ranks = {left << 32 | right: rank for rank, (left, right, _) in enumerate(self._merges)}
+        ranks: list[dict[int, int]] = [{} for _ in range(max(vocabulary.values()) + 1)]
+        for rank, (left, right, _) in enumerate(self._merges):
+            ranks[left][right] = rank
+        self._rank_after = [following.get for following in ranks]
         special = {t["content"]: t["id"] for t in stated["added_tokens"]}
         self._special = {text: np.array([i], "<u4").tobytes() for text, i in special.items()}
         self._split = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
@@ -99,29 +103,33 @@ class BytePairCodec:
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece."""
-        symbol = [self._first[b] for b in piece]
-        n, rank_of, merges = len(symbol), self._ranks.get, self._merges
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        first, merges, rank_after = self._first, self._merges, self._rank_after
+        symbol = [first[b] for b in piece]
+        n = len(symbol)
         # An entry is one number: the rank of the merge, then the place of its left symbol.
-        queue = [rank << 32 | i for i in range(n - 1)
-                 if (rank := rank_of(symbol[i] << 32 | symbol[i + 1])) is not None]
+        shift = 14 if n < 1 << 14 else 40
+        queue = [rank << shift | i for i, (left, right) in enumerate(zip(symbol, symbol[1:]))
+                 if (rank := rank_after[left](right)) is not None]
         heapify(queue)
+        after, before, places = list(range(1, n + 1)), list(range(-1, n - 1)), (1 << shift) - 1
+        symbol.append(-1)  # the end of the piece, and what is left of merged symbols
         while queue:
             entry = heappop(queue)
-            left, right, new = merges[entry >> 32]
-            i = entry & 0xFFFFFFFF
+            i = entry & places
+            left, right, new = merges[entry >> shift]
             j = after[i]
-            if symbol[i] != left or j >= n or symbol[j] != right:
+            if symbol[i] != left or symbol[j] != right:
                 continue  # one of the two has become part of another symbol
             symbol[i], symbol[j] = new, -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (rank := rank_of(new << 32 | symbol[k])) is not None:
-                    heappush(queue, rank << 32 | i)
-            h = before[i]
-            if h >= 0 and (rank := rank_of(symbol[h] << 32 | new)) is not None:
-                heappush(queue, rank << 32 | h)
+                if (rank := rank_after[new](symbol[k])) is not None:
+                    heappush(queue, rank << shift | i)
+            if i:
+                h = before[i]
+                if (rank := rank_after[symbol[h]](new)) is not None:
+                    heappush(queue, rank << shift | h)
         return [s for s in symbol if s >= 0]
 
     def _merged(self, piece: str) -> bytes:
@@ -157,7 +165,9 @@ class BytePairCodec:
 @lru_cache(maxsize=2)
 def codec(path: str) -> BytePairCodec:
     """The process-wide codec of a tokenizer file."""
-    return BytePairCodec(path)
+    made = BytePairCodec(path)
+    gc.freeze()  # its many small tables stay, so the garbage collector need not visit them again
+    return made
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, column: str = "text", out: str = "ids") -> DataFrame:
