@@ -10,8 +10,10 @@ Documents lie in ascending order of their id, first by shard, then by block.
 perfect hash function: layers of bits in which a key alone in its place sets
 the bit, while colliding keys go on to the next layer.  The number of set
 bits before a key's own is its slot, where a fingerprint and the place of its
-ids are stored.  A lookup costs one part, a few bits and one slice, however
-many documents there are.
+ids are stored.  Keys with the same hash, which no such function can tell apart,
+are listed in full beside it.  Both tables are sorted and cut into small row
+groups, so a lookup of a few keys reads their index parts and their blocks only,
+however many documents there are.
 """
 
 from __future__ import annotations
@@ -29,11 +31,14 @@ from pyspark.sql import functions as F
 from martlake.llm.tokens import encoder
 from martlake.llm.words import chunks, mix
 from martlake.operators.joins import broadcast_if_small
-from martlake.session import ensure_checkpoint_dir, new_run_dir
+from martlake.session import ensure_checkpoint_dir, new_run_dir, staged
 
 END_ID = 2
 BLOCK_IDS = 1 << 16     # ids in a block, unless one document has more; a read copies the block for each document
 PART_KEYS = 20_000      # keys in an index part, about
+GROUP_BYTES = 4 << 20   # row groups of both tables: what a lookup reads at least
+FEW = 1_000             # parts or blocks that a lookup names in its filter; beyond that it reads all of them
+_PLACE = ["shard", "block", "offset", "n_ids", "start"]
 _DOCUMENT = pa.struct([("doc_id", pa.int64()), ("copy", pa.int64()), ("offset", pa.int64()), ("n_ids", pa.int64())])
 
 
@@ -43,7 +48,7 @@ def _place(keys: np.ndarray, layer: int, size: int) -> np.ndarray:
 
 
 def build_hash(keys: np.ndarray) -> list[np.ndarray]:
-    """The layers of a minimal perfect hash function over distinct 64-bit keys."""
+    """The layers of a minimal perfect hash function over 64-bit keys, which must be distinct."""
     layers = []
     while len(keys):
         size = 2 * len(keys) + 1
@@ -111,44 +116,85 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID
     A null or empty text has its end id alone.  Documents that share an id
     are told apart by a copy number, in order of their text.
     """
-    _payload(docs, tokenizer, end_id).write.option("compression", "zstd").parquet(f"{path}/payload")
+    _payload(docs, tokenizer, end_id).write.options(**{"compression": "zstd", "parquet.block.size": GROUP_BYTES}) \
+        .parquet(f"{path}/payload")
     blocks = docs.sparkSession.read.parquet(f"{path}/payload")
     entries = blocks.select("shard", "block", F.explode("documents").alias("d")) \
-        .select("shard", "block", "d.offset", "d.n_ids", _key(F.col("d.doc_id"), F.col("d.copy")).alias("key"))
+        .join(broadcast_if_small(_block_starts(blocks)), ["shard", "block"]) \
+        .select("d.doc_id", "d.copy", "shard", "block", "d.offset", "d.n_ids",
+                (F.col("block_start") + F.col("d.offset")).alias("start"), _key(F.col("d.doc_id"), F.col("d.copy")).alias("key"))
     parts = max(1, blocks.agg(F.coalesce(F.sum(F.size("documents")), F.lit(0))).first()[0] // PART_KEYS)
+    index_keys(entries, parts).repartitionByRange("part").sortWithinPartitions("part") \
+        .write.option("parquet.block.size", GROUP_BYTES).parquet(f"{path}/index")
 
+
+def _block_starts(blocks: DataFrame) -> DataFrame:
+    """``shard, block, block_start``: the number of ids before each block."""
+    # Two steps: shards are as many as the writing tasks, blocks grow with the corpus.
+    shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    inside = F.sum("n_ids").over(Window.partitionBy("shard").orderBy("block")
+                                 .rowsBetween(Window.unboundedPreceding, -1))
+    return blocks.select("shard", "block", F.coalesce(inside, F.lit(0)).alias("inside")) \
+        .join(shards.select("shard", before.alias("before")), "shard") \
+        .select("shard", "block", (F.col("before") + F.col("inside")).alias("block_start"))
+
+
+def index_keys(entries: DataFrame, parts: int) -> DataFrame:
+    """One row for each of ``parts`` parts: the hash function and the places of ``doc_id, copy, .., key``."""
     def index(part: pd.DataFrame) -> pd.DataFrame:
-        keys = part["key"].to_numpy().astype(np.int64).view(np.uint64)
+        twin = part["key"].duplicated(keep=False)
+        alone = part[~twin]
+        keys = alone["key"].to_numpy().astype(np.int64).view(np.uint64)
         layers = build_hash(keys)
         order = np.argsort(slots(keys, layers))
-        place = part[["shard", "block", "offset", "n_ids"]].to_numpy(np.int64)[order]
         return pd.DataFrame({
-            "part": [part["part"].iloc[0]], "sizes": [[len(b) for b in layers]],
+            "part": [part["part"].iloc[0]], "parts": [parts], "sizes": [[len(b) for b in layers]],
             "bits": [b"".join(np.packbits(b).tobytes() for b in layers)],
-            "fingerprints": [_fingerprints(keys)[order].tobytes()], "places": [place.tobytes()]})
+            "fingerprints": [_fingerprints(keys)[order].tobytes()],
+            "places": [alone[_PLACE].to_numpy(np.int64)[order].tobytes()],
+            "twins": [part.loc[twin, ["doc_id", "copy", *_PLACE]].astype("Int64").astype(object)
+                      .where(lambda x: x.notna(), None).to_dict("records")]})
 
-    entries.withColumn("part", F.pmod("key", F.lit(parts))).groupBy("part").applyInPandas(
-        index, "part bigint, sizes array<bigint>, bits binary, fingerprints binary, places binary") \
-        .write.parquet(f"{path}/index")
+    fields = ", ".join(f"{c}:bigint" for c in ("doc_id", "copy", *_PLACE))
+    return entries.withColumn("part", F.pmod("key", F.lit(parts))).groupBy("part").applyInPandas(
+        index, "part bigint, parts bigint, sizes array<bigint>, bits binary, fingerprints binary, places binary, "
+               f"twins array<struct<{fields}>>")
 
 
 def _fingerprints(keys: np.ndarray) -> np.ndarray:
     return (mix(keys ^ np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)).astype("<u4")
 
 
+def _only(table: DataFrame, wanted: DataFrame, columns: list[str]) -> DataFrame:
+    """Leave out row groups of a table that hold none of the wanted values, if these are few."""
+    few = wanted.select(*columns).distinct().limit(FEW + 1).collect()
+    if len(few) > FEW:
+        return table
+    for c in columns:
+        table = table.where(F.col(c).isin(sorted({r[c] for r in few})))
+    return table
+
+
 def lookup(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
-    """Find rows of ``doc_id, copy`` in a store: ``doc_id, copy, shard, block, offset, n_ids``.
+    """Find rows of ``doc_id, copy`` in a store: ``doc_id, copy, shard, block, offset, n_ids, start``.
 
-    Unknown keys give no row, save for one in four billion whose fingerprint
-    agrees by chance.
+    ``start`` counts the ids of all documents before it in the store.  Unknown
+    keys give no row, save for one in four billion whose fingerprint agrees by
+    chance.
     """
     index = spark.read.parquet(f"{path}/index")
-    parts = index.count()
+    one = index.select("parts").first()
     keys = wanted.select("doc_id", "copy", _key(F.col("doc_id"), F.col("copy")).alias("key"))
-    keys = keys.withColumn("part", F.pmod("key", F.lit(max(parts, 1))))
+    keys = keys.withColumn("part", F.pmod("key", F.lit(one.parts if one else 1)))
+    return search(keys, _only(index, keys, ["part"]))
+
+
+def search(keys: DataFrame, index: DataFrame) -> DataFrame:
+    """The places of ``doc_id, copy, key, part`` by the index rows of their parts."""
+    names = ["doc_id", "copy", *_PLACE]
 
     def find(wanted: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
-        names = ["doc_id", "copy", "shard", "block", "offset", "n_ids"]
         if not len(index) or not len(wanted):
             return pd.DataFrame({n: pd.Series(dtype="Int64") for n in names})
         row, layers, at = index.iloc[0], [], 0
@@ -157,38 +203,31 @@ def lookup(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
             layers.append(np.unpackbits(packed, count=size).astype(bool))
             at += len(packed)
         keys = wanted["key"].to_numpy().astype(np.int64).view(np.uint64)
-        slot = slots(keys, layers)
-        known = (slot >= 0) & (np.frombuffer(row["fingerprints"], "<u4")[slot] == _fingerprints(keys))
-        place = np.frombuffer(row["places"], np.int64).reshape(-1, 4)[slot[known]]
-        out = wanted.loc[known, ["doc_id", "copy"]].reset_index(drop=True)
-        return out.assign(**{n: place[:, i] for i, n in enumerate(names[2:])})
+        slot, prints = slots(keys, layers), np.frombuffer(row["fingerprints"], "<u4")
+        known = slot >= 0
+        known[known] = prints[slot[known]] == _fingerprints(keys[known])
+        place = np.frombuffer(row["places"], np.int64).reshape(-1, len(_PLACE))[slot[known]]
+        out = wanted.loc[known, ["doc_id", "copy"]].astype("Int64").reset_index(drop=True)
+        out = out.assign(**{n: place[:, i] for i, n in enumerate(_PLACE)})
+        if len(row["twins"]):
+            twins = pd.DataFrame(list(row["twins"])).astype("Int64")
+            out = pd.concat([out, wanted[["doc_id", "copy"]].astype("Int64").merge(twins, on=["doc_id", "copy"])])
+        return out
 
     return keys.groupBy("part").cogroup(index.groupBy("part")).applyInPandas(
-        find, "doc_id bigint, copy bigint, shard int, block int, offset bigint, n_ids bigint")
+        find, "doc_id bigint, copy bigint, shard int, block int, offset bigint, n_ids bigint, start bigint")
 
 
 def read_ids(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
-    """The stored ids of rows of ``doc_id, copy``: ``doc_id, copy, start, n_ids, ids``.
-
-    ``start`` counts the ids of all documents before it in the store.
-    """
-    blocks = spark.read.parquet(f"{path}/payload")
-    # Two steps: shards are as many as the writing tasks, blocks grow with the corpus.
-    shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    inside = F.sum("n_ids").over(Window.partitionBy("shard").orderBy("block")
-                                 .rowsBetween(Window.unboundedPreceding, -1))
-    starts = blocks.select("shard", "block", F.coalesce(inside, F.lit(0)).alias("inside")) \
-        .join(shards.select("shard", before.alias("before")), "shard") \
-        .select("shard", "block", (F.col("before") + F.col("inside")).alias("block_start"))
-    found = lookup(spark, path, wanted).join(starts, ["shard", "block"])
+    """The stored ids of rows of ``doc_id, copy``: ``doc_id, copy, start, n_ids, ids``."""
+    found = lookup(spark, path, wanted)
     # The few numbers of each lookup travel to the payload, gathered by block, not the other way round.
-    places = found.groupBy("shard", "block", "block_start").agg(
-        F.collect_list(F.struct("doc_id", "copy", "offset", "n_ids")).alias("places")).checkpoint()
+    places = staged(found.groupBy("shard", "block").agg(
+        F.collect_list(F.struct("doc_id", "copy", "offset", "n_ids", "start")).alias("places")), "lookup")
     cut = F.transform("places", lambda p: F.struct(
-        p["doc_id"].alias("doc_id"), p["copy"].alias("copy"), (F.col("block_start") + p["offset"]).alias("start"),
-        p["n_ids"].alias("n_ids"),
+        p["doc_id"].alias("doc_id"), p["copy"].alias("copy"), p["start"].alias("start"), p["n_ids"].alias("n_ids"),
         F.substring("payload", 4 * p["offset"].cast("int") + 1, 4 * p["n_ids"].cast("int")).alias("ids")))
+    blocks = _only(spark.read.parquet(f"{path}/payload"), places, ["shard", "block"])
     return blocks.select("shard", "block", F.col("ids").alias("payload")) \
         .join(broadcast_if_small(places), ["shard", "block"]).select(F.inline(cut))
 

@@ -50,12 +50,17 @@ class _Pieces(dict):
 
 
 class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids."""
+    """Encodes texts to little-endian unsigned 32-bit ids.
 
-    def __init__(self, path: str):
+    Control strings of the vocabulary get their own id, as the tokenizer does by
+    default; ``control_as_text`` reads them as the characters they are written in.
+    """
+
+    def __init__(self, path: str, control_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
+        self._tokenizer.encode_special_tokens = control_as_text
+        self._controls = [] if control_as_text else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._merge = self._tokenizer.model.tokenize
         self._id_bytes = [i.to_bytes(4, "little") for i in range(max(self._tokenizer.get_vocab().values()) + 1)]
         self._lowers = self._ids("A") == self._ids("a")
@@ -92,7 +97,7 @@ class PieceEncoder:
     def _encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if _UNSAFE.search(text):
+        if _UNSAFE.search(text) or any(c in text for c in self._controls):
             return self._ids(text)
         out: list[bytes] = []
         for line in text.split("\n"):
@@ -112,6 +117,6 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str, control_as_text: bool = False) -> PieceEncoder:
     """The process-wide encoder of a tokenizer file."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, control_as_text)

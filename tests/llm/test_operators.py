@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from martlake.llm import (chat, decontamination, host_rules, jaccard, language, packing, personal_data,
                           repeated_text, rule_ensemble, token_store)
@@ -154,8 +155,6 @@ def test_packing_round_trip(docs):
     assert all(r.length & (r.length - 1) == 0 and r.length <= 64 and len(r.ids) == 4 * r.length for r in rows)
     one = b"".join(r.ids for r in sorted((r for r in rows if r.doc_id == 1), key=lambda r: r.start))
     ids = np.frombuffer(one, "<u4")
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(_path("byte_bpe_50k.json"))
     assert tokenizer.decode(ids[:-1].tolist()) == PROSE and ids[-1] == packing.END_ID
     assert [r.doc_tokens for r in rows if r.doc_id == 3] == [1]
@@ -169,6 +168,39 @@ def test_token_store_finds_every_key(spark, docs, scratch_dir):
     assert zlib.crc32(found[2, 0]) == zlib.crc32(found[2, 1]) and len(found[3, 0]) == 4
 
 
+def test_stored_ids_equal_the_library(spark, scratch_dir):
+    texts = ["So it goes.", "", None, "Ends <|endoftext|> here", "a  b\n\n c", "naïve 漢字", "So it goes."]
+    docs = spark.createDataFrame([(i * 3, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    token_store.write_store(docs, scratch_dir, _path("word_bpe_49k.json"))
+    found = token_store.read_ids(spark, scratch_dir, docs.select("doc_id", F.lit(0).cast("bigint").alias("copy"))).collect()
+    library, start = Tokenizer.from_file(_path("word_bpe_49k.json")), 0
+    for r, text in zip(sorted(found, key=lambda r: r.doc_id), texts, strict=True):
+        want = [*library.encode(text or "", add_special_tokens=False).ids, token_store.END_ID]
+        assert (r.start, np.frombuffer(r.ids, "<u4").tolist()) == (start, want)
+        start += len(want)
+
+
+def test_token_store_tells_keys_with_one_hash_apart(spark):
+    entries = spark.createDataFrame([(1, 0, 0, 0, 5, 1, 5, 77), (2, 0, 0, 0, 6, 1, 6, 77), (None, 0, 0, 0, 7, 1, 7, 77),
+                                     (3, 0, 0, 0, 8, 1, 8, 78)], "doc_id bigint, copy bigint, shard bigint, block bigint, "
+                                    "offset bigint, n_ids bigint, start bigint, key bigint")
+    index = token_store.index_keys(entries, 1)
+    wanted = entries.select("doc_id", "copy", "key", F.lit(0).cast("bigint").alias("part"))
+    found = token_store.search(wanted, index).collect()
+    assert {(r.doc_id, r.start) for r in found} == {(1, 5), (2, 6), (None, 7), (3, 8)}
+
+
+def test_token_store_reads_only_what_a_key_needs(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(token_store, "PART_KEYS", 50)
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("So it goes.").alias("text"))
+    token_store.write_store(docs, scratch_dir, _path("word_bpe_49k.json"))
+    one = spark.createDataFrame([(500, 0)], "doc_id bigint, copy bigint")
+    found = token_store.read_ids(spark, scratch_dir, one)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [EqualTo(shard" in plan or "PushedFilters: [In(shard" in plan or "EqualTo(block" in plan
+    assert [(r.doc_id, r.start) for r in found.collect()] == [(500, 2500)]
+
+
 def test_quality_scores_on_held_out_labels(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "quality")
     found = rule_ensemble.document_quality_scores(spark, sf01).where("held_out").join(labels, "doc_id")
