@@ -20,8 +20,8 @@ from string import punctuation
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces that a worker remembers before it starts afresh, about 100 MB.
-MAX_PIECES = 600_000
+#: Pieces that a worker remembers before it starts afresh, about 40 MB.
+MAX_PIECES = 200_000
 
 _UNSAFE = re.compile(r"\s[ \n]|\n\s")
 
