@@ -56,6 +56,7 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("carrier_tracking_number", _S), ("modified_at", _TS)),
     "territories": _schema(("territory_id", _L), ("name", _S), ("country", _S), ("region", _S),
                            ("modified_at", _TS)),
+    "loyalty_orders": _schema(("loyalty_order_id", _L), ("customer_id", _L), ("ordered_at", _TS), ("amount", _MONEY)),
     "staff_text": _schema(("line_id", _L), *[(c, _S) for c in (
         "employee_id", "first_name", "last_name", "department_id", "position_id", "hire_date", "salary", "allowance")]),
 }

@@ -8,10 +8,11 @@ import os
 
 import duckdb
 
-from martlake.plans import approx, customers, loading, models, products, quality, sales, workforce
+from martlake.plans import (approx, customers, loading, loyalty, models, people, products, quality, sales,
+                            workforce)
 from martlake.streaming import jobs as streaming
 
-MODULES = [sales, customers, products, workforce, quality, loading, approx, models, streaming]
+MODULES = [sales, customers, products, workforce, quality, loading, approx, models, loyalty, people, streaming]
 COLLECT_LIMIT = 200_000
 
 
