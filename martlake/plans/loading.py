@@ -25,9 +25,8 @@ from martlake.operators.keys import dense_keys
 from martlake.operators.versions import current_accounts, current_headers, latest_by
 from martlake.plans.products import product_category_map
 from martlake.session import ensure_checkpoint_dir, new_run_dir
-from martlake.sources.store import (commit_batch, high_water_mark, merged_view, next_batch_id, read_table,
-                                    write_table)
-from martlake.sources.tables import SCHEMAS, Tables
+from martlake.sources.store import KeyedTable, read_table, write_table
+from martlake.sources.tables import SCHEMAS, Tables, columns_of
 
 STAFF_COLUMNS = [f.name for f in SCHEMAS["staff"].fields]
 HEADER_COLUMNS = [f.name for f in SCHEMAS["order_headers"].fields]
@@ -36,6 +35,9 @@ LINE_OUTPUT = ["order_id", "line_no", "product_id", "quantity", "unit_price", "d
 RAW_LINE_COLUMNS = ["product_id", "quantity", "unit_price", "discount", "carrier_tracking_number"]
 
 
+RAW_LINES = columns_of("order_details", ["order_id", "line_no", *RAW_LINE_COLUMNS, "modified_at"])
+
+
 def _first_reason(*rules: tuple[F.Column, str]) -> F.Column:
     """The name of the first rule whose condition is true, else NULL."""
     expr = None
@@ -164,7 +166,7 @@ def ingest_order_headers(order_headers: DataFrame, customer_accounts: DataFrame,
                 ["order_year", "order_month"], whole=True)
     write_table(checked.where(F.col("reason").isNotNull()), f"{out}/order_headers_rejected",
                 ["order_year", "order_month"], whole=True)
-    return spark.read.parquet(f"{out}/order_headers").select(*HEADER_COLUMNS)
+    return read_table(spark, f"{out}/order_headers", checked.schema).select(*HEADER_COLUMNS)
 
 
 # Order lines
@@ -210,7 +212,7 @@ def ingest_order_details(order_details: DataFrame, order_headers: DataFrame, pro
     write_table(checked.where(F.col("reason").isNotNull()).select("order_id", "line_no", "modified_at", "reason",
                                                                   "arrival_year", "arrival_month"),
                 f"{out}/order_details_quarantine", ["arrival_year", "arrival_month"], whole=True)
-    return spark.read.parquet(f"{out}/order_details").select(*LINE_OUTPUT)
+    return read_table(spark, f"{out}/order_details", accepted.schema).select(*LINE_OUTPUT)
 
 
 def quarantine_order_details(order_details: DataFrame, order_headers: DataFrame, products: DataFrame,
@@ -225,62 +227,47 @@ def quarantine_order_details(order_details: DataFrame, order_headers: DataFrame,
 
 def incremental_order_details_load(order_details: DataFrame, order_headers: DataFrame, products: DataFrame,
                                    out: str, stop_after: int | None = None) -> DataFrame:
-    """Load lines in arrival-month batches, resuming after the last committed batch.
+    """Load lines in batches of a quarter of arrivals, resuming after the last one.
 
     Each batch holds the raw lines from the latest stored arrival up to the
-    end of a month, reduced to their latest version.  A later run starts at
-    that arrival again, inclusively: rows it has seen merge into themselves,
-    and the rest of a month in which the last run ended is not missed.  The
-    table is the latest version per (order_id, line_no) over all batches,
-    validated when it is read, so a correction that turns a line invalid
-    removes it and a late header accepts its lines.
-    ``stop_after`` stops after that many batches (to exercise resuming).
+    end of a quarter.  A later run starts at that arrival again, inclusively: rows
+    it has seen merge into themselves, and the rest of a quarter in which the last
+    run ended is not missed.  The lines are validated when the table is read, so
+    a correction that turns a line invalid removes it and a late header accepts
+    its lines.  ``stop_after`` stops after that many batches (to exercise resuming).
     """
-    spark = order_details.sparkSession
-    log = f"{out}/order_details_log"
-    hwm = high_water_mark(spark, log, "modified_at")
-    pending = order_details if hwm is None else order_details.where(F.col("modified_at") >= ts_lit(hwm))
-    # One boundary per arrival month: a short list, bounded by the time span.
-    ends = [r[0] for r in pending.select(
-        (F.add_months(F.trunc(F.col("modified_at").cast("date"), "month"), 1)).alias("e"))
-        .distinct().orderBy("e").collect()]
-    start_id = next_batch_id(spark, log)
-    lo = hwm
-    for i, end in enumerate(ends):
-        if stop_after is not None and i >= stop_after:
-            break
+    table = KeyedTable(order_details.sparkSession, f"{out}/order_details_log", RAW_LINES, ["order_id", "line_no"], "modified_at")
+    low = table.newest()
+    pending = order_details if low is None else order_details.where(F.col("modified_at") >= ts_lit(low))
+    # One boundary per quarter: a short list, bounded by the time span.
+    ends = [r[0] for r in pending.select(F.add_months(F.trunc(F.col("modified_at").cast("date"), "quarter"), 3).alias("e"))
+            .where("e IS NOT NULL").distinct().orderBy("e").collect()]
+    for end in ends[:stop_after]:
         upper = dt.datetime.combine(end, dt.time())
-        batch = order_details.where(F.col("modified_at") < ts_lit(upper))
-        if lo is not None:
-            batch = batch.where(F.col("modified_at") >= ts_lit(lo))
-        commit_batch(current_raw_lines(batch), log, start_id + i)
-        lo = upper
-    merged = merged_view(spark, log, ["order_id", "line_no"], "modified_at", RAW_LINE_COLUMNS)
-    if merged is None:
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in [
-            ("order_id", "bigint"), ("line_no", "int"), ("product_id", "bigint"), ("quantity", "int"),
-            ("unit_price", "decimal(19,4)"), ("discount", "decimal(5,4)"), ("net", "decimal(38,8)"),
-            ("modified_at", "timestamp_ntz")]))
-    checked = validate_lines(merged, order_headers.select("order_id"), products.select("product_id"))
+        batch = pending.where(F.col("modified_at") < ts_lit(upper))
+        table.add(batch if low is None else batch.where(F.col("modified_at") >= ts_lit(low)))
+        low = upper
+    checked = validate_lines(table.rows(), order_headers.select("order_id"), products.select("product_id"))
     return accepted_line_values(checked.where(F.col("reason").isNull()))
 
 
 # Customer accounts
 
-def upsert_customer_accounts(batches: Sequence[DataFrame], out: str) -> DataFrame:
+def account_table(spark: SparkSession, out: str) -> KeyedTable:
+    """The merged customer accounts below ``out``: per customer the change with the latest ``modified_at``."""
+    return KeyedTable(spark, f"{out}/customer_accounts", SCHEMAS["customer_accounts"], ["customer_id"], "modified_at")
+
+
+def upsert_customer_accounts(spark: SparkSession, batches: Sequence[DataFrame], out: str) -> DataFrame:
     """Merge change-log batches into the current customer table, a later modified_at winning.
 
-    Each batch is added to a keyed log after those of earlier calls.  The table
-    is the latest version per customer over the log, so neither repeated
-    batches nor their order change it.
+    Neither repeated batches nor their order change the result, and batches of
+    earlier calls stay.
     """
-    log = f"{out}/customer_accounts_log"
-    spark = batches[0].sparkSession
-    first = next_batch_id(spark, log)
-    for i, b in enumerate(batches):
-        commit_batch(b.select(*ACCOUNT_COLUMNS), log, first + i)
-    merged = merged_view(spark, log, ["customer_id"], "modified_at", ACCOUNT_COLUMNS[1:])
-    return merged.select(*ACCOUNT_COLUMNS)
+    table = account_table(spark, out)
+    for b in batches:
+        table.add(b)
+    return table.rows()
 
 
 def account_arrival_batches(customer_accounts: DataFrame) -> list[DataFrame]:
@@ -316,7 +303,7 @@ def write_sales_fact(fact: DataFrame, out: str) -> DataFrame:
     """Write the fact, rebuilt from all lines, partitioned by order year and month."""
     parted = fact.withColumn("order_year", F.year("order_date")).withColumn("order_month", F.month("order_date"))
     write_table(parted, f"{out}/sales_fact", ["order_year", "order_month"], whole=True)
-    return fact.sparkSession.read.parquet(f"{out}/sales_fact").select(*FACT_COLUMNS)
+    return read_table(fact.sparkSession, f"{out}/sales_fact", parted.schema).select(*FACT_COLUMNS)
 
 
 # Catalog
@@ -437,7 +424,7 @@ def incremental_order_details_load_job(spark: SparkSession, root: str, out: str
 
 def upsert_customer_accounts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     accounts = Tables(spark, root).customer_accounts
-    return upsert_customer_accounts(account_arrival_batches(accounts), out or new_run_dir(spark, "accounts"))
+    return upsert_customer_accounts(spark, account_arrival_batches(accounts), out or new_run_dir(spark, "accounts"))
 
 
 def sales_fact_build_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -463,8 +450,7 @@ def daily_sales_batch(spark: SparkSession, tables: Tables, out: str) -> DataFram
     write_table(yearly_sales_from_fact(fact), f"{out}/reports/yearly_sales")
     written = ["order_headers", "order_headers_rejected", "order_details", "order_details_quarantine", "sales_fact",
                "reports/monthly_category_sales", "reports/yearly_sales"]
-    none = spark.range(0)  # a partitioned table without rows has no files
-    counts = [(read_table(spark, f"{out}/{name}") or none).agg(F.count(F.lit(1)).alias("rows"))
+    counts = [read_table(spark, f"{out}/{name}", "no_column int").agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("table_name"), "rows") for name in written]
     result = counts[0]
     for c in counts[1:]:

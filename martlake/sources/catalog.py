@@ -10,8 +10,6 @@ is copied; dropping a table leaves the files in place.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 from martlake.session import work_dir
@@ -35,7 +33,9 @@ def table_ddl(database: str, name: str, path: str) -> str:
 
 def register_extract(spark: SparkSession, root: str, database: str = "extract",
                      names: list[str] | None = None) -> list[str]:
-    """Create ``database`` (if missing) and one external table per extract table found in ``root``.
+    """Create ``database`` (if missing) and one external table for each of ``names``, by default all, in ``root``.
+
+    A table that ``root`` lacks raises an error.  Spark resolves the path, so it may lie on any file system.
 
     The database folder, which holds no data of its own, goes under the
     session's shared work folder.  Returns the qualified names registered.
@@ -45,8 +45,7 @@ def register_extract(spark: SparkSession, root: str, database: str = "extract",
     done = []
     for name in names or list(SCHEMAS):
         path = table_path(root, name)
-        if "://" not in path and not os.path.exists(path):
-            continue
+        spark.read.parquet(path)  # raises an error if there is no such table
         spark.sql(table_ddl(database, name, path))
         done.append(f"{database}.{name}")
     return done

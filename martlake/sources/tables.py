@@ -8,6 +8,8 @@ timestamps carry no zone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -62,6 +64,11 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def columns_of(name: str, columns: Sequence[str]) -> T.StructType:
+    """The declared schema of some columns of an extract table."""
+    return T.StructType([SCHEMAS[name][c] for c in columns])
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

@@ -7,9 +7,8 @@ Two patterns are used:
   (stream-static join, deduplication bounded by a watermark).
 * ``foreachBatch`` upserts where later rows must replace earlier ones
   (line corrections, header revisions, account versions).  Each micro-batch
-  is committed to a keyed batch log under its epoch id, so a replay after a
-  failure rewrites the same partition instead of adding rows; the current
-  table is the latest row per key over the log.  Aggregates that must
+  is merged into a keyed table, where a replay after a failure merges into
+  itself, or committed under its epoch id, where a replay replaces it.  Aggregates that must
   follow corrections are recomputed only for the groups a batch touched and
   written with dynamic partition overwrite.
 
@@ -27,10 +26,10 @@ from martlake.functions.dates import as_utc_instant
 from martlake.functions.money import line_net
 from martlake.operators.versions import current_headers, latest_by
 from martlake.plans.loading import (
-    ACCOUNT_COLUMNS, RAW_LINE_COLUMNS, _flag_known, _first_reason, accepted_line_values,
+    RAW_LINES, RAW_LINE_COLUMNS, _flag_known, _first_reason, accepted_line_values, account_table,
 )
 from martlake.session import ensure_checkpoint_dir, new_run_dir
-from martlake.sources.store import commit_batch, merged_view, read_table, write_table
+from martlake.sources.store import KeyedTable, commit_batch, read_table, write_table
 from martlake.sources.tables import SCHEMAS, Tables
 
 CUSTOMER_BUCKETS = 64
@@ -81,7 +80,7 @@ def stream_order_details_ingest(lines: DataFrame, order_headers_path: str, produ
     the quarantine log with their reason.
     """
     spark = lines.sparkSession
-    log, quarantine = f"{out}/order_details_log", f"{out}/order_details_quarantine"
+    table, quarantine = _line_table(spark, out), f"{out}/order_details_quarantine"
     product_ids = products.select("product_id")
 
     def upsert(batch: DataFrame, epoch: int) -> None:
@@ -89,17 +88,23 @@ def stream_order_details_ingest(lines: DataFrame, order_headers_path: str, produ
         # Both logs are written from the same checked lines: computed once per micro-batch.
         checked = _flag_known(cur, "product_id", product_ids, "_product", catalog=True) \
             .withColumn("reason", static_line_reason()).drop("_product").persist()
-        commit_batch(checked, log, epoch)
+        table.add(checked)
         commit_batch(checked.where(F.col("reason").isNotNull())
                      .select("order_id", "line_no", "modified_at", "reason"), quarantine, epoch)
         checked.unpersist()
 
     run_until_caught_up(lines.writeStream.foreachBatch(upsert), f"{out}/_checkpoint")
-    return current_stream_lines(spark, log, order_headers_path)
+    return current_stream_lines(spark, out, order_headers_path)
 
 
-def current_stream_lines(spark: SparkSession, log: str, order_headers_path: str) -> DataFrame:
-    merged = merged_view(spark, log, ["order_id", "line_no"], "modified_at", RAW_LINE_COLUMNS + ["reason"])
+def _line_table(spark: SparkSession, out: str) -> KeyedTable:
+    schema = T.StructType([*RAW_LINES.fields, T.StructField("reason", T.StringType())])
+    return KeyedTable(spark, f"{out}/order_details", schema, ["order_id", "line_no"], "modified_at")
+
+
+def current_stream_lines(spark: SparkSession, out: str, order_headers_path: str) -> DataFrame:
+    """The accepted lines of the ingest in ``out`` whose header is in the header table by now."""
+    merged = _line_table(spark, out).rows()
     headers = spark.read.schema(SCHEMAS["order_headers"]).parquet(order_headers_path).select("order_id").distinct()
     ok = merged.where(F.col("reason").isNull()).join(headers, "order_id", "left_semi")
     return accepted_line_values(ok)
@@ -141,12 +146,13 @@ def stream_hourly_net_sales(lines: DataFrame, headers: DataFrame, out: str) -> D
             return
         touched = spark.read.parquet(log).where(F.col("day").isin(days))
         merged = latest_by(touched, ["order_id", "line_no"], "modified_at", values + ["order_date", "day"])
-        hourly = merged.groupBy("day", F.date_trunc("hour", "order_date").alias("hour")).agg(
+        hourly = merged.groupBy("day", F.date_trunc("hour", "order_date").cast("timestamp_ntz").alias("hour")).agg(
             F.count(F.lit(1)).alias("lines"), F.sum(line_net()).cast(T.DecimalType(38, 8)).alias("net"))
         write_table(hourly, result, ["day"])
 
     run_until_caught_up(lines.writeStream.foreachBatch(refresh), f"{out}/_checkpoint")
-    return spark.read.parquet(result).select(F.col("hour").cast("timestamp_ntz"), "lines", "net")
+    return read_table(spark, result, "hour timestamp_ntz, lines bigint, net decimal(38,8), day date") \
+        .select("hour", "lines", "net")
 
 
 # Per-customer running totals
@@ -218,8 +224,8 @@ def stream_customer_running_totals(headers: DataFrame, out: str) -> DataFrame:
         write_table(totals.unionByName(markers), result, ["cb"])
 
     run_until_caught_up(headers.writeStream.foreachBatch(refresh), f"{out}/_checkpoint")
-    return spark.read.parquet(result).where(~F.col("marker")) \
-        .select("customer_id", "orders", F.col("last_order").cast("timestamp_ntz"))
+    return read_table(spark, result, "customer_id bigint, orders bigint, last_order timestamp_ntz, marker boolean, cb int") \
+        .where(~F.col("marker")).select("customer_id", "orders", "last_order")
 
 
 # Daily sales closed by a watermark
@@ -249,7 +255,7 @@ def stream_windowed_sales_watermark(lines: DataFrame, headers: DataFrame, out: s
     run_until_caught_up(daily.select("day", "lines", "net")
                         .writeStream.format("parquet").outputMode("append").option("path", result),
                         f"{out}/_checkpoint")
-    return spark.read.parquet(result)
+    return read_table(spark, result, "day date, lines bigint, net decimal(38,8)")
 
 
 # Account upserts
@@ -257,13 +263,9 @@ def stream_windowed_sales_watermark(lines: DataFrame, headers: DataFrame, out: s
 def stream_customer_account_upsert(changes: DataFrame, out: str) -> DataFrame:
     """Merge arriving account changes by customer_id, a later modified_at winning."""
     spark = changes.sparkSession
-    log = f"{out}/customer_accounts_log"
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        commit_batch(latest_by(batch, ["customer_id"], "modified_at", ACCOUNT_COLUMNS[1:]), log, epoch)
-
-    run_until_caught_up(changes.writeStream.foreachBatch(upsert), f"{out}/_checkpoint")
-    return merged_view(spark, log, ["customer_id"], "modified_at", ACCOUNT_COLUMNS[1:]).select(*ACCOUNT_COLUMNS)
+    table = account_table(spark, out)
+    run_until_caught_up(changes.writeStream.foreachBatch(lambda batch, _: table.add(batch)), f"{out}/_checkpoint")
+    return table.rows()
 
 
 # Late line alerts
@@ -288,8 +290,7 @@ def stream_late_line_alerts(lines: DataFrame, headers: DataFrame, out: str, hour
         commit_batch(late, log, epoch)
 
     run_until_caught_up(lines.writeStream.foreachBatch(alert), f"{out}/_checkpoint")
-    return read_table(spark, log).select("order_id", "line_no", F.col("modified_at").cast("timestamp_ntz"),
-                                         "delay_hours").distinct()
+    return read_table(spark, log, "order_id bigint, line_no int, modified_at timestamp_ntz, delay_hours bigint").distinct()
 
 
 # Jobs streaming the raw tables in ``root``.

@@ -8,11 +8,12 @@ import os
 
 import duckdb
 
-from martlake.plans import (approx, customers, loading, loyalty, models, people, products, quality, sales,
+from martlake.plans import (approx, changes, customers, loading, loyalty, models, people, products, quality, sales,
                             workforce)
+from martlake.streaming import alerts
 from martlake.streaming import jobs as streaming
 
-MODULES = [sales, customers, products, workforce, quality, loading, approx, models, loyalty, people, streaming]
+MODULES = [sales, customers, products, workforce, quality, loading, approx, models, loyalty, people, changes, streaming, alerts]
 COLLECT_LIMIT = 200_000
 
 
