@@ -8,12 +8,12 @@ import os
 
 import duckdb
 
-from martlake.plans import (approx, changes, customers, loading, loyalty, models, people, products, quality, sales,
-                            workforce)
+from martlake.plans import (approx, changes, customers, exports, loading, loyalty, models, people, products,
+                            quality, sales, workforce)
 from martlake.streaming import alerts
 from martlake.streaming import jobs as streaming
 
-MODULES = [sales, customers, products, workforce, quality, loading, approx, models, loyalty, people, changes, streaming, alerts]
+MODULES = [sales, customers, products, workforce, quality, loading, approx, models, loyalty, people, changes, exports, streaming, alerts]
 COLLECT_LIMIT = 200_000
 
 
@@ -39,6 +39,10 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, decimal.Decimal):
         return v.normalize()
+    if isinstance(v, dict):
+        return tuple(map(_norm, v.values()))
+    if isinstance(v, (list, tuple)):
+        return tuple(map(_norm, v))
     return v
 
 

@@ -59,7 +59,7 @@ def test_stream_account_upsert_matches_batch(spark, odd_dir, scratch_dir):
     jobs.stream_customer_account_upsert(jobs.table_stream(spark, inbox, "customer_accounts"), out)
     arrive(dirs, inbox, 3)
     result = jobs.stream_customer_account_upsert(jobs.table_stream(spark, inbox, "customer_accounts"), out)
-    batch = loading.upsert_customer_accounts([accounts], scratch_dir + "/batch")
+    batch = loading.upsert_customer_accounts(spark, [accounts], scratch_dir + "/batch")
     assert same_rows(result, batch)
 
 
