@@ -12,7 +12,8 @@ Texts with equal shingle sets form a class, and classes are joined by size.
 The size at which sets turn heavy is where the lists become cheaper.  Every
 candidate is verified on the full sets.  Members of a list are first compared
 with its most central set; only members that this leaves in different groups
-are compared with each other.
+are compared with each other.  Before their sets are, a signature of SIGNED bits
+rules out those that surely differ in too many shingles.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ MAX_RANKED = 1 << 20
 LEAST_LEVEL = 3
 #: Bits that tell shingles seen twice from those seen once; two shingles may share one. 16 MB.
 SEEN_BITS = 27
+#: Bits of a set's signature: one is set for each shingle, by its hash.
+SIGNED = 1024
 _SUBSET, _LIST = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
@@ -168,7 +171,7 @@ def _subset_keys(members: np.ndarray, missing: int) -> np.ndarray:
 
 
 def set_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, text_key, n_shingles, n_rare, class, keys``: every document's set and where it is listed."""
+    """``doc_id, text_key, n_shingles, n_rare, class, keys, bits``: every document's set, where it is listed, its signature."""
     order = shingle_order(docs, size)
     heavy = heavy_from(percent, order.list_length)
     shared = docs.sparkSession.sparkContext.broadcast(order)
@@ -194,15 +197,18 @@ def set_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 keys = mix(_subset_keys(spread[first[i]:first[i + 1]], int(allowed_missing(int(n[i]), percent))) ^ _SUBSET)
                 owner, key = np.append(owner, np.full(len(keys), i)), np.append(key, keys)
             by_owner = np.argsort(owner, kind="stable")
+            signed = np.zeros((b.num_rows, SIGNED), bool)
+            signed[text, (spread & np.uint64(SIGNED - 1)).astype(np.int64)] = True
             yield pa.RecordBatch.from_arrays([
                 b.column("doc_id"), b.column("text_key"), pa.array(n.astype(np.int64)),
                 pa.array(np.bincount(text[level == 0], minlength=b.num_rows).astype(np.int64)),
                 pa.array(fingerprint.view(np.int64)),
-                _lists(key[by_owner], np.bincount(owner, minlength=b.num_rows))],
-                ["doc_id", "text_key", "n_shingles", "n_rare", "class", "keys"])
+                _lists(key[by_owner], np.bincount(owner, minlength=b.num_rows)),
+                _lists(np.packbits(signed, axis=1).view(np.int64).ravel(), np.full(b.num_rows, SIGNED // 64))],
+                ["doc_id", "text_key", "n_shingles", "n_rare", "class", "keys", "bits"])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        run, "doc_id bigint, text_key bigint, n_shingles bigint, n_rare bigint, class bigint, keys array<bigint>")
+        run, "doc_id bigint, text_key bigint, n_shingles bigint, n_rare bigint, class bigint, keys array<bigint>, bits array<bigint>")
 
 
 def _full_sets(docs: DataFrame, size: int, text_keys: DataFrame) -> DataFrame:
@@ -234,6 +240,15 @@ def _possible(a: str, b: str, percent: int) -> F.Column:
     return 100 * both >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - both)
 
 
+def _alike(a: F.Column, n_a: F.Column, b: F.Column, n_b: F.Column, percent: int) -> F.Column:
+    """Whether two sets can be similar by their signatures: each bit that only one has stands for a shingle that only it has."""
+    def only(x: F.Column, y: F.Column) -> F.Column:
+        return sum((F.bit_count(x[i].bitwiseAND(F.bitwise_not(y[i]))) for i in range(SIGNED // 64)), F.lit(0))
+
+    both = F.least(n_a - only(a, b), n_b - only(b, a))
+    return 100 * both >= percent * (n_a + n_b - both)
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
@@ -267,12 +282,15 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     open_lists = members.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
     members = members.join(open_lists.select("key"), "key").checkpoint()
     # With all open lists of a set at hand, a pair is compared in the first list that holds both.
-    lists = members.groupBy("set").agg(F.collect_list("key").alias("keys"))
-    members = members.join(lists, "set").checkpoint()
+    lists = members.groupBy("set").agg(F.collect_list("key").alias("keys")).withColumn("class", F.col("set.class"))
+    signed = keyed.select("class", "bits").join(broadcast_if_small(lists.select("class")), "class", "left_semi") \
+        .groupBy("class").agg(F.first("bits").alias("bits"))
+    members = members.join(lists.join(signed, "class").drop("class"), "set").checkpoint()
     rest = members.join(members.select("key", F.col("set").alias("other"), F.col("group").alias("g"),
-                                       F.col("keys").alias("others")), "key") \
+                                       F.col("keys").alias("others"), F.col("bits").alias("other_bits")), "key") \
         .where((F.col("set.class") < F.col("other.class")) & (F.col("group") != F.col("g"))
                & _possible("set", "other", percent)
+               & _alike(F.col("bits"), F.col("set.n"), F.col("other_bits"), F.col("other.n"), percent)
                & (F.col("key") == F.array_min(F.array_intersect("keys", "others")))) \
         .select(F.col("set.class").alias("a"), F.col("other.class").alias("b"))
     links = links.unionByName(_linked(rest, sets, percent)).checkpoint()

@@ -50,6 +50,36 @@ def test_near_duplicates(docs):
     assert jaccard.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def _groups(texts: list[str], size: int, percent: int) -> list[int]:
+    """Brute force: the first text that links reach from each."""
+    sets = []
+    for text in texts:
+        w = text.lower().split()
+        sets.append({tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if w else set())
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    return group
+
+
+@pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
+def test_near_duplicates_equal_brute_force(spark, size, percent):
+    rng = np.random.default_rng(8)
+    page = rng.choice(["oak", "elm", "birch", "fir", "yew", "ash", "lime", "pine", "larch"], 150).tolist()
+    texts = ["", "oak", "Oak", "oak elm", "oak elm yew", " ".join(page)]
+    for i in range(150):  # near copies, many of them just below or above the bound, and copies of these
+        copy = list(texts[rng.integers(5, len(texts))].split()) if i % 3 == 0 else list(page)
+        for at in rng.integers(0, len(copy), rng.integers(0, 8)):
+            copy[at] = f"new{rng.integers(0, 300)}"
+        texts.append(" ".join(copy))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicate_groups(rows, size, percent).collect()}
+    assert [found[i] for i in range(len(texts))] == _groups(texts, size, percent)
+
+
 def test_repeated_text(docs):
     found = {r.doc_id: r for r in repeated_text.remove_repeated_text(docs).collect()}
     assert found[2].n_removed == found[2].n_bytes and len(found[2].kept) == 0
