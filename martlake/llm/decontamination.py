@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlake.llm.words import unused_name
 from martlake.operators.joins import broadcast_if_small
 from martlake.session import ensure_checkpoint_dir
 
@@ -113,9 +114,10 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item was found, with all their columns."""
-    found = contaminated_texts(docs, benchmark).select(F.col("text_key").alias("_found")).distinct().checkpoint()
-    return docs.join(broadcast_if_small(found), F.xxhash64(docs["text"]) == F.col("_found"), "left_anti")
+    """The documents in which no benchmark item was found, with all their columns; null texts and repeated rows stay."""
+    key = unused_name(docs.columns, "_found")
+    found = contaminated_texts(docs, benchmark).select(F.col("text_key").alias(key)).distinct().checkpoint()
+    return docs.join(broadcast_if_small(found), F.xxhash64(docs["text"]) == F.col(key), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm.words import chunks, mix, words
+from martlake.llm.words import chunks, mix, unused_name, words
 from martlake.operators.graph import connected_components
 from martlake.operators.joins import broadcast_if_small
 from martlake.session import ensure_checkpoint_dir
@@ -305,18 +305,22 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
 
 def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with one of each near-duplicate group, with all their columns; texts without words all stay."""
+    """The documents with one of each near-duplicate group, with all their columns; texts without words all stay.
+
+    Of repeated rows one stays, that with the smallest id.
+    """
+    key = unused_name(docs.columns, "_key")
     texts = near_duplicate_groups(docs.select(F.xxhash64("text").alias("doc_id"), "text"), size, percent) \
-        .where("n_shingles > 0").groupBy(F.col("doc_id").alias("_key")) \
+        .where("n_shingles > 0").groupBy(F.col("doc_id").alias(key)) \
         .agg(F.min("component_id").alias("group"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    others = broadcast_if_small(texts.where("group != _key").select("_key"))
-    copied = broadcast_if_small(texts.where("group = _key AND copies > 1").select("_key"))
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    others = broadcast_if_small(texts.where(F.col("group") != F.col(key)).select(key))
+    copied = broadcast_if_small(texts.where((F.col("group") == F.col(key)) & (F.col("copies") > 1)).select(key))
+    keyed = docs.withColumn(key, F.xxhash64("text"))
     # Of exact copies, tasks keep one each before any are shuffled.
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    single = keyed.join(copied, "_key", "left_semi").groupBy("_key").agg(F.min_by(row, "doc_id").alias("a"), F.first(row).alias("b")) \
+    single = keyed.join(copied, key, "left_semi").groupBy(key).agg(F.min_by(row, "doc_id").alias("a"), F.first(row).alias("b")) \
         .select(F.coalesce("a", "b").alias("r")).select("r.*")
-    return keyed.join(others, "_key", "left_anti").join(copied, "_key", "left_anti").drop("_key").unionByName(single)
+    return keyed.join(others, key, "left_anti").join(copied, key, "left_anti").drop(key).unionByName(single)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

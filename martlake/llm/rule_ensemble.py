@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.llm.host_rules import text_statistics
-from martlake.llm.words import chunks, words
+from martlake.llm.words import chunks, unused_name, words
 from martlake.operators.joins import broadcast_if_small
 from martlake.session import ensure_checkpoint_dir
 
@@ -137,9 +137,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def without_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score 0.5 or more, with all their columns."""
-    rejected = quality_scores(docs, labels).where("predicted = 0").select(F.col("text_key").alias("_low")).distinct()
-    return docs.join(broadcast_if_small(rejected), F.xxhash64(docs["text"]) == F.col("_low"), "left_anti")
+    """The documents that score 0.5 or more, with all their columns; null texts and repeated rows are judged like others."""
+    key = unused_name(docs.columns, "_low")
+    rejected = quality_scores(docs, labels).where("predicted = 0").select(F.col("text_key").alias(key)).distinct()
+    return docs.join(broadcast_if_small(rejected), F.xxhash64(docs["text"]) == F.col(key), "left_anti")
 
 
 def held_out(parts: int, part: int) -> F.Column:

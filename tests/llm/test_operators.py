@@ -144,6 +144,15 @@ def test_contamination(spark, docs):
     assert left.columns == docs.columns and left.count() == len(ROWS) - 3
 
 
+def test_filters_keep_columns_with_their_own_names(spark, docs):
+    named = docs.withColumns({"_key": F.lit(1), "_found": F.lit(1), "_low": F.lit(1)})
+    items = spark.createDataFrame([(1, PROSE[:200])], "item_id bigint, text string")
+    labels = spark.createDataFrame([], "doc_id bigint, quality int")
+    for kept in (jaccard.one_of_each_group(named), decontamination.without_contamination(named, items),
+                 rule_ensemble.without_low_quality(named, labels)):
+        assert kept.columns == named.columns and kept.count() > 0
+
+
 def test_personal_data(docs):
     spans = {r.doc_id: [s.kind for s in r.spans] for r in personal_data.personal_data_spans(docs).collect()}
     assert spans[7] == ["email", "card"] and spans[3] == []
