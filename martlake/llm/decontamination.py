@@ -4,8 +4,9 @@ For every benchmark item, windows of the item's size are compared with it.
 Windows begin where the document has a shingle of some item; a window that is
 similar to an item has one, and moving its start there loses nothing.  Each
 window and each item gets a 64-bit SimHash of its words.  Fingerprints are cut
-into one block more than the radius, so any two within the radius agree in a
-block, and an equality join on the blocks finds them all.  The candidates'
+into four blocks of 16 bits.  Of two within the radius, some block differs by at
+most a quarter of it, so an item is listed under every such value of each block,
+and an equality join finds all pairs while few others meet.  The candidates'
 weighted shingle similarity then decides.  Everything is built from Spark's own
 functions.
 """
@@ -41,28 +42,36 @@ def _shingled(rows: DataFrame, size: int, *keys: str) -> DataFrame:
 def simhash(rows: DataFrame, *keys: str) -> DataFrame:
     """``keys, fingerprint`` from rows with an array of ``words``.
 
-    A bit is set if most of the words' hashes have it.  Sixteen sums count all
-    64 bits: each adds four bits that lie 16 apart, so counts up to 65,535
-    do not meet.
+    A bit is set if most of the words' hashes have it.  A sum counts three bits
+    that lie 21 apart, so counts up to 2,097,151 do not meet; the last bit has
+    its own sum.
     """
-    lanes = 0x0001000100010001
+    lanes = 1 | 1 << 21 | 1 << 42
     word = rows.select(*keys, F.explode("words").alias("word")).select(*keys, F.xxhash64("word").alias("h"))
-    sums = word.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *[
-        F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(lanes))).alias(f"s{i}") for i in range(16)])
-    bits = [F.when(2 * F.shiftrightunsigned(f"s{i}", 16 * lane).bitwiseAND(F.lit(0xFFFF)) > F.col("n"),
-                   F.shiftleft(F.lit(1).cast("bigint"), 16 * lane + i)).otherwise(F.lit(0).cast("bigint"))
-            for i in range(16) for lane in range(4)]
+    sums = word.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(F.shiftrightunsigned("h", 63)).alias("s63"), *[
+        F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(lanes))).alias(f"s{i}") for i in range(21)])
+    counts = {21 * lane + i: F.shiftrightunsigned(f"s{i}", 21 * lane).bitwiseAND(F.lit(0x1FFFFF))
+              for i in range(21) for lane in range(3)} | {63: F.col("s63")}
+    bits = [F.when(2 * count > F.col("n"), F.shiftleft(F.lit(1).cast("bigint"), bit)).otherwise(F.lit(0).cast("bigint"))
+            for bit, count in counts.items()]
     while len(bits) > 1:
         bits = [a.bitwiseOR(b) for a, b in zip(bits[::2], bits[1::2])]
     return sums.select(*keys, bits[0].alias("fingerprint"))
 
 
-def _blocks(rows: DataFrame, radius: int) -> DataFrame:
-    """One row for each of radius + 1 blocks of the fingerprint."""
-    width = 64 // (radius + 1)
-    cut = [F.shiftrightunsigned("fingerprint", width * i).bitwiseAND(F.lit((1 << width) - 1)) for i in range(radius)]
-    cut.append(F.shiftrightunsigned("fingerprint", width * radius))
-    return rows.select("*", F.posexplode(F.array(*cut)).alias("block", "value"))
+def _blocks(rows: DataFrame) -> DataFrame:
+    """One row for each 16 bits of the fingerprint; ``block`` holds them below their place and ``n_words``."""
+    size = F.shiftleft(F.col("n_words").cast("bigint"), 18)
+    return rows.select("*", F.explode(F.array(*[
+        size.bitwiseOR(F.lit(i << 16)).bitwiseOR(F.shiftrightunsigned("fingerprint", 16 * i).bitwiseAND(F.lit(0xFFFF)))
+        for i in range(4)])).alias("block"))
+
+
+def _blocks_within(rows: DataFrame, distance: int) -> DataFrame:
+    """As ``_blocks``, with a row for every value that differs by at most ``distance`` bits."""
+    flips = F.filter(F.sequence(F.lit(0), F.lit(0xFFFF)), lambda flip: F.bit_count(flip) <= distance)
+    return _blocks(rows).select("*", F.explode(flips).alias("flip")) \
+        .withColumn("block", F.col("block").bitwiseXOR(F.col("flip"))).drop("flip")
 
 
 def contaminated_texts(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
@@ -84,9 +93,9 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, similarity: float
         .select("text_key", "s.place", "s.n_words", F.slice("all", F.col("s.place"), F.col("s.n_words")).alias("words")) \
         .checkpoint()
     window = ("text_key", "place", "n_words")
-    prints = _blocks(simhash(items, "item", "n_words").withColumnRenamed("fingerprint", "f")
-                     .withColumn("fingerprint", F.col("f")), radius).drop("fingerprint")
-    near = _blocks(simhash(windows, *window), radius).join(broadcast_if_small(prints), ["n_words", "block", "value"]) \
+    prints = _blocks_within(simhash(items, "item", "n_words"), radius // 4) \
+        .select("block", "item", F.col("fingerprint").alias("f"))
+    near = _blocks(simhash(windows, *window)).join(broadcast_if_small(prints), "block") \
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("f"))) <= radius).select(*window, "item").distinct()
     counts = _shingled(windows, SHINGLE, *window).groupBy(*window, "shingle").agg(F.count(F.lit(1)).alias("n"))
     sizes = F.greatest(F.size("words") - SHINGLE + 1, F.lit(0))
