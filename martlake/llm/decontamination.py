@@ -69,8 +69,8 @@ def _blocks(rows: DataFrame) -> DataFrame:
 
 def _blocks_within(rows: DataFrame, distance: int) -> DataFrame:
     """As ``_blocks``, with a row for every value that differs by at most ``distance`` bits."""
-    flips = F.filter(F.sequence(F.lit(0), F.lit(0xFFFF)), lambda flip: F.bit_count(flip) <= distance)
-    return _blocks(rows).select("*", F.explode(flips).alias("flip")) \
+    flips = [flip for flip in range(1 << 16) if flip.bit_count() <= distance]
+    return _blocks(rows).select("*", F.explode(F.lit(flips)).alias("flip")) \
         .withColumn("block", F.col("block").bitwiseXOR(F.col("flip"))).drop("flip")
 
 
