@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake.functions.text import normalized_email
@@ -49,19 +49,24 @@ def misspelled_person_matches(persons: DataFrame) -> DataFrame:
     """Pairs of persons whose normalized e-mails are one inserted, removed or replaced character apart.
 
     Every address is listed under itself and under each form that lacks one of
-    its characters.  Two addresses one edit apart share an entry: where a character
-    was replaced, the form without it, otherwise the shorter of the two.  The few
-    addresses that meet in an entry are then compared in full.
+    its characters, with the place of the gap.  Two addresses one edit apart share
+    an entry: where a character was replaced, the form with the same gap, otherwise
+    the shorter address.  Entries hold numbers only, and those that no other
+    address shares are dropped before any pair is formed.
     """
     keyed = staged(persons.select("person_id", normalized_email("email").alias("email")).where("email IS NOT NULL"), "emails")
-    emails = keyed.select("email").distinct()
-    without_one = F.transform(F.sequence(F.lit(1), F.char_length("email")), lambda i: F.concat(
-        F.substring(F.col("email"), F.lit(1), i - 1), F.substring(F.col("email"), i + 1, F.char_length("email"))))
-    forms = F.array_distinct(F.transform(F.array_append(without_one, F.col("email")), lambda form: F.xxhash64(form)))
-    entries = emails.select("email", F.explode(forms).alias("form"))
-    other = entries.withColumnRenamed("email", "other")
-    near = entries.join(other, "form").where((F.col("email") < F.col("other")) & (F.levenshtein("email", "other", 1) == 1)) \
-        .select("email", "other").distinct()
+    # Written once, so the numbers stay as they are.
+    emails = staged(keyed.select("email").distinct().withColumn("n", F.monotonically_increasing_id()), "numbered_emails")
+    gaps = F.transform(F.sequence(F.lit(0), F.char_length("email")), lambda i: F.struct(i.alias("gap"), F.xxhash64(F.when(
+        i == 0, F.col("email")).otherwise(F.concat(F.substring(F.col("email"), F.lit(1), i - 1), F.substring(
+            F.col("email"), i + 1, F.char_length("email"))))).alias("form")))
+    entries = emails.select("n", F.inline(gaps))
+    sharing = F.count(F.lit(1)).over(Window.partitionBy("form"))
+    shared = staged(entries.withColumn("sharing", sharing).where("sharing > 1").drop("sharing"), "shared_forms")
+    other = shared.select("form", F.col("n").alias("m"), F.col("gap").alias("other_gap"))
+    near = shared.join(other, "form").where("n < m AND (gap = other_gap OR gap = 0 OR other_gap = 0)").select("n", "m").distinct()
+    near = near.join(emails, "n").join(emails.select(F.col("n").alias("m"), F.col("email").alias("other")), "m") \
+        .where(F.levenshtein("email", "other", 1) == 1).select("email", "other")
     a = keyed.select(F.col("person_id").alias("a"), "email")
     b = keyed.select(F.col("person_id").alias("b"), F.col("email").alias("other"))
     first = F.col("a") < F.col("b")

@@ -65,6 +65,14 @@ def test_mistyped_addresses_equal_all_pairs_compared(spark):
     assert len(found) == len(want) and {tuple(r) for r in found} == want
 
 
+def test_mistyped_addresses_broadcast_no_list_of_forms(spark):
+    persons = spark.createDataFrame([(1, "ann@example.com"), (2, "an@example.com")], "person_id bigint, email string")
+    found = people.misspelled_person_matches(persons)
+    # The forms are many times larger than the planner takes them for: joins must start from measured tables.
+    assert "Generate" not in found._jdf.queryExecution().toString()
+    assert [tuple(r)[:2] for r in found.collect()] == [(1, 2)]
+
+
 def test_sprees_end_after_exactly_the_gap(spark):
     start, gap = dt.datetime(2023, 1, 1, 5), dt.timedelta(days=14)
     tick = dt.timedelta(microseconds=1)
