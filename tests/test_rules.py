@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from martlake.functions.money import rounded_mean
-from martlake.plans import sales, workforce
+from martlake.plans import customers, sales, workforce
 
 STAFF = ("employee_id bigint, first_name string, last_name string, gender string, birth_date date, "
          "hire_date date, department_id bigint, position_id bigint, manager_id bigint, salary decimal(7,2), "
@@ -101,3 +102,15 @@ def test_seasonal_share_truncates_and_empty_fails(spark):
     assert (r.all_orders, r.seasonal_orders, r.pct) == (7, 3, 42)
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         sales.seasonal_order_share(h.where("false")).collect()
+
+
+def far_apart(spark):
+    """Accounts 1, 5 and 3,000,000, of which the first has a known person."""
+    accounts = spark.createDataFrame([(1, 7), (5, None), (3_000_000, 8), (9_000_000, 7)], "customer_id bigint, person_id bigint")
+    return accounts, spark.createDataFrame([(7,)], "person_id bigint")
+
+
+def test_presence_of_distant_ids_shuffles_blocks_not_ids(spark):
+    found = customers.key_range_presence(spark, *far_apart(spark), 1, 3_000_000)
+    ranges = re.findall(r"Range \(0, (\d+)", found._jdf.queryExecution().toString())
+    assert ranges and max(map(int, ranges)) <= 3000
