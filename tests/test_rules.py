@@ -114,3 +114,12 @@ def test_presence_of_distant_ids_shuffles_blocks_not_ids(spark):
     found = customers.key_range_presence(spark, *far_apart(spark), 1, 3_000_000)
     ranges = re.findall(r"Range \(0, (\d+)", found._jdf.queryExecution().toString())
     assert ranges and max(map(int, ranges)) <= 3000
+
+
+def test_presence_covers_every_id_of_a_range(spark):
+    found = customers.key_range_presence(spark, *far_apart(spark), 1, 3_000_000).cache()
+    assert found.count() == found.select("customer_id").distinct().count() == 3_000_000
+    assert found.agg(F.min("customer_id"), F.max("customer_id")).first() == (1, 3_000_000)
+    assert {tuple(r) for r in found.where("found").collect()} == {(1, True, True), (5, True, False), (3_000_000, True, False)}
+    assert found.where("has_person AND NOT found").count() == 0
+    assert customers.key_range_presence(spark, *far_apart(spark), 1, 0).count() == 0
