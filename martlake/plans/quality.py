@@ -38,6 +38,8 @@ PRIMARY_KEYS = {
     "order_headers": ["order_id", "revision"], "order_details": ["order_id", "line_no"],
 }
 
+KEYS_PER_TASK = 500_000   # about 100 MB of memory while they are counted
+
 # Declared references: (child table, child column, parent table, parent column, parent company kind).
 FOREIGN_KEYS = [
     ("staff", "department_id", "departments", "department_id", None),
@@ -84,12 +86,18 @@ def _key_text(df: DataFrame, col: str) -> F.Column:
 
 
 def primary_key_violations(tables: dict[str, DataFrame], keys=PRIMARY_KEYS) -> DataFrame:
-    """Key values that are NULL in some part or held by more than one raw row."""
+    """Key values that are NULL in some part or held by more than one raw row.
+
+    Nearly every row has a key of its own, so combining rows before the shuffle
+    would only keep all keys of a file in memory.  The bare keys are dealt to as
+    many tasks as their number asks for, and counted there.
+    """
     parts = []
     for table, cols in keys.items():
         df = tables[table]
         has_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-        per = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("row_count"))
+        dealt = df.select(*cols).repartition(df.count() // KEYS_PER_TASK + 1, *cols)
+        per = dealt.groupBy(*cols).agg(F.count(F.lit(1)).alias("row_count"))
         reason = F.when(has_null, F.lit("null")).when(F.col("row_count") > 1, F.lit("duplicate"))
         parts.append(per.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
             F.lit(table).alias("table_name"),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlake.functions.money import rounded_mean
-from martlake.plans import customers, sales, workforce
+from martlake.plans import customers, quality, sales, workforce
 
 STAFF = ("employee_id bigint, first_name string, last_name string, gender string, birth_date date, "
          "hire_date date, department_id bigint, position_id bigint, manager_id bigint, salary decimal(7,2), "
@@ -123,3 +123,10 @@ def test_presence_covers_every_id_of_a_range(spark):
     assert {tuple(r) for r in found.where("found").collect()} == {(1, True, True), (5, True, False), (3_000_000, True, False)}
     assert found.where("has_person AND NOT found").count() == 0
     assert customers.key_range_presence(spark, *far_apart(spark), 1, 0).count() == 0
+
+
+def test_keys_are_dealt_to_tasks_by_their_number(spark):
+    keys = spark.range(3 * quality.KEYS_PER_TASK - 1).select(F.col("id").alias("person_id"))
+    found = quality.primary_key_violations({"persons": keys}, {"persons": ["person_id"]})
+    assert re.search(r"hashpartitioning\(person_id#\d+L?, 3\)", found._jdf.queryExecution().toString())
+    assert found.count() == 0
