@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from martlake.functions.money import cents
-from martlake.operators.versions import current_headers, current_lines, order_totals
+from martlake.operators.versions import current_accounts, current_headers, current_lines, order_totals
 from martlake.plans import approx, models
 from martlake.sources.tables import Tables
 
@@ -76,7 +76,6 @@ def test_segments_cover_every_customer(spark, sf001):
 def test_churn_probabilities(spark, sf001):
     t = Tables(spark, sf001)
     h = current_headers(t.order_headers, ["customer_id", "order_date"])
-    from martlake.operators.versions import current_accounts
     s = models.customer_churn_model(h, current_lines(t.order_details), current_accounts(t.customer_accounts))
     assert s.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
     # Customers silent for longer should score higher on average.
@@ -84,3 +83,10 @@ def test_churn_probabilities(spark, sf001):
     hi = s.where(F.col("recency_days") > q).agg(F.avg("churn_probability")).first()[0]
     lo = s.where(F.col("recency_days") <= q).agg(F.avg("churn_probability")).first()[0]
     assert hi > lo
+
+
+def test_churn_model_reads_order_lines_once(spark, sf0001):
+    t = Tables(spark, sf0001)
+    s = models.customer_churn_model(current_headers(t.order_headers), current_lines(t.order_details),
+                                    current_accounts(t.customer_accounts))
+    assert "line_no" not in s._jdf.queryExecution().toString()
