@@ -24,7 +24,7 @@ from martlake.operators.joins import broadcast_if_small
 from martlake.operators.keys import dense_keys
 from martlake.operators.versions import current_accounts, current_headers, latest_by
 from martlake.plans.products import product_category_map
-from martlake.session import ensure_checkpoint_dir, new_run_dir
+from martlake.session import ensure_checkpoint_dir, new_run_dir, staged
 from martlake.sources.store import KeyedTable, read_table, write_table
 from martlake.sources.tables import SCHEMAS, Tables, columns_of
 
@@ -157,11 +157,9 @@ def ingest_order_headers(order_headers: DataFrame, customer_accounts: DataFrame,
                          out: str) -> DataFrame:
     """Write accepted current headers partitioned by order year and month, rejects aside."""
     spark = order_headers.sparkSession
-    ensure_checkpoint_dir(spark)
-    # Both outputs read the validated headers: computed once, written to the shared checkpoint folder.
-    checked = validate_headers(order_headers, customer_accounts, companies) \
-        .withColumn("order_year", F.year("order_date")).withColumn("order_month", F.month("order_date")) \
-        .checkpoint()
+    # Both outputs read the validated headers: computed once, written to the shared work folder.
+    checked = staged(validate_headers(order_headers, customer_accounts, companies)
+                     .withColumn("order_year", F.year("order_date")).withColumn("order_month", F.month("order_date")), "headers")
     write_table(checked.where(F.col("reason").isNull()).drop("reason"), f"{out}/order_headers",
                 ["order_year", "order_month"], whole=True)
     write_table(checked.where(F.col("reason").isNotNull()), f"{out}/order_headers_rejected",
@@ -199,16 +197,16 @@ def ingest_order_details(order_details: DataFrame, order_headers: DataFrame, pro
                          out: str) -> DataFrame:
     """Write accepted current lines partitioned by arrival year and month, rejects to quarantine."""
     spark = order_details.sparkSession
-    ensure_checkpoint_dir(spark)
     # The line set is the largest input and both outputs read it: the scan, the current-version
-    # shuffle and the validation joins run once, and the result is written to the shared checkpoint
-    # folder, which also cuts the lineage an executor loss would replay.
-    checked = checked_lines(order_details, order_headers, products) \
-        .withColumn("arrival_year", F.year("modified_at")).withColumn("arrival_month", F.month("modified_at")) \
-        .checkpoint()
+    # shuffle and the validation joins run once, and the result is written to the shared work
+    # folder as Parquet, a fraction of the size of a checkpoint's rows.
+    checked = staged(checked_lines(order_details, order_headers, products).drop("carrier_tracking_number")
+                     .withColumn("arrival_year", F.year("modified_at")).withColumn("arrival_month", F.month("modified_at")),
+                     "checked_lines")
     accepted = accepted_line_values(checked.where(F.col("reason").isNull())) \
         .withColumn("arrival_year", F.year("modified_at")).withColumn("arrival_month", F.month("modified_at"))
-    write_table(accepted, f"{out}/order_details", ["arrival_year", "arrival_month"], whole=True)
+    write_table(accepted.drop("net"), f"{out}/order_details", ["arrival_year", "arrival_month"], whole=True,
+                derived={"net": line_net()})
     write_table(checked.where(F.col("reason").isNotNull()).select("order_id", "line_no", "modified_at", "reason",
                                                                   "arrival_year", "arrival_month"),
                 f"{out}/order_details_quarantine", ["arrival_year", "arrival_month"], whole=True)
@@ -302,7 +300,8 @@ def sales_fact(lines: DataFrame, headers: DataFrame, customer_accounts: DataFram
 def write_sales_fact(fact: DataFrame, out: str) -> DataFrame:
     """Write the fact, rebuilt from all lines, partitioned by order year and month."""
     parted = fact.withColumn("order_year", F.year("order_date")).withColumn("order_month", F.month("order_date"))
-    write_table(parted, f"{out}/sales_fact", ["order_year", "order_month"], whole=True)
+    write_table(parted.drop("gross", "net"), f"{out}/sales_fact", ["order_year", "order_month"], whole=True,
+                derived={"gross": line_gross(), "net": line_net()})
     return read_table(fact.sparkSession, f"{out}/sales_fact", parted.schema).select(*FACT_COLUMNS)
 
 

@@ -202,3 +202,14 @@ def test_sales_fact_does_not_shuffle_lines_by_customer(spark, odd_dir):
                 below.append(other)
             assert not any("line_no" in r for r in below)
     assert "hashpartitioning(customer_id" in plan
+
+
+def test_loads_stage_parquet_instead_of_checkpoints(spark, sf0001, scratch_dir, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a checkpoint holds whole rows without compression")
+
+    t = Tables(spark, sf0001)
+    monkeypatch.setattr(type(t.products), "checkpoint", refuse)
+    headers = loading.ingest_order_headers(t.order_headers, t.customer_accounts, t.companies, scratch_dir)
+    lines = loading.ingest_order_details(t.order_details, t.order_headers, t.products, scratch_dir)
+    assert headers.count() > 0 and lines.count() > 0
