@@ -130,3 +130,10 @@ def test_keys_are_dealt_to_tasks_by_their_number(spark):
     found = quality.primary_key_violations({"persons": keys}, {"persons": ["person_id"]})
     assert re.search(r"hashpartitioning\(person_id#\d+L?, 3\)", found._jdf.queryExecution().toString())
     assert found.count() == 0
+
+
+def test_repeated_and_missing_keys_are_counted_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "KEYS_PER_TASK", 2)
+    keys = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (None, 1), (None, 1), (3, None)], "order_id bigint, line_no int")
+    found = quality.primary_key_violations({"order_details": keys}, {"order_details": ["order_id", "line_no"]}).collect()
+    assert {tuple(r)[1:] for r in found} == {("1|1", "duplicate", 2), ("NULL|1", "null", 2), ("3|NULL", "null", 1)}
