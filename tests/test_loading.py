@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlake.plans import loading
-from martlake.sources.store import read_table
+from martlake.sources.store import read_table, write_table
 from martlake.sources.tables import Tables
 
 
@@ -213,3 +213,10 @@ def test_loads_stage_parquet_instead_of_checkpoints(spark, sf0001, scratch_dir,
     headers = loading.ingest_order_headers(t.order_headers, t.customer_accounts, t.companies, scratch_dir)
     lines = loading.ingest_order_details(t.order_details, t.order_headers, t.products, scratch_dir)
     assert headers.count() > 0 and lines.count() > 0
+
+
+def test_derived_columns_follow_the_shuffle(spark, scratch_dir):
+    rows = spark.range(20).select("id", (F.col("id") % 3).alias("part"))
+    write_table(rows, f"{scratch_dir}/t", ["part"], whole=True, derived={"double": F.col("id") * 2})
+    found = read_table(spark, f"{scratch_dir}/t")
+    assert found.count() == 20 and found.where("double = 2 * id AND part = id % 3").count() == 20
