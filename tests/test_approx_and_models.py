@@ -90,3 +90,9 @@ def test_churn_model_reads_order_lines_once(spark, sf0001):
     s = models.customer_churn_model(current_headers(t.order_headers), current_lines(t.order_details),
                                     current_accounts(t.customer_accounts))
     assert "line_no" not in s._jdf.queryExecution().toString()
+
+
+def test_segments_read_order_lines_once(spark, sf0001):
+    t = Tables(spark, sf0001)
+    seg = models.customer_segments(current_headers(t.order_headers), current_lines(t.order_details))
+    assert "line_no" not in seg._jdf.queryExecution().toString()
