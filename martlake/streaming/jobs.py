@@ -290,7 +290,8 @@ def stream_late_line_alerts(lines: DataFrame, headers: DataFrame, out: str, hour
         commit_batch(late, log, epoch)
 
     run_until_caught_up(lines.writeStream.foreachBatch(alert), f"{out}/_checkpoint")
-    return read_table(spark, log, "order_id bigint, line_no int, modified_at timestamp_ntz, delay_hours bigint").distinct()
+    return read_table(spark, log, "order_id bigint, line_no int, modified_at timestamp_ntz, delay_hours bigint") \
+        .select(*keys, "delay_hours").distinct()
 
 
 # Jobs streaming the raw tables in ``root``.
