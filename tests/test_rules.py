@@ -125,6 +125,13 @@ def test_presence_covers_every_id_of_a_range(spark):
     assert customers.key_range_presence(spark, *far_apart(spark), 1, 0).count() == 0
 
 
+def test_missing_ids_are_listed_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(customers, "RANGE_BLOCKS_PER_TASK", 50)
+    found = customers.key_range_presence(spark, *far_apart(spark), 1, 3_000_000)
+    tasks = found.where("NOT found").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 2 and max(r["count"] for r in tasks) < 2_000_000
+
+
 def test_keys_are_dealt_to_tasks_by_their_number(spark):
     keys = spark.range(3 * quality.KEYS_PER_TASK - 1).select(F.col("id").alias("person_id"))
     found = quality.primary_key_violations({"persons": keys}, {"persons": ["person_id"]})
