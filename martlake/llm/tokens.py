@@ -5,8 +5,9 @@ that never cross a single space or line break, so the ids of a text are those of
 its pieces between them, one after the other.  Prose repeats its words, and a
 worker therefore encodes each distinct piece once and keeps the result.
 Pieces that are plain words, perhaps with marks after them, go straight to the
-tokenizer's merge model.  In a text with longer runs of white space the pieces
-depend on their neighbours, and it is encoded as a whole.
+tokenizer's merge model.  Rare pieces are forgotten in time, frequent ones stay.
+In a text with longer runs of white space the pieces depend on their
+neighbours, and it is encoded as a whole.
 """
 
 from __future__ import annotations
@@ -20,12 +21,19 @@ from string import punctuation
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces that a worker remembers before it starts afresh, about 40 MB.
+#: Pieces that a worker meets before it forgets those not used since the last time, about 40 MB.
 MAX_PIECES = 200_000
 
 _UNSAFE = re.compile(r"\s[ \n]|\n\s")
 
 
+def _has_space_runs(text: str) -> bool:
+    """Whether ``_UNSAFE`` is found; most texts have no white space but single spaces and line breaks, which is quickly seen."""
+    if "  " in text or "\n\n" in text or " \n" in text or "\n " in text:
+        return True
+    return not text.replace("\n", "").isprintable() and _UNSAFE.search(text) is not None
+
+
 def _byte_characters() -> dict[int, int]:
     """How byte-level vocabularies write each byte: printable ones as they are, others from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -33,8 +41,17 @@ def _byte_characters() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(others)}
 
 
-_WRITTEN = _byte_characters()
-_WRITTEN_SPACE = chr(_WRITTEN[32])
+class _Written(dict):
+    """Characters as byte-level vocabularies write them, each worked out on its first use."""
+
+    _bytes = _byte_characters()
+
+    def __missing__(self, character: str) -> str:
+        written = self[character] = "".join([chr(self._bytes.get(b, b)) for b in character.encode()])
+        return written
+
+
+_WRITTEN = _Written()
 
 
 class _Pieces(dict):
@@ -43,11 +60,20 @@ class _Pieces(dict):
     def __init__(self, before: str, learn: Callable[[_Pieces, str], bytes]):
         super().__init__()
         self.before, self._learn = before, learn
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = self._learn(self, piece)
+        ids = self._older.get(piece)
+        if ids is None:
+            ids = self._learn(self, piece)
+        self[piece] = ids
         return ids
 
+    def forget(self) -> None:
+        """Drop the pieces that were not used since the last call."""
+        self._older = dict(self)
+        self.clear()
+
 
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
@@ -80,10 +106,11 @@ class PieceEncoder:
         if self._drops_spaces:
             piece = piece.lstrip(" ")
         if piece.isascii():
-            written = piece.replace(" ", _WRITTEN_SPACE)
+            written = piece.replace(" ", _WRITTEN[" "])
         else:
-            written = piece.encode().decode("latin-1").translate(_WRITTEN)
-        return b"".join([self._id_bytes[t.id] for t in self._merge(written)])
+            written = "".join(map(_WRITTEN.__getitem__, piece))
+        id_bytes = self._id_bytes
+        return b"".join([id_bytes[t.id] for t in self._merge(written)])
 
     def _learn(self, known: _Pieces, piece: str) -> bytes:
         word = piece.rstrip(punctuation)
@@ -97,7 +124,7 @@ class PieceEncoder:
     def _encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if _UNSAFE.search(text) or any(c in text for c in self._controls):
+        if _has_space_runs(text) or any(c in text for c in self._controls):
             return self._ids(text)
         out: list[bytes] = []
         for line in text.split("\n"):
@@ -112,7 +139,7 @@ class PieceEncoder:
         """Ids of each text as bytes; a null text has none."""
         if len(self._first) + len(self._later) + len(self._marks) > MAX_PIECES:
             for known in (self._first, self._later, self._marks):
-                known.clear()
+                known.forget()
         return [self._encode(text) for text in texts]
 
 

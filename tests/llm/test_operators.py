@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martlake.llm import (chat, decontamination, host_rules, jaccard, language, packing, personal_data,
-                          repeated_text, rule_ensemble, token_store)
+                          repeated_text, rule_ensemble, token_store, tokens)
 
 SCHEMA = "doc_id bigint, text string, source string, lang string, class string, h string, n bigint"
 PROSE = " ".join(f"word{i} stands here" for i in range(40))
@@ -199,6 +199,17 @@ def test_packing_round_trip(docs):
     assert [r.doc_tokens for r in rows if r.doc_id == 3] == [1]
 
 
+def test_frequent_pieces_stay_known_when_others_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_PIECES", 1)
+    path, merged = _path("word_bpe_49k.json"), []
+    encoder, library = tokens.PieceEncoder(path), Tokenizer.from_file(path)
+    merge = encoder._merge
+    monkeypatch.setattr(encoder, "_merge", lambda piece: merged.append(piece) or merge(piece))
+    for text in ("an often one", "an often two", "an often four", "an often one"):
+        assert encoder.encode([text]) == [np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+    assert merged.count("often") == 1 and merged.count("one") == 2
+
+
 def test_token_store_finds_every_key(spark, docs, scratch_dir):
     token_store.write_store(docs, scratch_dir, _path("word_bpe_49k.json"))
     wanted = spark.createDataFrame([(2, 0), (2, 1), (None, 0), (3, 0), (999, 0)], "doc_id bigint, copy bigint")
